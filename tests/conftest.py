@@ -54,6 +54,12 @@ def duck_sf001(sf001):
 
 
 def _norm(value):
+    if hasattr(value, "asDict"):
+        value = value.asDict()
+    if isinstance(value, dict):
+        return tuple(sorted((k, _norm(v)) for k, v in value.items()))
+    if isinstance(value, list):
+        return tuple(_norm(v) for v in value)
     if isinstance(value, Decimal):
         return float(value)
     if isinstance(value, float) and math.isnan(value):
@@ -68,6 +74,8 @@ def _norm(value):
 def _close(a, b) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
         return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
     return a == b
