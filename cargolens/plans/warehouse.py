@@ -15,6 +15,7 @@ gives equal tables.
 from __future__ import annotations
 
 import hashlib
+import json
 import time
 import uuid
 from dataclasses import dataclass
@@ -55,18 +56,35 @@ RUN_LOG_SCHEMA = StructType([
 
 @dataclass
 class Star:
-    """Read access to one published warehouse version."""
+    """Read access to one published warehouse version.
+
+    A version written by a change job lists its tables in a manifest: a
+    table is one or more parquet folders, so unchanged tables are shared
+    with the version it was derived from and appended rows are one more
+    folder instead of a rewrite.
+    """
 
     spark: SparkSession
     target: str
     run_id: str
+    manifest: dict | None = None
 
     @property
     def root(self) -> str:
         return f"{self.target}/runs/{self.run_id}"
 
+    def paths(self, name: str) -> list[str]:
+        if self.manifest and name in self.manifest:
+            return list(self.manifest[name])
+        return [f"{self.root}/{name}"]
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/{name}")
+        """All folders of a table as one DataFrame (each folder keeps its own partition discovery)."""
+        parts = [self.spark.read.parquet(p) for p in self.paths(name)]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
 
     def items(self) -> DataFrame:
         """Cleaned order items (internal superset of the published columns)."""
@@ -193,8 +211,53 @@ def etl_star_build(spark: SparkSession, source_dir: str, target: str) -> DataFra
 
 
 def current_star(spark: SparkSession, target: str) -> Star | None:
-    run_id = HadoopFS(spark, target).read_text(f"{target}/_CURRENT")
-    return Star(spark, target, run_id.strip()) if run_id else None
+    fs = HadoopFS(spark, target)
+    run_id = fs.read_text(f"{target}/_CURRENT")
+    if not run_id:
+        return None
+    run_id = run_id.strip()
+    manifest = fs.read_text(f"{target}/runs/{run_id}/_manifest.json")
+    return Star(spark, target, run_id, json.loads(manifest) if manifest else None)
+
+
+ALL_TABLES = PUBLISHED_TABLES + ("_stage/order_items",)
+
+
+def publish_version(
+    spark: SparkSession,
+    base: Star,
+    target: str,
+    replaced: dict[str, DataFrame] | None = None,
+    appended: dict[str, DataFrame] | None = None,
+    tag: str = "change",
+) -> Star:
+    """Publish a new version in ``target`` derived from ``base``.
+
+    Replaced tables are written whole, appended rows go to one extra folder
+    of their table, all other tables are shared with ``base`` through the
+    manifest. The version becomes visible in one pointer swap, so a failure
+    before the swap leaves the previous version published.
+    """
+    run_id = f"{_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}-{tag}"
+    root = f"{target}/runs/{run_id}"
+    manifest = {name: base.paths(name) for name in ALL_TABLES}
+    for name, df in (replaced or {}).items():
+        _write_any(name, df, f"{root}/{name}")
+        manifest[name] = [f"{root}/{name}"]
+    for name, df in (appended or {}).items():
+        _write_any(name, df, f"{root}/{name}")
+        manifest[name] = manifest.get(name, []) + [f"{root}/{name}"]
+    fs = HadoopFS(spark, target)
+    fs.write_text(f"{root}/_manifest.json", json.dumps(manifest))
+    fs.write_text(f"{target}/_CURRENT", run_id)
+    return Star(spark, target, run_id, manifest)
+
+
+def _write_any(name: str, df: DataFrame, path: str) -> None:
+    if name == "fact_order":
+        _write_fact(df, path)
+    else:
+        _write(df, path)
 
 
 def source_fingerprint(spark: SparkSession, source_dir: str, names=LOAD_INPUTS) -> str:
