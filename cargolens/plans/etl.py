@@ -98,3 +98,11 @@ def clear_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     target = f"{work_root(spark)}/cargolens/cleared/{uuid.uuid4().hex}"
     warehouse.etl_star_build(spark, source_dir, target)
     return warehouse.clear_warehouse(spark, warehouse.current_star(spark, target))
+
+
+def star_integrity_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphan, duplicate-key and required-null rules over the extract's published tables."""
+    from cargolens.operators.integrity import TABLE_KEYS, star_integrity_check as check
+
+    star = warehouse.open_star(spark, source_dir)
+    return check({name: star.table(name) for name in TABLE_KEYS})

@@ -298,3 +298,31 @@ def recent_activity_feed(spark: SparkSession, source_dir: str, n: int = 6) -> Da
     s = _star(spark, source_dir)
     log = read_run_log(spark, s.target)
     return L.recent_activity_feed(s.orders, log, s.inventory, s.products, n)
+
+
+def report_datasets(spark: SparkSession, source_dir: str, year: int | None = None, month: int | None = None) -> dict[str, DataFrame]:
+    """The report datasets, each exactly the rows of its query."""
+    s = _star(spark, source_dir)
+    fact = s.fact()
+    return {
+        "summary": A.kpi_summary(fact),
+        "supplier_performance": S.supplier_performance(fact, s.dim_supplier),
+        "reorder_alerts": I.replenishment_plan(s.inventory, s.products, s.warehouses),
+        "high_risk_lines": A.high_risk_lines(fact, s.dim_customer, s.dim_product, s.dim_shipping, s.dim_date),
+        "monthly": A.monthly_sales_trend(fact, s.dim_date, year, month),
+        "monthly_risk": A.monthly_risk_distribution(fact, s.dim_date, year, month),
+        "yearly": A.yearly_summary(fact, s.dim_date, year),
+        "top_products": A.top_revenue_products(fact, s.dim_product, 20, year),
+        "top_delayed_suppliers": A.supplier_delay_ranking(fact, s.dim_supplier, 5),
+        "urgent_reorders": I.replenishment_plan(s.inventory, s.products, s.warehouses, 5),
+    }
+
+
+def report_bundle_export(spark: SparkSession, source_dir: str, year: int | None = None, month: int | None = None,
+                         path: str | None = None) -> DataFrame:
+    """Write the report datasets as one folder each (re-running replaces them); returns rows written per dataset."""
+    from cargolens.sources.reports import write_report
+
+    s = _star(spark, source_dir)
+    out = path or f"{s.target}/reports/{year or 'all'}-{month or 'all'}"
+    return write_report(report_datasets(spark, source_dir, year, month), out)

@@ -18,6 +18,7 @@ import hashlib
 import json
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -136,52 +137,59 @@ def _write_fact(df: DataFrame, path: str) -> None:
     )
 
 
+def _parallel(jobs: dict) -> dict:
+    """Run independent Spark actions as concurrent jobs (one driver thread each)."""
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(jobs)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def build_tables(spark: SparkSession, source_dir: str, root: str) -> dict[str, int]:
-    """Write every table of a load into ``root`` and return their row counts."""
+    """Write every table of a load into ``root`` and return their row counts.
+
+    Tables that do not depend on each other are written as concurrent jobs,
+    in four waves: validated first copies; cleaned items, rejects, counts and
+    the registry-based tables; everything built from the cleaned items; the
+    dimensions derived from the operational tables.
+    """
     raw = read_raw_order_lines(spark, source_dir)
-    validated_path = f"{root}/_stage/validated"
-    _write(cleaning.validate_lines(cleaning.first_copies(raw)), validated_path)
-    validated = spark.read.parquet(validated_path)
 
-    items_path = f"{root}/_stage/order_items"
-    _write(cleaning.cleaned_items(validated), items_path)
-    items = spark.read.parquet(items_path)
+    def read(name: str) -> DataFrame:
+        return spark.read.parquet(f"{root}/{name}")
 
-    counts_path = f"{root}/_stage/load_counts"
-    _write(cleaning.load_counts(raw, validated), counts_path)
+    _write(cleaning.validate_lines(cleaning.first_copies(raw)), f"{root}/_stage/validated")
+    validated = read("_stage/validated")
 
-    customers = star.customers_table(items)
-    products = star.products_table(items)
     suppliers = star.suppliers_table(read_table(spark, source_dir, "supplier_registry"))
     warehouses = star.warehouses_table(read_table(spark, source_dir, "warehouse_registry"))
-    plans = {
-        "customers": customers,
-        "products": products,
+    wave2 = {
+        "_stage/order_items": cleaning.cleaned_items(validated),
+        "_stage/load_counts": cleaning.load_counts(raw, validated),
+        "order_line_rejects": cleaning.quarantined_lines(raw, validated),
         "suppliers": suppliers,
         "warehouses": warehouses,
-        "orders": star.orders_rollup(items),
-        "shipments": star.shipments_table(items),
         "inventory": star.inventory_table(read_table(spark, source_dir, "inventory_snapshot")),
+        "dim_supplier": star.dim_supplier(suppliers),
+        "dim_warehouse": star.dim_warehouse(warehouses),
     }
-    for name, df in plans.items():
-        _write(df, f"{root}/{name}")
-
-    def read(name: str) -> DataFrame:
-        return spark.read.parquet(f"{root}/{name}")
+    _parallel({name: (lambda n=name, df=df: _write(df, f"{root}/{n}")) for name, df in wave2.items()})
 
-    dims = {
-        "dim_customer": star.dim_customer(read("customers")),
-        "dim_product": star.dim_product(read("products")),
-        "dim_supplier": star.dim_supplier(read("suppliers")),
-        "dim_warehouse": star.dim_warehouse(read("warehouses")),
+    items = read("_stage/order_items")
+    wave3 = {
+        "customers": star.customers_table(items),
+        "products": star.products_table(items),
+        "orders": star.orders_rollup(items),
+        "shipments": star.shipments_table(items),
         "dim_shipping": star.dim_shipping(items),
         "dim_date": star.dim_date(items),
     }
-    for name, df in dims.items():
-        _write(df, f"{root}/{name}")
-    _write_fact(star.fact_order(items), f"{root}/fact_order")
-    _write(cleaning.quarantined_lines(raw, validated), f"{root}/order_line_rejects")
-    return {name: spark.read.parquet(f"{root}/{name}").count() for name in PUBLISHED_TABLES}
+    jobs = {name: (lambda n=name, df=df: _write(df, f"{root}/{n}")) for name, df in wave3.items()}
+    jobs["fact_order"] = lambda: _write_fact(star.fact_order(items), f"{root}/fact_order")
+    _parallel(jobs)
+
+    wave4 = {"dim_customer": star.dim_customer(read("customers")), "dim_product": star.dim_product(read("products"))}
+    _parallel({name: (lambda n=name, df=df: _write(df, f"{root}/{n}")) for name, df in wave4.items()})
+    return _parallel({name: (lambda n=name: read(n).count()) for name in PUBLISHED_TABLES})
 
 
 def etl_star_build(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
@@ -241,11 +249,12 @@ def publish_version(
     run_id = f"{_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}-{tag}"
     root = f"{target}/runs/{run_id}"
     manifest = {name: base.paths(name) for name in ALL_TABLES}
-    for name, df in (replaced or {}).items():
-        _write_any(name, df, f"{root}/{name}")
+    manifest.update({name: list(paths) for name, paths in (base.manifest or {}).items()})
+    writes = {**(replaced or {}), **(appended or {})}
+    _parallel({name: (lambda n=name, df=df: _write_any(n, df, f"{root}/{n}")) for name, df in writes.items()})
+    for name in replaced or {}:
         manifest[name] = [f"{root}/{name}"]
-    for name, df in (appended or {}).items():
-        _write_any(name, df, f"{root}/{name}")
+    for name in appended or {}:
         manifest[name] = manifest.get(name, []) + [f"{root}/{name}"]
     fs = HadoopFS(spark, target)
     fs.write_text(f"{root}/_manifest.json", json.dumps(manifest))
