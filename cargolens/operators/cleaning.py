@@ -60,16 +60,14 @@ def raw_line_json() -> Column:
 def first_copies(raw: DataFrame) -> DataFrame:
     """Keyed lines, only the first copy of each ``order_item_id`` in file order.
 
-    ``row_number() == 1`` lets Spark keep one row per key inside each task
-    before the shuffle, so re-sent copies do not travel.
+    Rows are hash-partitioned by line id first, so the per-group top-1 runs
+    in every reduce task in parallel; re-sent copies are a small share of an
+    extract, so sorting all (wide) raw rows inside the scan tasks before the
+    shuffle would cost more than it saves.
     """
     by_item = Window.partitionBy("order_item_id").orderBy("src_file", "src_row")
-    return (
-        raw.filter(has_keys())
-        .withColumn("_copy", F.row_number().over(by_item))
-        .filter(F.col("_copy") == 1)
-        .drop("_copy")
-    )
+    keyed = raw.filter(has_keys()).repartition("order_item_id")
+    return keyed.withColumn("_copy", F.row_number().over(by_item)).filter(F.col("_copy") == 1).drop("_copy")
 
 
 def rejection_reason() -> Column:

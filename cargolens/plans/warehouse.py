@@ -311,10 +311,8 @@ def clear_warehouse(spark: SparkSession, star_: Star) -> DataFrame:
         df = star_.table(name)
         if name in STAR_TABLES:
             df = df.limit(0)
-        if name == "fact_order":
-            df.write.mode("overwrite").partitionBy("year", "month").parquet(f"{root}/{name}")
-        else:
-            _write(df, f"{root}/{name}")
+        # Empty tables are written unpartitioned: one schema-only file keeps them readable.
+        _write(df, f"{root}/{name}")
     HadoopFS(spark, star_.target).write_text(f"{star_.target}/_CURRENT", run_id)
     cleared = Star(spark, star_.target, run_id)
     return spark.createDataFrame(

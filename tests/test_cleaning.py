@@ -41,3 +41,11 @@ def test_fact_keys_resolve(spark, sf001):
     assert ship.count() == ship.select("shipping_id").distinct().count()
     assert fact.join(ship, "shipping_id", "left_anti").count() == 0
     assert fact.join(etl.dim_date(spark, sf001), "date_id", "left_anti").count() == 0
+
+
+def test_compact_rupees(spark):
+    from cargolens.functions.formatting import compact_rupees
+
+    df = spark.createDataFrame([(12345678.0,), (345000.0,), (1234567.0,), (99999.0,), (950.0,), (-1234.0,)], "a double")
+    out = [r.t for r in df.select(compact_rupees(df.a).alias("t")).collect()]
+    assert out == ["₹1.23 Cr", "₹3.45 L", "₹12.35 L", "₹99,999", "₹950", "₹-1,234"]
