@@ -575,3 +575,27 @@ SELECT NULL, product_id, warehouse_id, coalesce(stock_level, 0), coalesce(reorde
   coalesce(lead_time_days, 5), true
 FROM made
 """
+
+
+def latest_price_changes(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Product changes that move each product to the price of its most recent order line.
+
+    Products keep the price of their first line; lines can carry a newer
+    price. One partial update (price only) per product whose latest line
+    price differs, ordered by that line's order time.
+    """
+    latest = items.groupBy("product_id").agg(
+        F.max_by(F.struct("product_price", "order_ts"), F.struct("order_ts", "order_item_id")).alias("l")
+    )
+    joined = latest.join(products.select("product_id", F.col("product_price").alias("_current")), "product_id")
+    changed = joined.filter(F.col("l.product_price") != F.col("_current"))
+    return changed.select(
+        "product_id",
+        F.lit(None).cast("int").alias("category_id"),
+        F.lit(None).cast("string").alias("category_name"),
+        F.lit(None).cast("string").alias("product_name"),
+        F.col("l.product_price").alias("product_price"),
+        F.lit(None).cast("string").alias("product_status"),
+        F.lit(None).cast("string").alias("description"),
+        F.unix_micros(F.col("l.order_ts").cast("timestamp")).alias("seq"),
+    )

@@ -185,14 +185,13 @@ def product_upsert(spark: SparkSession, source_dir: str, changes: DataFrame | No
     """Create or partially update products in both models; created products get a default inventory row.
 
     ``changes`` holds product_id (null creates), product fields (null keeps)
-    and ``seq`` (change order). Returns the resulting products table.
+    and ``seq`` (change order); by default the change set moves each product
+    to the price of its most recent order line. Returns the resulting
+    products table.
     """
     star = open_star(spark, source_dir)
     if changes is None:
-        changes = spark.createDataFrame(
-            [], "product_id bigint, category_id int, category_name string, product_name string, "
-                "product_price decimal(12,2), product_status string, description string, seq bigint"
-        )
+        changes = C.latest_price_changes(star.items(), star.products)
     products, inventory = C.product_upsert(star.products, changes, star.inventory)
     out = _target(spark, "product_upsert", target)
     path = f"{out}/products"

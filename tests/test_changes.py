@@ -81,3 +81,38 @@ def test_supplier_upsert_sequential_rules(spark):
     out = {r.supplier_id: r for r in C.supplier_upsert(registry, changes).collect()}
     assert out[1].rating == 3.0 and out[1].email == "a@x.example" and not out[1].is_new
     assert out[9].is_new and out[9].rating == 5.0 and out[9].phone == "555" and out[9].status == "Review" and out[9].email == ""
+
+
+def test_product_upsert_reprices_and_creates(spark, sf001, tmp_path):
+    from cargolens.plans.warehouse import open_star
+
+    star = open_star(spark, sf001)
+    changes = C.latest_price_changes(star.items(), star.products)
+    n_changed = changes.count()
+    products = J.product_upsert(spark, sf001, target=str(tmp_path / "wh"))
+    assert products.count() == star.products.count()
+    before = star.products.select("product_id", F.col("product_price").alias("old"))
+    moved = products.join(before, "product_id").filter(F.col("product_price") != F.col("old")).count()
+    assert moved == n_changed
+    # Made-up create: one new product without an id.
+    create = spark.createDataFrame(
+        [(None, 1, "Tools", "Test Widget", None, "0", None, 1)],
+        "product_id bigint, category_id int, category_name string, product_name string, product_price decimal(12,2), "
+        "product_status string, description string, seq bigint",
+    )
+    created, inventory = C.product_upsert(star.products, create, star.inventory)
+    new_id = created.agg(F.max("product_id")).first()[0]
+    assert new_id > star.products.agg(F.max("product_id")).first()[0]
+    assert inventory.filter(F.col("product_id") == new_id).count() == 1
+
+
+def test_report_bundle_and_integrity(spark, sf001, tmp_path):
+    from cargolens.plans import etl, reporting
+
+    counts = {r.dataset: r.row_count for r in reporting.report_bundle_export(spark, sf001, path=str(tmp_path / "rep")).collect()}
+    assert counts["summary"] == 1 and counts["top_delayed_suppliers"] == 5 and counts["urgent_reorders"] == 5
+    assert counts["high_risk_lines"] == reporting.high_risk_lines(spark, sf001).count()
+    rules = {r.rule: r for r in etl.star_integrity_check(spark, sf001).collect()}
+    for name, r in rules.items():
+        if name.startswith("fact_") or name.endswith("_duplicate_key"):
+            assert r.passed, name
