@@ -214,13 +214,34 @@ GROUP BY f.risk_level
 
 
 def segment_revenue(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    rows = fact.join(dim_customer.select("customer_id", "customer_segment"), "customer_id")
-    return rows.groupBy("customer_segment").agg(
-        F.count_distinct("order_id").cast("long").alias("total_orders"),
-        money_sum(F.col("sales")).alias("revenue"),
-        money_sum(F.col("profit")).alias("profit"),
-        decimal_pct(F.sum("profit"), F.sum("sales")).alias("margin_pct"),
-        mean_half_up(delay_col()).alias("avg_delay"),
+    """Per customer segment: distinct orders, money, margin and average delay.
+
+    The fact is first reduced to one row per customer (lines of one order
+    share its customer, so distinct orders add up across customers); only
+    that reduced table meets the customer dimension.
+    """
+    d = delay_col()
+    per_customer = fact.groupBy("customer_id").agg(
+        F.count_distinct("order_id").cast("long").alias("_orders"),
+        F.sum("sales").alias("_sales"),
+        F.sum("profit").alias("_profit"),
+        F.sum(d).alias("_delay_sum"),
+        F.count(d).alias("_delay_n"),
+    )
+    rows = per_customer.join(dim_customer.select("customer_id", "customer_segment"), "customer_id")
+    seg = rows.groupBy("customer_segment").agg(
+        F.sum("_orders").cast("long").alias("total_orders"),
+        F.sum("_sales").alias("_sales"),
+        F.sum("_profit").alias("_profit"),
+        F.sum("_delay_sum").alias("_delay_sum"),
+        F.sum("_delay_n").alias("_delay_n"),
+    )
+    return seg.select(
+        "customer_segment", "total_orders",
+        F.col("_sales").cast("double").alias("revenue"),
+        F.col("_profit").cast("double").alias("profit"),
+        decimal_pct(F.col("_profit"), F.col("_sales")).alias("margin_pct"),
+        half_up_ratio(F.col("_delay_sum"), F.col("_delay_n"), 2).alias("avg_delay"),
     )
 
 
