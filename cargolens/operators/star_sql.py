@@ -109,13 +109,18 @@ products AS (
     product_description AS description
   FROM items QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY order_item_id) = 1
 ),
-orders AS (
-  SELECT order_id, arg_min(customer_id, order_item_id) AS customer_id, arg_min(product_id, order_item_id) AS product_id,
-    CAST(sum(quantity) AS BIGINT) AS quantity, sum(sales) AS sales, sum(profit) AS profit,
-    arg_min(order_ts, order_item_id) AS order_date, arg_min(order_status, order_item_id) AS order_status,
-    arg_min(payment_type, order_item_id) AS payment_type
+order_sums AS (
+  SELECT order_id, CAST(sum(quantity) AS BIGINT) AS quantity, sum(sales) AS sales, sum(profit) AS profit
   FROM items GROUP BY order_id
 ),
+order_first AS (
+  SELECT * FROM items QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY order_item_id) = 1
+),
+orders AS (
+  SELECT s.order_id, f.customer_id, f.product_id, s.quantity, s.sales, s.profit, f.order_ts AS order_date,
+    f.order_status, f.payment_type
+  FROM order_sums s JOIN order_first f ON f.order_id = s.order_id
+),
 shipments AS (
   SELECT order_id, shipping_ts AS shipping_date, shipping_mode, days_real AS days_shipping_real,
     days_scheduled AS days_shipment_scheduled, delivery_status, late_delivery_risk

@@ -99,3 +99,17 @@ def assert_same_rows(spark_df, con, sql: str, ignore: tuple[str, ...] = (), orde
         left, right = sorted(left, key=_sort_key), sorted(right, key=_sort_key)
     for lrow, rrow in zip(left, right):
         assert all(_close(a, b) for a, b in zip(lrow, rrow)), (cols, lrow, rrow)
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in INPUT_TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{odd_dir}/{name}.parquet')")
+    return con
