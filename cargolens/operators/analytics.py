@@ -648,3 +648,26 @@ SELECT count(*) AS total_records, count(*) FILTER (WHERE risk_level = 'High') AS
   (SELECT count(*) FROM inventory WHERE stock_level <= safety_stock) AS inventory_critical_items
 FROM fact
 """
+
+
+def report_summary_stats(fact: DataFrame) -> DataFrame:
+    """Summary block of the printed report: distinct orders, items, money, average delay and risk counts."""
+    return fact.agg(
+        F.count_distinct("order_id").cast("long").alias("total_orders"),
+        F.sum(F.col("quantity").cast("long")).alias("total_items"),
+        money_sum(F.col("sales")).alias("revenue"),
+        money_sum(F.col("profit")).alias("profit"),
+        mean_half_up(delay_col()).alias("avg_delay"),
+        *[c for c in _risk_counts()],
+    ).withColumnRenamed("high_lines", "high_risk_count").withColumnRenamed("medium_lines", "med_risk_count").withColumnRenamed(
+        "low_lines", "low_risk_count"
+    )
+
+
+REPORT_SUMMARY_STATS_SQL = STAR_CTES + f"""
+SELECT count(DISTINCT order_id) AS total_orders, CAST(sum(quantity) AS BIGINT) AS total_items,
+  CAST(sum(sales) AS DOUBLE) AS revenue, CAST(sum(profit) AS DOUBLE) AS profit, {sql_mean('delivery_delay')} AS avg_delay,
+  count(*) FILTER (WHERE risk_level = 'High') AS high_risk_count, count(*) FILTER (WHERE risk_level = 'Medium') AS med_risk_count,
+  count(*) FILTER (WHERE risk_level = 'Low') AS low_risk_count
+FROM fact
+"""

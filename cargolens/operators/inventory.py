@@ -205,3 +205,13 @@ def warehouse_inventory_nested(warehouses: DataFrame, inventory: DataFrame, prod
         "warehouse_id", F.col("warehouse_name").alias("name"), "city", "capacity",
         F.coalesce(F.col("inventory"), empty).alias("inventory"),
     ).orderBy("warehouse_id")
+
+
+def inventory_categories_sql(text: str = "") -> str:
+    cond = "TRUE" if not text else f"contains(lower(p.product_name), lower('{text}'))"
+    return STAR_CTES + f"""
+SELECT DISTINCT p.category_name
+{STOCKED_SQL}
+WHERE {cond}
+ORDER BY p.category_name
+"""

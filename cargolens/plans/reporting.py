@@ -326,3 +326,14 @@ def report_bundle_export(spark: SparkSession, source_dir: str, year: int | None
     s = _star(spark, source_dir)
     out = path or f"{s.target}/reports/{year or 'all'}-{month or 'all'}"
     return write_report(report_datasets(spark, source_dir, year, month), out)
+
+
+def report_summary_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Summary statistics block of the printed report."""
+    return A.report_summary_stats(_star(spark, source_dir).fact())
+
+
+def inventory_categories(spark: SparkSession, source_dir: str, text: str = "") -> DataFrame:
+    """Categories present among the inventory rows matching a product-name search (the filter list)."""
+    s = _star(spark, source_dir)
+    return I.inventory_categories(I.inventory_status_report(s.inventory, s.products, s.warehouses), text)

@@ -63,6 +63,8 @@ CASES = [
     ("supplier_search_page", lambda s, d: R.supplier_search_page(s, d, "EXAMPLE", None, 1, 2), L.supplier_search_page_sql("example", None, 1, 2), True),
     ("supplier_search_page_2", lambda s, d: R.supplier_search_page(s, d, "", "Active", 2, 2), L.supplier_search_page_sql("", "Active", 2, 2), True),
     ("status_counters", R.status_counters, L.STATUS_COUNTERS_SQL, False),
+    ("report_summary_stats", R.report_summary_stats, A.REPORT_SUMMARY_STATS_SQL, False),
+    ("inventory_categories", lambda s, d: R.inventory_categories(s, d, "Lite"), I.inventory_categories_sql("lite"), True),
 ]
 
 
