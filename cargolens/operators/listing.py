@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargolens.operators.analytics import CURRENCY, bounded
+from cargolens.operators.analytics import CURRENCY
 from cargolens.operators.star_sql import STAR_CTES
 
 
@@ -42,8 +42,6 @@ ORDER BY o.order_date DESC, o.order_id DESC
 """
 
 
-SHIPMENT_STRUCT = "struct<shipping_date:timestamp_ntz,shipping_mode:string,days_shipping_real:int,days_shipment_scheduled:int,delivery_status:string,late_delivery_risk:int>"
-
 
 def order_detail_nested(orders: DataFrame, customers: DataFrame, products: DataFrame, shipments: DataFrame) -> DataFrame:
     ship = shipments.select(

@@ -19,7 +19,6 @@ from cargolens.functions.parsing import PLAIN_NUMBER
 from cargolens.operators.cleaning import has_keys
 
 CATEGORICAL = ["shipping_mode", "customer_segment", "category_name"]
-NUMERIC = ["days_shipment_scheduled", "product_price", "sales", "discount_rate"]
 FEATURES = ["days_shipment_scheduled", "shipping_mode", "customer_segment", "category_name", "product_price", "sales", "discount_rate"]
 
 # Null defaults of the training features.
