@@ -50,7 +50,7 @@ def apply_new_orders(spark: SparkSession, source_dir: str, target: str | None =
     result = C.apply_new_orders(requests, star.orders, star.customers, star.products)
     out = _target(spark, "new_orders", target)
     accepted_path = f"{out}/accepted"
-    result.accepted.write.mode("overwrite").parquet(accepted_path)
+    result.accepted.write.mode("errorifexists").parquet(accepted_path)
     accepted = spark.read.parquet(accepted_path)
     replaced, appended = new_order_tables(star, accepted)
     appended["new_order_rejects"] = result.rejected
@@ -89,7 +89,7 @@ def apply_shipment_updates(spark: SparkSession, source_dir: str, target: str | N
     result, replaced = shipment_update_changes(star, updates)
     out = _target(spark, "shipment_updates", target)
     applied_path = f"{out}/applied"
-    result.applied.write.mode("overwrite").parquet(applied_path)
+    result.applied.write.mode("errorifexists").parquet(applied_path)
     publish_version(spark, star, out, replaced, {"shipment_update_rejects": result.rejected}, tag="shipment-updates")
     return spark.read.parquet(applied_path)
 
@@ -101,7 +101,7 @@ def apply_order_changes(spark: SparkSession, source_dir: str, target: str | None
     outcome = C.apply_order_changes(changes, star.orders, star.shipments)
     out = _target(spark, "order_changes", target)
     outcome_path = f"{out}/outcome"
-    outcome.write.mode("overwrite").parquet(outcome_path)
+    outcome.write.mode("errorifexists").parquet(outcome_path)
     outcome = spark.read.parquet(outcome_path)
     publish_version(
         spark, star, out,
@@ -119,7 +119,7 @@ def supplier_upsert(spark: SparkSession, source_dir: str, target: str | None = N
     star = open_star(spark, source_dir)
     out = _target(spark, "supplier_upsert", target)
     result_path = f"{out}/result"
-    result.write.mode("overwrite").parquet(result_path)
+    result.write.mode("errorifexists").parquet(result_path)
     result = spark.read.parquet(result_path)
     suppliers = result.select("supplier_id", "supplier_name", "email", "phone", "rating", "status")
     publish_version(spark, star, out, {"suppliers": suppliers, "dim_supplier": to_dim_supplier(suppliers)}, tag="suppliers")
@@ -133,7 +133,7 @@ def inventory_upsert(spark: SparkSession, source_dir: str, target: str | None =
     result = C.inventory_upsert(star.inventory, changes, star.products)
     out = _target(spark, "inventory_upsert", target)
     result_path = f"{out}/result"
-    result.inventory.write.mode("overwrite").parquet(result_path)
+    result.inventory.write.mode("errorifexists").parquet(result_path)
     inventory = spark.read.parquet(result_path)
     publish_version(
         spark, star, out, {"inventory": inventory.drop("created")}, {"inventory_change_rejects": result.rejected}, tag="inventory"
@@ -195,7 +195,7 @@ def product_upsert(spark: SparkSession, source_dir: str, changes: DataFrame | No
     products, inventory = C.product_upsert(star.products, changes, star.inventory)
     out = _target(spark, "product_upsert", target)
     path = f"{out}/products"
-    products.write.mode("overwrite").parquet(path)
+    products.write.mode("errorifexists").parquet(path)
     products = spark.read.parquet(path)
     publish_version(spark, star, out, {"products": products, "dim_product": to_dim_product(products), "inventory": inventory}, tag="products")
     return products

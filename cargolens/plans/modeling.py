@@ -7,13 +7,15 @@ model load it, training it first when it is missing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolens.operators import ml
 from cargolens.plans.warehouse import source_fingerprint
-from cargolens.session import HadoopFS, work_root
+from cargolens.session import current_marker, publish_marker, work_root
 from cargolens.sources.tables import read_raw_order_lines, read_table
 
 
@@ -39,30 +41,31 @@ def model_folder(spark: SparkSession, source_dir: str, seed: int = 42) -> str:
 
 
 def train(spark: SparkSession, source_dir: str, seed: int = 42) -> str:
-    """Fit the tree on the training split, store model and metrics; returns the model folder."""
-    folder = model_folder(spark, source_dir, seed)
+    """Fit the tree on the training split, store model and metrics; returns the model folder.
+
+    Each training run writes a fresh folder and then marks it current.
+    """
+    base = model_folder(spark, source_dir, seed)
+    folder = f"{base}/{uuid.uuid4().hex}"
     split_path = f"{folder}/split"
-    _split(spark, source_dir, seed).write.mode("overwrite").parquet(split_path)
+    _split(spark, source_dir, seed).write.mode("errorifexists").parquet(split_path)
     split = spark.read.parquet(split_path)
     model = ml.risk_pipeline(seed).fit(ml.weighted_train(split))
-    model.write().overwrite().save(f"{folder}/model")
+    model.write().save(f"{folder}/model")
     test = split.filter(F.col("split") == "test")
     cm = ml.confusion_matrix(ml.predictions(model, test))
-    cm.write.mode("overwrite").parquet(f"{folder}/confusion_matrix")
+    cm.write.mode("errorifexists").parquet(f"{folder}/confusion_matrix")
     cm = spark.read.parquet(f"{folder}/confusion_matrix")
-    ml.classification_report(cm).write.mode("overwrite").parquet(f"{folder}/metrics")
-    spark.createDataFrame(ml.feature_importance(model), "feature string, importance double").write.mode("overwrite").parquet(
+    ml.classification_report(cm).write.mode("errorifexists").parquet(f"{folder}/metrics")
+    spark.createDataFrame(ml.feature_importance(model), "feature string, importance double").write.mode("errorifexists").parquet(
         f"{folder}/importances"
     )
-    HadoopFS(spark, folder).write_text(f"{folder}/_SUCCESS_MODEL", "ok")
+    publish_marker(spark, base, folder)
     return folder
 
 
 def _trained(spark: SparkSession, source_dir: str, seed: int) -> str:
-    folder = model_folder(spark, source_dir, seed)
-    if not HadoopFS(spark, folder).exists(f"{folder}/_SUCCESS_MODEL"):
-        train(spark, source_dir, seed)
-    return folder
+    return current_marker(spark, model_folder(spark, source_dir, seed)) or train(spark, source_dir, seed)
 
 
 def train_risk_classifier(spark: SparkSession, source_dir: str, seed: int = 42) -> DataFrame:

@@ -28,7 +28,7 @@ def _append(spark: SparkSession, star: Star, scenario: str, result: DataFrame, n
     run_ts = datetime.now().replace(tzinfo=None)
     stamp = run_ts.strftime("%Y%m%dT%H%M%S%f")
     path = f"{_results_path(star)}/_runs/{scenario}/{stamp}"
-    result.write.mode("overwrite").parquet(path)
+    result.write.mode("errorifexists").parquet(path)
     written = spark.read.parquet(path)
     summary = written.agg(
         F.lit(scenario).alias("scenario"),

@@ -3,12 +3,13 @@
 Layout of a warehouse folder::
 
     <target>/runs/<run_id>/<table>/   one parquet folder per table
-    <target>/_CURRENT                 run id of the published version
+    <target>/_versions/<time>-<tag>   markers; the newest names the published run
     <target>/_run_log/                append-only run log (parquet)
 
-A run writes every table into its own run folder and publishes it by
-replacing the one-line ``_CURRENT`` pointer, so readers see either the old or
-the new version of all tables, never a mix. Re-running on the same input
+A run writes every table into its own run folder and publishes it by adding
+a newer version marker (an atomic file rename), so readers see either the
+old or the new version of all tables, never a mix, and nothing a previous
+run wrote is removed. Re-running on the same input
 gives equal tables.
 """
 
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from cargolens.operators import cleaning, star
-from cargolens.session import HadoopFS, work_root
+from cargolens.session import HadoopFS, current_marker, publish_marker, work_root
 from cargolens.sources.tables import read_raw_order_lines, read_table, table_path
 
 # Inputs of a full load.
@@ -118,7 +119,7 @@ def read_run_log(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
 
 
 def _write_fact(df: DataFrame, path: str) -> None:
@@ -131,7 +132,7 @@ def _write_fact(df: DataFrame, path: str) -> None:
     (
         df.repartitionByRange("date_id", "fact_id")
         .sortWithinPartitions("year", "month", "date_id")
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("year", "month")
         .parquet(path)
     )
@@ -208,7 +209,7 @@ def etl_star_build(spark: SparkSession, source_dir: str, target: str) -> DataFra
     try:
         counts = build_tables(spark, source_dir, root)
         load = spark.read.parquet(f"{root}/_stage/load_counts").first().asDict()
-        HadoopFS(spark, target).write_text(f"{target}/_CURRENT", run_id)
+        publish_marker(spark, target, run_id)
     except Exception as exc:
         _append_log(spark, target, {**log, "status": "FAILED", "finished_at": _now(), "error_message": str(exc)[:500]})
         raise
@@ -220,10 +221,9 @@ def etl_star_build(spark: SparkSession, source_dir: str, target: str) -> DataFra
 
 def current_star(spark: SparkSession, target: str) -> Star | None:
     fs = HadoopFS(spark, target)
-    run_id = fs.read_text(f"{target}/_CURRENT")
+    run_id = current_marker(spark, target)
     if not run_id:
         return None
-    run_id = run_id.strip()
     manifest = fs.read_text(f"{target}/runs/{run_id}/_manifest.json")
     return Star(spark, target, run_id, json.loads(manifest) if manifest else None)
 
@@ -257,8 +257,8 @@ def publish_version(
     for name in appended or {}:
         manifest[name] = manifest.get(name, []) + [f"{root}/{name}"]
     fs = HadoopFS(spark, target)
-    fs.write_text(f"{root}/_manifest.json", json.dumps(manifest))
-    fs.write_text(f"{target}/_CURRENT", run_id)
+    fs.write_new(f"{root}/_manifest.json", json.dumps(manifest))
+    publish_marker(spark, target, run_id)
     return Star(spark, target, run_id, manifest)
 
 
@@ -313,7 +313,7 @@ def clear_warehouse(spark: SparkSession, star_: Star) -> DataFrame:
             df = df.limit(0)
         # Empty tables are written unpartitioned: one schema-only file keeps them readable.
         _write(df, f"{root}/{name}")
-    HadoopFS(spark, star_.target).write_text(f"{star_.target}/_CURRENT", run_id)
+    publish_marker(spark, star_.target, run_id)
     cleared = Star(spark, star_.target, run_id)
     return spark.createDataFrame(
         [(name, cleared.table(name).count()) for name in STAR_TABLES], "table_name string, row_count bigint"

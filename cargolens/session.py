@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -71,16 +73,18 @@ class HadoopFS:
             return int(total), int(newest)
         return int(st.getLen()), int(st.getModificationTime())
 
-    def write_text(self, path: str, text: str) -> None:
-        """Write a small text file atomically: write beside it, then rename over it."""
-        tmp = self._p(path + ".tmp")
-        out = self._fs.create(tmp, True)
+    def write_new(self, path: str, text: str) -> None:
+        """Create a small text file atomically: write a uniquely named file, then rename it into place.
+
+        Never replaces an existing file: publishing is done by adding new
+        files, so nothing earlier runs wrote is ever removed.
+        """
+        tmp = self._p(f"{path}.{uuid.uuid4().hex}.tmp")
+        out = self._fs.create(tmp, False)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
-        target = self._p(path)
-        if self._fs.exists(target):
-            self._fs.delete(target, False)
-        self._fs.rename(tmp, target)
+        if not self._fs.rename(tmp, self._p(path)):
+            raise RuntimeError(f"could not publish {path}")
 
     def read_text(self, path: str) -> str | None:
         if not self.exists(path):
@@ -95,9 +99,26 @@ class HadoopFS:
         reader.close()
         return "\n".join(lines)
 
-    def delete(self, path: str) -> None:
-        """Delete a folder this code created in the same run."""
-        self._fs.delete(self._p(path), True)
+    def names(self, folder: str) -> list[str]:
+        """Names of the entries of a folder (empty when it does not exist)."""
+        if not self.exists(folder):
+            return []
+        return [st.getPath().getName() for st in self._fs.listStatus(self._p(folder))]
 
     def mkdirs(self, path: str) -> None:
         self._fs.mkdirs(self._p(path))
+
+
+def publish_marker(spark: SparkSession, folder: str, version: str) -> None:
+    """Mark ``version`` as the current one of ``folder`` by adding a newer marker file."""
+    stamp = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:6]}"
+    HadoopFS(spark, folder).write_new(f"{folder}/_versions/{stamp}", version)
+
+
+def current_marker(spark: SparkSession, folder: str) -> str | None:
+    """The version named by the newest marker of ``folder``, or None."""
+    fs = HadoopFS(spark, folder)
+    markers = sorted(n for n in fs.names(f"{folder}/_versions") if not n.endswith(".tmp") and not n.startswith("."))
+    if not markers:
+        return None
+    return (fs.read_text(f"{folder}/_versions/{markers[-1]}") or "").strip() or None

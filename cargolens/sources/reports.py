@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
 def write_report(datasets: dict[str, DataFrame], path: str, fmt: str = "parquet") -> DataFrame:
-    """Write each dataset to ``<path>/<name>`` (replacing it) and return (dataset, row_count) rows.
+    """Write each dataset as its own folder and return (dataset, row_count) rows.
 
-    Counts are read back from the written folders, so they are what a reader
-    of the report finds.
+    Every export goes to a fresh folder ``<path>/runs/<stamp>/<dataset>`` and
+    is then marked current under ``<path>/_versions``, so re-running replaces
+    what readers see without deleting earlier output. Counts are read back
+    from the written folders, so they are what a reader of the report finds.
     """
+    from cargolens.session import publish_marker
+
     spark = next(iter(datasets.values())).sparkSession
+    run = f"{path.rstrip('/')}/runs/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
     counts = []
     for name, df in datasets.items():
-        target = f"{path.rstrip('/')}/{name}"
-        writer = df.write.mode("overwrite")
+        target = f"{run}/{name}"
+        writer = df.write.mode("errorifexists")
         if fmt == "csv":
             writer.option("header", True).csv(target)
             written = spark.read.option("header", True).csv(target)
@@ -24,6 +32,7 @@ def write_report(datasets: dict[str, DataFrame], path: str, fmt: str = "parquet"
             writer.parquet(target)
             written = spark.read.parquet(target)
         counts.append(written.agg(F.count(F.lit(1)).cast("long").alias("row_count")).select(F.lit(name).alias("dataset"), "row_count"))
+    publish_marker(spark, path.rstrip("/"), run)
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

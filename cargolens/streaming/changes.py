@@ -10,6 +10,8 @@ request already in the state change nothing).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,8 +97,8 @@ def stream_new_orders(
         if REQUEST_STATE in manifest:
             fresh = fresh.join(latest.table(REQUEST_STATE).select("request_id"), "request_id", "left_anti")
         result = C.apply_new_orders(fresh, latest.orders, latest.customers, latest.products)
-        accepted_path = f"{target}/_batches/{batch_id}/accepted"
-        result.accepted.write.mode("overwrite").parquet(accepted_path)
+        accepted_path = f"{target}/_batches/{batch_id}-{uuid.uuid4().hex}/accepted"
+        result.accepted.write.mode("errorifexists").parquet(accepted_path)
         accepted = spark.read.parquet(accepted_path)
         replaced, appended = new_order_tables(latest, accepted)
         decided = accepted.select("request_id", F.lit(None).cast("string").alias("reason")).unionByName(result.rejected)
@@ -109,8 +111,6 @@ def stream_new_orders(
 
 
 def _job_folders(spark: SparkSession, job: str) -> tuple[str, str]:
-    import uuid
-
     from cargolens.session import work_root
 
     root = f"{work_root(spark)}/cargolens/streams/{job}/{uuid.uuid4().hex}"
