@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolens.functions.measures import risk_level
@@ -80,9 +80,14 @@ def validate_new_orders(requests: DataFrame, orders: DataFrame, customers: DataF
     # Only requests that propose an id compete for it; id-less requests (most
     # of them) never enter the per-id window, so the null key cannot pile up
     # in one task.
+    # The first eligible request per proposed id is a partial aggregation
+    # joined back, so an id proposed by very many requests never lands in
+    # one task as a whole group.
     eligible = F.when(~missing & ~exists & known, order)
-    proposing = r.filter(F.col("order_id").isNotNull()).withColumn("_first_ok", F.min(eligible).over(Window.partitionBy("order_id")))
-    idless = r.filter(F.col("order_id").isNull()).withColumn("_first_ok", F.lit(None).cast(proposing.schema["_first_ok"].dataType))
+    proposing = r.filter(F.col("order_id").isNotNull())
+    firsts = proposing.groupBy("order_id").agg(F.min(eligible).alias("_first_ok"))
+    proposing = proposing.join(firsts, "order_id", "left")
+    idless = r.filter(F.col("order_id").isNull()).withColumn("_first_ok", F.lit(None).cast(firsts.schema["_first_ok"].dataType))
     r = proposing.unionByName(idless)
     first_ok = F.col("_first_ok")
     later_dup = F.col("order_id").isNotNull() & first_ok.isNotNull() & (order > first_ok)
@@ -323,8 +328,8 @@ def supplier_upsert(registry: DataFrame, changes: DataFrame) -> DataFrame:
     order = _pos("changed_ts", "change_id")
     known = registry.select("supplier_id", F.lit(True).alias("_known"))
     c = changes.join(known, "supplier_id", "left").withColumn("_pos", order)
-    created_at = F.min(F.when(F.col("supplier_name").isNotNull(), F.col("_pos"))).over(Window.partitionBy("supplier_id"))
-    c = c.withColumn("_created_at", created_at).filter(
+    created = c.groupBy("supplier_id").agg(F.min(F.when(F.col("supplier_name").isNotNull(), F.col("_pos"))).alias("_created_at"))
+    c = c.join(created, "supplier_id").filter(
         F.col("_known").isNotNull() | (F.col("_created_at").isNotNull() & (F.col("_pos") >= F.col("_created_at")))
     )
     latest = c.groupBy("supplier_id").agg(
@@ -375,11 +380,11 @@ def inventory_upsert(inventory: DataFrame, changes: DataFrame, products: DataFra
     slots = inventory.select("product_id", "warehouse_id", F.lit(True).alias("_taken"))
     creates = creates.join(known_p, "product_id", "left").join(slots, ["product_id", "warehouse_id"], "left")
     eligible = F.when(F.col("_known_p").isNotNull() & F.col("_taken").isNull(), F.col("_pos"))
-    first = F.min(eligible).over(Window.partitionBy("product_id", "warehouse_id"))
-    creates = creates.withColumn(
+    firsts = creates.groupBy("product_id", "warehouse_id").agg(F.min(eligible).alias("_first"))
+    creates = creates.join(firsts, ["product_id", "warehouse_id"]).withColumn(
         "reason",
         F.when(F.col("_known_p").isNull(), "unknown_product")
-        .when(F.col("_taken").isNotNull() | (F.col("_pos") > first), "duplicate_product_warehouse"),
+        .when(F.col("_taken").isNotNull() | (F.col("_pos") > F.col("_first")), "duplicate_product_warehouse"),
     )
     bad_creates = creates.filter(F.col("reason").isNotNull()).select("change_id", "reason")
     made = creates.filter(F.col("reason").isNull())

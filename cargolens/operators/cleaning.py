@@ -60,14 +60,18 @@ def raw_line_json() -> Column:
 def first_copies(raw: DataFrame) -> DataFrame:
     """Keyed lines, only the first copy of each ``order_item_id`` in file order.
 
-    Rows are hash-partitioned by line id first, so the per-group top-1 runs
-    in every reduce task in parallel; re-sent copies are a small share of an
-    extract, so sorting all (wide) raw rows inside the scan tasks before the
-    shuffle would cost more than it saves.
+    ``row_number() == 1`` is planned with a per-task group limit ahead of the
+    shuffle: every scan task keeps one row per line id, so even a line
+    re-sent so often that its copies are a third of the extract reaches the
+    shuffle as one row per task.
     """
     by_item = Window.partitionBy("order_item_id").orderBy("src_file", "src_row")
-    keyed = raw.filter(has_keys()).repartition("order_item_id")
-    return keyed.withColumn("_copy", F.row_number().over(by_item)).filter(F.col("_copy") == 1).drop("_copy")
+    return (
+        raw.filter(has_keys())
+        .withColumn("_copy", F.row_number().over(by_item))
+        .filter(F.col("_copy") == 1)
+        .drop("_copy")
+    )
 
 
 def rejection_reason() -> Column:
