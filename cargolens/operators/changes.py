@@ -209,14 +209,31 @@ class ShipmentUpdateResult:
     rejected: DataFrame
 
 
-def apply_shipment_updates(updates: DataFrame, shipments: DataFrame, orders: DataFrame) -> ShipmentUpdateResult:
-    """Winning update per order (latest event, then highest update id) with re-derived delay and risk."""
+def judge_shipment_updates(updates: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Distinct updates with the scheduled days of their shipment and a rejection ``reason`` (null = valid)."""
     distinct = updates.dropDuplicates(["update_id"])
     ship = shipments.select("order_id", "days_shipment_scheduled", F.lit(True).alias("_has_ship"))
-    judged = distinct.join(ship, "order_id", "left").withColumn(
+    return distinct.join(ship, "order_id", "left").withColumn(
         "reason",
         F.when(F.col("days_shipping_real").isNull(), "missing_days").when(F.col("_has_ship").isNull(), "unknown_order"),
-    )
+    ).drop("_has_ship")
+
+
+def winning_updates(updates: DataFrame, shipments: DataFrame) -> DataFrame:
+    """The valid update per order with the latest event time (ties: highest update id), as update rows.
+
+    Picking the latest is associative, so a stream can keep only these rows
+    as its state and fold each micro-batch into them.
+    """
+    valid = judge_shipment_updates(updates, shipments).filter(F.col("reason").isNull())
+    cols = [c for c in updates.columns if c != "order_id"]
+    best = valid.groupBy("order_id").agg(F.max_by(F.struct(*cols), F.struct("event_ts", "update_id")).alias("u"))
+    return best.select("order_id", *[F.col(f"u.{c}").alias(c) for c in cols]).select(*updates.columns)
+
+
+def apply_shipment_updates(updates: DataFrame, shipments: DataFrame, orders: DataFrame) -> ShipmentUpdateResult:
+    """Winning update per order (latest event, then highest update id) with re-derived delay and risk."""
+    judged = judge_shipment_updates(updates, shipments)
     valid = judged.filter(F.col("reason").isNull())
     latest = valid.groupBy("order_id").agg(
         F.max_by(F.struct("update_id", "days_shipping_real", "delivery_status", "days_shipment_scheduled"), F.struct("event_ts", "update_id")).alias("u")

@@ -21,6 +21,7 @@ from cargolens.plans.warehouse import Star, current_star, open_star, publish_ver
 from cargolens.sources.tables import ORDER_REQUESTS, SHIPMENT_UPDATES
 
 UPDATE_STATE = "_state/shipment_updates"
+REJECT_STATE = "shipment_update_rejects"
 REQUEST_STATE = "_state/order_requests"
 
 
@@ -51,26 +52,31 @@ def stream_shipment_updates(
 ) -> DataFrame:
     """Apply carrier updates arriving as parquet files under ``updates_path``; returns the applied updates.
 
-    The state keeps every valid update seen so far per order (the winner is
-    re-selected by event time, so a late-arriving older update never
-    overrides a newer one); shipments, the fact and the shipping dimension
-    are re-derived from the loaded tables and the winners.
+    The state keeps one row per order: its winning update so far. Each
+    micro-batch is folded into it by event time, so a late-arriving older
+    update never overrides a newer one and a re-delivered copy changes
+    nothing; rejected updates are kept once per update id. Shipments, the
+    fact and the shipping dimension are re-derived from the loaded tables
+    and the winners.
     """
     base = open_star(spark, source_dir)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         latest = _latest(spark, source_dir, target)
-        seen = latest.table(UPDATE_STATE) if UPDATE_STATE in (latest.manifest or {}) else None
-        updates = batch if seen is None else seen.unionByName(batch)
+        manifest = latest.manifest or {}
+        winners = latest.table(UPDATE_STATE) if UPDATE_STATE in manifest else None
+        updates = batch if winners is None else winners.unionByName(batch)
         result = C.apply_shipment_updates(updates, base.shipments, base.orders)
-        state = updates.dropDuplicates(["update_id"])
+        rejects = C.apply_shipment_updates(batch, base.shipments, base.orders).rejected
+        if REJECT_STATE in manifest:
+            rejects = latest.table(REJECT_STATE).unionByName(rejects)
         replaced = {
-            UPDATE_STATE: state,
+            UPDATE_STATE: C.winning_updates(updates, base.shipments),
+            REJECT_STATE: rejects.dropDuplicates(["update_id"]),
             "_state/applied": result.applied,
             "shipments": C.shipments_after_updates(base.shipments, result.applied),
             "fact_order": C.fact_after_updates(base.fact(), result.applied, base.shipments),
             "dim_shipping": C.add_missing(base.dim_shipping, C.shipping_rows_after_updates(result.applied, base.shipments), "shipping_id"),
-            "shipment_update_rejects": result.rejected,
         }
         publish_version(spark, base, target, replaced, tag=f"updates-batch{batch_id}")
 

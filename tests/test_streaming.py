@@ -5,7 +5,9 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cargolens.operators import changes as C
 from cargolens.plans import changes as J
+from cargolens.plans.warehouse import current_star, open_star
 from cargolens.streaming import changes as S
 
 
@@ -26,6 +28,12 @@ def test_shipment_stream_matches_batch_after_restart(spark, sf001, tmp_path):
     out = S.stream_shipment_updates(spark, sf001, f"{landing}/part*", target, ckpt + "-b", max_files=1)
     batch = J.apply_shipment_updates(spark, sf001)
     assert out.exceptAll(batch).count() == 0 and batch.exceptAll(out).count() == 0
+    star = current_star(spark, target)
+    rejects = star.table("shipment_update_rejects")
+    base = open_star(spark, sf001)
+    expected = C.apply_shipment_updates(spark.read.parquet(f"{sf001}/shipment_updates.parquet"), base.shipments, base.orders).rejected
+    assert rejects.count() == rejects.select("update_id").distinct().count()
+    assert rejects.exceptAll(expected).count() == 0 and expected.exceptAll(rejects).count() == 0
 
 
 def test_order_stream_matches_batch_and_is_idempotent(spark, sf001, tmp_path):
