@@ -32,8 +32,9 @@ def test_shipment_stream_matches_batch_after_restart(spark, sf001, tmp_path):
     rejects = star.table("shipment_update_rejects")
     base = open_star(spark, sf001)
     expected = C.apply_shipment_updates(spark.read.parquet(f"{sf001}/shipment_updates.parquet"), base.shipments, base.orders).rejected
-    assert rejects.count() == rejects.select("update_id").distinct().count()
-    assert rejects.exceptAll(expected).count() == 0 and expected.exceptAll(rejects).count() == 0
+    got = sorted(tuple(r) for r in rejects.select("update_id", "order_id", "reason").collect())
+    assert len(got) == len({g[0] for g in got})
+    assert got == sorted(tuple(r) for r in expected.select("update_id", "order_id", "reason").collect())
 
 
 def test_order_stream_matches_batch_and_is_idempotent(spark, sf001, tmp_path):
