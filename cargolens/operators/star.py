@@ -2,7 +2,7 @@
 
 "First" always means the line with the lowest ``order_item_id``: an explicit
 total order, so results never depend on file splits or task scheduling.
-Surrogate keys are content hashes where the contract leaves values open, so
+Surrogate keys are content hashes where no particular values are required, so
 no global numbering (a single-task window) is ever needed and the same row
 gets the same key in every run and in change jobs.
 """
