@@ -100,6 +100,14 @@ class Star:
             return self.table(name)
         raise AttributeError(name)
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register every published table as a temporary view (``<prefix><table>``) for ``spark.sql``."""
+        names = []
+        for name in PUBLISHED_TABLES:
+            self.table(name).createOrReplaceTempView(f"{prefix}{name}")
+            names.append(f"{prefix}{name}")
+        return names
+
 
 def _now() -> datetime:
     return datetime.now().replace(tzinfo=None)

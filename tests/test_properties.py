@@ -64,3 +64,13 @@ def test_year_filter_prunes_fact_partitions(spark, sf001):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in text or "year" in text
     assert {(r.year, r.month) for r in df.collect()} == {(2025, 3)}
+
+
+def test_sql_views_over_the_star(spark, sf001):
+    star = W.open_star(spark, sf001)
+    star.register_views("t_")
+    via_sql = spark.sql(
+        "SELECT s.supplier_id, count(*) AS n FROM t_fact_order f JOIN t_dim_supplier s ON s.supplier_id = f.supplier_id GROUP BY s.supplier_id"
+    )
+    via_api = reporting.supplier_delay_ranking(spark, sf001, n=100).select("supplier_id", F.col("total_lines").alias("n"))
+    assert sorted(via_sql.collect()) == sorted(via_api.collect())
