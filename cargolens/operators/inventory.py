@@ -105,7 +105,7 @@ def inventory_category_search(report: DataFrame, text: str = "") -> DataFrame:
 
 def inventory_categories(report: DataFrame, text: str = "") -> DataFrame:
     """Distinct categories among the matching rows (the category filter list)."""
-    return inventory_category_search(report, text).select("category_name").distinct().orderBy("category_name")
+    return inventory_category_search(report, text).select("category_name").distinct().orderBy(F.asc_nulls_last("category_name"))
 
 
 def inventory_category_search_sql(text: str = "") -> str:

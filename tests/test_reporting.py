@@ -71,3 +71,8 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, sf001, duck_sf001, name, job, sql, ordered):
     assert_same_rows(job(spark, sf001), duck_sf001, sql, ordered=ordered)
+
+
+@pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_reference_sql_on_odd_tables(spark, odd_dir, duck_odd, name, job, sql, ordered):
+    assert_same_rows(job(spark, odd_dir), duck_odd, sql, ordered=ordered)
