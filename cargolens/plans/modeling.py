@@ -7,6 +7,7 @@ model load it, training it first when it is missing.
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.ml import PipelineModel
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cargolens.operators import ml
 from cargolens.plans.warehouse import source_fingerprint
-from cargolens.session import current_marker, publish_marker, work_root
+from cargolens.session import HadoopFS, current_marker, publish_marker, work_root
 from cargolens.sources.tables import read_raw_order_lines, read_table
 
 
@@ -60,10 +61,21 @@ def train(spark: SparkSession, source_dir: str, seed: int = 42) -> str:
     spark.createDataFrame(ml.feature_importance(model), "feature string, importance double").write.mode("errorifexists").parquet(
         f"{folder}/importances"
     )
+    _write_metrics_document(spark, folder)
     publish_marker(spark, base, folder)
     return folder
 
 
+def _write_metrics_document(spark: SparkSession, folder: str) -> None:
+    """One JSON document with the report, confusion matrix and importances (a few dozen values)."""
+    doc = {
+        "report": [r.asDict() for r in spark.read.parquet(f"{folder}/metrics").collect()],
+        "confusion_matrix": [r.asDict() for r in spark.read.parquet(f"{folder}/confusion_matrix").collect()],
+        "feature_importances": [r.asDict() for r in spark.read.parquet(f"{folder}/importances").collect()],
+    }
+    HadoopFS(spark, folder).write_new(f"{folder}/model_metrics.json", json.dumps(doc, indent=2))
+
+
 def _trained(spark: SparkSession, source_dir: str, seed: int) -> str:
     return current_marker(spark, model_folder(spark, source_dir, seed)) or train(spark, source_dir, seed)
 

@@ -87,3 +87,14 @@ def test_supplier_and_transport_simulations_within_bounds(spark, sf001):
         assert abs(r.simulated_delay_probability - p) <= 4 * math.sqrt(p * (1 - p) / (200 * n)) + 2e-4
     latest = {r.scenario for r in simulation.simulation_results_latest(spark, sf001).collect()}
     assert latest == set(simulation.SCENARIOS)
+
+
+def test_metrics_document_is_stored(spark, sf001):
+    import json
+
+    from cargolens.session import HadoopFS, current_marker
+
+    modeling.train_risk_classifier(spark, sf001).collect()
+    folder = current_marker(spark, modeling.model_folder(spark, sf001, 42))
+    doc = json.loads(HadoopFS(spark, folder).read_text(f"{folder}/model_metrics.json"))
+    assert len(doc["confusion_matrix"]) == 9 and len(doc["feature_importances"]) == 7
