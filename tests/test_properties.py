@@ -74,3 +74,30 @@ def test_sql_views_over_the_star(spark, sf001):
     )
     via_api = reporting.supplier_delay_ranking(spark, sf001, n=100).select("supplier_id", F.col("total_lines").alias("n"))
     assert sorted(via_sql.collect()) == sorted(via_api.collect())
+
+
+def test_failed_load_keeps_previous_version(spark, tmp_path):
+    import os
+    import shutil
+
+    from tests.conftest import data_dir
+
+    good = data_dir("sf0.001")
+    broken = tmp_path / "broken"
+    broken.mkdir()
+    # An extract missing its stock snapshot: the load must fail.
+    for name in ["order_lines_raw", "supplier_registry", "warehouse_registry"]:
+        shutil.copy(os.path.join(good, f"{name}.parquet"), broken / f"{name}.parquet")
+    target = str(tmp_path / "wh")
+    W.etl_star_build(spark, good, target)
+    before = W.current_star(spark, target).run_id
+    try:
+        W.etl_star_build(spark, str(broken), target)
+        raise AssertionError("load of a broken extract should fail")
+    except Exception as exc:
+        assert "load of a broken extract" not in str(exc)
+    assert W.current_star(spark, target).run_id == before
+    log = {r.run_id: r for r in W.read_run_log(spark, target).collect()}
+    assert sorted(r.status for r in log.values()) == ["FAILED", "SUCCESS"]
+    failed = next(r for r in log.values() if r.status == "FAILED")
+    assert failed.error_message and len(failed.error_message) <= 500
