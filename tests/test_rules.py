@@ -96,3 +96,27 @@ def test_supplier_without_lines_and_null_rating(spark):
     assert ranking[2].composite_score == 0.0
     composite = {r.supplier_id: r for r in scoring.supplier_composite_score(fact, dim).collect()}
     assert composite[2].composite_score is None
+
+
+def test_global_rank_matches_window_for_any_partitioning(spark):
+    from pyspark.sql import Window
+
+    from cargolens.functions.sequence import with_global_rank
+
+    # Made-up rows with repeated timestamps; the id breaks ties.
+    df = spark.createDataFrame([((i * 7919) % 101, i) for i in range(1, 2001)], "ts long, id long")
+    expected = {r.id: r.rank for r in df.select("id", F.row_number().over(Window.orderBy("ts", "id")).alias("rank")).collect()}
+    for parts in (1, 3, 17):
+        got = {r.id: r.rank for r in with_global_rank(df.repartition(parts), ["ts", "id"]).collect()}
+        assert got == expected
+
+
+def test_sampling_draws_do_not_depend_on_partitioning(spark):
+    from cargolens.operators.sampling import uniform
+
+    base = spark.range(1, 5001)
+    a = {r.id: r.u for r in base.select("id", uniform(7, "s", F.col("id")).alias("u")).collect()}
+    b = {r.id: r.u for r in base.repartition(13).select("id", uniform(7, "s", F.col("id")).alias("u")).collect()}
+    assert a == b and all(0.0 <= v < 1.0 for v in a.values())
+    mean = sum(a.values()) / len(a)
+    assert abs(mean - 0.5) < 4 * (1 / 12) ** 0.5 / len(a) ** 0.5
