@@ -47,13 +47,16 @@ def apply_new_orders(spark: SparkSession, source_dir: str, target: str | None =
     """Accepted new orders with assigned ids and defaults; the new table versions are published."""
     star = open_star(spark, source_dir)
     requests = read_table(spark, source_dir, "order_requests")
-    result = C.apply_new_orders(requests, star.orders, star.customers, star.products)
     out = _target(spark, "new_orders", target)
+    # Validate once: accepted orders and rejects both come from the written verdicts.
+    judged_path = f"{out}/judged"
+    C.validate_new_orders(requests, star.orders, star.customers, star.products).write.mode("errorifexists").parquet(judged_path)
+    judged = spark.read.parquet(judged_path)
     accepted_path = f"{out}/accepted"
-    result.accepted.write.mode("errorifexists").parquet(accepted_path)
+    C.assign_order_ids(judged, star.orders).write.mode("errorifexists").parquet(accepted_path)
     accepted = spark.read.parquet(accepted_path)
     replaced, appended = new_order_tables(star, accepted)
-    appended["new_order_rejects"] = result.rejected
+    appended["new_order_rejects"] = judged.filter(F.col("reason").isNotNull()).select("request_id", "reason")
     publish_version(spark, star, out, replaced, appended, tag="new-orders")
     return accepted.select(*C.NEW_ORDER_COLUMNS)
 
