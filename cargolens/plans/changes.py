@@ -75,26 +75,26 @@ def stock_after_new_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.stock_after_orders(star.inventory, accepted)
 
 
-def shipment_update_changes(star: Star, updates: DataFrame) -> tuple[C.ShipmentUpdateResult, dict]:
-    result = C.apply_shipment_updates(updates, star.shipments, star.orders)
-    replaced = {
-        "shipments": C.shipments_after_updates(star.shipments, result.applied),
-        "fact_order": C.fact_after_updates(star.fact(), result.applied, star.shipments),
-        "dim_shipping": C.add_missing(star.dim_shipping, C.shipping_rows_after_updates(result.applied, star.shipments), "shipping_id"),
+def shipment_update_tables(star: Star, applied: DataFrame) -> dict:
+    """Table replacements implied by the applied updates (winning update per order)."""
+    return {
+        "shipments": C.shipments_after_updates(star.shipments, applied),
+        "fact_order": C.fact_after_updates(star.fact(), applied, star.shipments),
+        "dim_shipping": C.add_missing(star.dim_shipping, C.shipping_rows_after_updates(applied, star.shipments), "shipping_id"),
     }
-    return result, replaced
 
 
 def apply_shipment_updates(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Winning carrier update per shipment with re-derived delay, status and risk; tables republished."""
     star = open_star(spark, source_dir)
     updates = read_table(spark, source_dir, "shipment_updates")
-    result, replaced = shipment_update_changes(star, updates)
+    result = C.apply_shipment_updates(updates, star.shipments, star.orders)
     out = _target(spark, "shipment_updates", target)
     applied_path = f"{out}/applied"
     result.applied.write.mode("errorifexists").parquet(applied_path)
-    publish_version(spark, star, out, replaced, {"shipment_update_rejects": result.rejected}, tag="shipment-updates")
-    return spark.read.parquet(applied_path)
+    applied = spark.read.parquet(applied_path)
+    publish_version(spark, star, out, shipment_update_tables(star, applied), {"shipment_update_rejects": result.rejected}, tag="shipment-updates")
+    return applied
 
 
 def apply_order_changes(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
