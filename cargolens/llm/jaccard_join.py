@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cargolens.llm import words as W
-from cargolens.llm.scratch import Scratch, components
+from cargolens.llm.scratch import Scratch, components, keep_rows, most_frequent
 
 WORD = W.byte_set((0x20, 0x20), (0x09, 0x0D))
 #: Shingles seen at least so often rank behind rarer ones; the most frequent COMMON_LIMIT of them are told to every task.
@@ -148,7 +148,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = profile.where("key_b is not null")
 
     frequent = profile.where("key_b is null").groupBy("key_a").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON_FROM)
-    frequent = frequent.orderBy(F.desc("n"), "key_a").limit(COMMON_LIMIT).toPandas()
+    frequent = most_frequent(scratch.save(frequent, "frequent"), COMMON_LIMIT).toPandas()
     token, count = frequent["key_a"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64)
     order = np.argsort(token)
     common = spark.sparkContext.broadcast((np.append(token[order], np.uint64(2**64 - 1)), np.append(count[order], 0)))
@@ -227,5 +227,4 @@ def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
     """The documents without near copies: of each class the one with the smallest id stays."""
-    classes = near_duplicates(docs)
-    return docs.join(classes.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    return keep_rows(docs, near_duplicates(docs).where("doc_id = component_id"))

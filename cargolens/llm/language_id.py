@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cargolens.llm.scratch import Scratch, keep_rows, most_frequent
+
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 LONGEST_GRAM = 5
@@ -68,7 +70,7 @@ def fit(docs: DataFrame, max_documents: int = 20_000, max_terms: int = 400_000)
     share = max_documents / max(1, docs.count())
     sample = docs.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(min(1.0, share) * (1 << 30)))
     counts = sample.select("lang", "text").mapInArrow(_count, "lang string, term string, n long").groupBy("term", "lang").agg(F.sum("n").alias("n"))
-    counts = counts.where("n > 1").orderBy(F.desc("n"), "term", "lang").limit(max_terms).toPandas()
+    counts = most_frequent(Scratch(docs.sparkSession, "languages").save(counts.where("n > 1"), "counts"), max_terms).toPandas()
     languages = sorted(counts["lang"].unique())
     terms = {t: i for i, t in enumerate(counts["term"].unique())}
     seen = np.full((len(terms), len(languages)), 0.5)
@@ -145,4 +147,4 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents whose language is told with a score of at least ``least``."""
     found = identify(docs, learn_from(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi")
+    return keep_rows(docs, found)

@@ -64,3 +64,28 @@ def components(scratch: Scratch, links: DataFrame, name: str) -> DataFrame:
         scratch.drop(f"{name}-{step - 1}")
     pairs = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return pairs.union(edges.select("v", "v")).distinct()
+
+
+#: Rows of two numbers that may be broadcast: some 100 MB in memory.
+BROADCAST_ROWS = 2_000_000
+
+
+def bounded_side(ids: DataFrame) -> DataFrame:
+    """A join side of ids, broadcast when it is counted to be small, so that texts on the other side stay in place."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
+def keep_rows(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """Rows of ``docs`` whose id is in ``ids``."""
+    return docs.join(bounded_side(ids.select(id_col).distinct()), id_col, "left_semi").select(*docs.columns)
+
+
+def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
+    """Rows of ``counts`` with the largest ``n``, ``limit`` at most: all from some level of ``n`` on, so nothing is sorted."""
+    level = F.floor(F.log2("n") * 16)
+    left, lowest = limit, None
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():  # some hundred levels
+        if row["count"] > left:
+            break
+        left, lowest = left - row["count"], row["level"]
+    return counts.where(F.lit(False)) if lowest is None else counts.where(level >= lowest)
