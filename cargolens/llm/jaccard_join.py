@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cargolens.llm import words as W
-from cargolens.llm.scratch import Scratch, components, keep_rows, most_frequent
+from cargolens.llm.scratch import Scratch, bounded_side, components, keep_rows, most_frequent
 
 WORD = W.byte_set((0x20, 0x20), (0x09, 0x0D))
 #: Shingles seen at least so often rank behind rarer ones; the most frequent COMMON_LIMIT of them are told to every task.
@@ -123,12 +123,11 @@ def _overlaps(scratch: Scratch, docs: DataFrame, pairs: DataFrame, size: int, na
     wanted[cells["cell"]] = (cells["bits"].to_numpy(np.int64)[:, None] >> np.arange(32)) & 1
     bitmap = scratch.spark.sparkContext.broadcast(wanted.ravel())
     sets = docs.select("id", "text", slot.alias("slot")).mapInArrow(_wanted_sets(size, bitmap), "id long, codes array<long>")
-    sets = scratch.save(sets, f"{name}-sets")
-    left = pairs.join(sets.select(F.col("id").alias("a"), F.col("codes").alias("codes_a")), "a")
-    both = left.join(sets.select(F.col("id").alias("b"), F.col("codes").alias("codes_b")), "b")
-    out = scratch.save(both.select("a", "b", F.size(F.array_intersect("codes_a", "codes_b")).cast("long").alias("common")), name)
-    scratch.drop(f"{name}-sets")
-    return out
+    # A set goes straight to where its pairs are compared.
+    sides = pairs.select(F.col("a").alias("id"), "a", "b", F.lit(True).alias("is_a")).union(pairs.select("b", "a", "b", F.lit(False)))
+    met = sets.join(bounded_side(sides), "id").groupBy("a", "b")
+    met = met.agg(F.first(F.when(F.col("is_a"), F.col("codes")), True).alias("x"), F.first(F.when(~F.col("is_a"), F.col("codes")), True).alias("y"))
+    return scratch.save(met.select("a", "b", F.size(F.array_intersect("x", "y")).cast("long").alias("common")), name)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 75) -> DataFrame:
@@ -155,17 +154,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     classes = sets.where("n > 0 and id is not null").groupBy("key_a", "key_b", "n").agg(F.min("id").alias("set_id"))
     indexed = docs.where("id is not null").mapInArrow(_prefixes(words, percent, common), "id long, n long, tokens array<long>, parts array<int>")
-    indexed = indexed.join(classes.select(F.col("set_id").alias("id")).distinct(), "id", "left_semi")
+    indexed = indexed.join(bounded_side(scratch.save(classes.select(F.col("set_id").alias("id")), "indexed")), "id", "left_semi")
     postings = indexed.select("id", "n", F.posexplode(F.arrays_zip("tokens", "parts")).alias("pos", "entry"))
     postings = postings.select(
         F.col("entry.tokens").alias("token"),
         F.when(F.col("entry.parts") > 1, F.pmod(F.hash("id"), F.col("entry.parts")) + 1).otherwise(0).alias("part"),
-        F.struct("id", "n", "pos").alias("s"),
+        "id",
+        (F.shiftleft("n", 32) + F.col("pos")).alias("place"),
     )
     # The leader of a list part is its smallest id. Lists of one set answer nothing.
     of_list = Window.partitionBy("token", "part")
-    lists = postings.withColumn("lead", F.min("s").over(of_list)).withColumn("last", F.max("s.id").over(of_list))
-    lists = scratch.save(lists.where("part > 0 or lead.id <> last").select("token", "part", "s", "lead"), "lists")
+    lists = postings.withColumn("lead", F.min(F.struct("id", "place")).over(of_list)).withColumn("last", F.max("id").over(of_list))
+    lists = scratch.save(lists.where("part > 0 or lead.id <> last"), "lists")
+
+    def posting(at, place):
+        return F.struct(at.alias("id"), F.shiftright(place, 32).alias("n"), place.bitwiseAND((1 << 32) - 1).alias("pos"))
+
+    lists = lists.select("token", "part", posting(F.col("id"), F.col("place")).alias("s"), posting(F.col("lead.id"), F.col("lead.place")).alias("lead"))
 
     def needed(x, y):
         return F.ceil((x + y) * percent / F.lit(100.0 + percent) - 1e-9)
