@@ -184,25 +184,35 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         low, high = F.when(F.col(f"{x}.id") < F.col(f"{y}.id"), F.col(x)).otherwise(F.col(y)), F.when(F.col(f"{x}.id") < F.col(f"{y}.id"), F.col(y)).otherwise(F.col(x))
         return [low["id"].alias("a"), high["id"].alias("b"), low["n"].alias("n_a"), high["n"].alias("n_b")]
 
-    led = lists.where("s.id <> lead.id").where(reachable("s", "lead")).select(*ordered("s", "lead"))
+    def enough(shared):
+        """Sets that share so few indexed shingles cannot reach the needed overlap with all others."""
+        rest = F.greatest(F.ceil(F.col("n_a") * percent / 100.0 - 1e-9), F.ceil(F.col("n_b") * percent / 100.0 - 1e-9))
+        need = needed(F.col("n_a"), F.col("n_b"))
+        return (F.least("n_a", "n_b") >= need) & (F.col(shared) > need - rest)
+
+    led = lists.where("s.id <> lead.id").select(*ordered("s", "lead"), reachable("s", "lead").alias("reachable"))
     leaders = lists.where("part > 0").select("token", "lead").distinct()
     first = leaders.groupBy("token").agg(F.min("lead").alias("top"))
-    led = led.union(leaders.join(first, "token").where("lead.id <> top.id").where(reachable("lead", "top")).select(*ordered("lead", "top")))
-    led = scratch.save(led.distinct(), "led")
+    led = led.union(leaders.join(first, "token").where("lead.id <> top.id").select(*ordered("lead", "top"), reachable("lead", "top").alias("reachable")))
+    led = led.groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("shared"), F.max("reachable").alias("reachable"))
+    led = led.where("reachable").where(enough("shared"))
+    led = scratch.save(led, "led")
     answers = _overlaps(scratch, docs, led.select("a", "b"), words, "led-common").join(led, ["a", "b"])
     answers = scratch.save(answers.withColumn("linked", F.col("common") >= needed(F.col("n_a"), F.col("n_b"))), "answers")
     links = answers.where("linked").select("a", "b")
     known = scratch.save(components(scratch, links, "first"), "known")
 
     # Lists whose sets are still in different classes.
-    member = lists.join(known.select(F.col("node").alias("id"), "component"), F.col("s.id") == F.col("id"), "left")
+    member = lists.join(bounded_side(known.select(F.col("node").alias("id"), "component")), F.col("s.id") == F.col("id"), "left")
     member = member.select("token", "s", "lead", F.coalesce("component", "s.id").alias("class"))
     open_lists = member.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("token")
     member = scratch.save(member.join(open_lists, "token"), "open")
     x = member.select("token", F.col("s").alias("x"), F.col("lead.id").alias("lead"), F.col("class").alias("class_x"))
     y = member.select("token", F.col("s").alias("y"), F.col("lead.id").alias("lead_y"), F.col("class").alias("class_y"))
-    rest = x.join(y, "token").where("class_x <> class_y and x.id < y.id").where(reachable("x", "y"))
-    rest = rest.select(*ordered("x", "y"), F.when(F.col("lead") == F.col("lead_y"), F.col("lead")).alias("lead")).groupBy("a", "b", "n_a", "n_b").agg(F.min("lead").alias("lead"))
+    rest = x.join(y, "token").where("class_x <> class_y and x.id < y.id")
+    rest = rest.select(*ordered("x", "y"), reachable("x", "y").alias("reachable"), F.when(F.col("lead") == F.col("lead_y"), F.col("lead")).alias("lead"))
+    rest = rest.groupBy("a", "b", "n_a", "n_b").agg(F.min("lead").alias("lead"), F.count("*").alias("shared"), F.max("reachable").alias("reachable"))
+    rest = rest.where("reachable").where(enough("shared"))
     rest = rest.join(answers.select("a", "b"), ["a", "b"], "left_anti")
     # What the leader has in common with both bounds what they have in common with each other.
     with_lead = answers.select(F.col("a").alias("lead"), F.col("b").alias("other"), "common", F.col("n_a").alias("n_lead"))
