@@ -226,7 +226,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     unclear = rest.where("linked is null")
     compared = _overlaps(scratch, docs, unclear.select("a", "b"), words, "rest-common").join(unclear, ["a", "b"]).where(F.col("common") >= need)
     more = rest.where("linked").select("a", "b").union(compared.select("a", "b"))
-    final = scratch.save(components(scratch, links.union(more), "all"), "classes")
+    final = scratch.save(components(scratch, known.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more), "all"), "classes")
 
     of_set = classes.join(final.withColumnRenamed("node", "set_id"), "set_id", "left")
     of_set = of_set.select("key_a", "key_b", "n", F.coalesce("component", "set_id").alias("class"))

@@ -42,7 +42,7 @@ class Scratch:
 def components(scratch: Scratch, links: DataFrame, name: str) -> DataFrame:
     """Connected components of ``links(a, b)`` as ``(node, component)``, the smallest node naming each.
 
-    Alternates the large-star and small-star steps: every step re-hangs edges
+    Alternates the small-star and large-star steps: every step re-hangs edges
     on a smaller neighbour, so long chains halve and the edge count never
     grows. Ends when a full round leaves the edges as they were. Nodes without
     a link to another node are absent.
@@ -54,13 +54,12 @@ def components(scratch: Scratch, links: DataFrame, name: str) -> DataFrame:
         if count == seen or not count[0]:
             break
         seen, step = count, step + 1
-        ends = edges.union(edges.select("v", "u"))
+        low = edges.groupBy("u").agg(F.min("v").alias("m"))
+        star = low.union(edges.join(low, "u").where("v <> m").select("v", "m")).distinct().toDF("u", "v")
+        ends = star.union(star.select("v", "u"))
         low = ends.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        hung = ends.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
-        low = hung.groupBy("u").agg(F.min("v").alias("m"))
-        star = hung.join(low, "u")
-        star = star.select("u", F.col("m").alias("v")).union(star.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v")))
-        edges = scratch.save(star.distinct(), f"{name}-{step}")
+        hung = ends.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = scratch.save(hung.distinct(), f"{name}-{step}")
         scratch.drop(f"{name}-{step - 1}")
     pairs = edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
     return pairs.union(edges.select("v", "v")).distinct()
