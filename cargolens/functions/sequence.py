@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cargolens.session import work_root
+
 _LOCAL_BITS = 33
 
 
@@ -19,14 +21,16 @@ def with_global_rank(df: DataFrame, order_cols: list[str], name: str = "rank") -
     """Add ``name`` = 1-based position of each row in the total order ``order_cols``.
 
     ``order_cols`` must be a total order (end with a unique key). The rank
-    does not depend on how the range partitioner cuts the data, so a
-    recomputed task yields the same numbers.
+    does not depend on how the range partitioner cuts the data.
     """
     ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
     tagged = ordered.withColumn("_mid", F.monotonically_increasing_id())
     tagged = tagged.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )
+    # Written once: counts and rows must see the same partition boundaries.
+    work_root(df.sparkSession)
+    tagged = tagged.checkpoint()
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a running sum over this table is bounded by the partition count.
     offsets = counts.select(

@@ -30,8 +30,8 @@ def delay_col() -> Column:
 def bounded(df: DataFrame) -> DataFrame:
     """Broadcast a dimension whose row count is bounded by construction.
 
-    Only for the supplier and warehouse registries, shipping combinations
-    (modes x statuses x day counts) and calendar days.
+    Only for shipping combinations (modes x statuses x day counts) and
+    calendar days.
     """
     return F.broadcast(df)
 
@@ -81,7 +81,7 @@ def supplier_delay_ranking(fact: DataFrame, dim_supplier: DataFrame, n: int = 10
         count_when(delay_col() > 0).alias("delayed_lines"),
     )
     return (
-        per_supplier.join(bounded(dim_supplier), "supplier_id")
+        per_supplier.join(dim_supplier, "supplier_id")
         .select(
             "supplier_id",
             "supplier_name",
@@ -216,27 +216,28 @@ GROUP BY f.risk_level
 def segment_revenue(fact: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Per customer segment: distinct orders, money, margin and average delay.
 
-    The fact is first reduced to one row per customer (lines of one order
-    share its customer, so distinct orders add up across customers); only
-    that reduced table meets the customer dimension.
+    Money is first summed per customer, so only a reduced table meets the
+    customer dimension. Orders are counted once per segment, also when their
+    lines name several of its customers.
     """
     d = delay_col()
     per_customer = fact.groupBy("customer_id").agg(
-        F.count_distinct("order_id").cast("long").alias("_orders"),
         F.sum("sales").alias("_sales"),
         F.sum("profit").alias("_profit"),
         F.sum(d).alias("_delay_sum"),
         F.count(d).alias("_delay_n"),
     )
-    rows = per_customer.join(dim_customer.select("customer_id", "customer_segment"), "customer_id")
+    segments = dim_customer.select("customer_id", "customer_segment")
+    rows = per_customer.join(segments, "customer_id")
+    orders = fact.select("customer_id", "order_id").distinct().join(segments, "customer_id").select("customer_segment", "order_id").distinct()
+    orders = orders.groupBy(F.col("customer_segment").alias("_segment")).agg(F.count("order_id").alias("total_orders"))
     seg = rows.groupBy("customer_segment").agg(
-        F.sum("_orders").cast("long").alias("total_orders"),
         F.sum("_sales").alias("_sales"),
         F.sum("_profit").alias("_profit"),
         F.sum("_delay_sum").alias("_delay_sum"),
         F.sum("_delay_n").alias("_delay_n"),
     )
-    return seg.select(
+    return seg.join(orders, F.col("customer_segment").eqNullSafe(F.col("_segment"))).select(
         "customer_segment", "total_orders",
         F.col("_sales").cast("double").alias("revenue"),
         F.col("_profit").cast("double").alias("profit"),
@@ -379,8 +380,8 @@ def _line_context(top: DataFrame, dim_customer, dim_product, dim_supplier, dim_w
     return (
         top.join(dim_customer.select("customer_id", "customer_fname", "customer_lname"), "customer_id")
         .join(dim_product.select("product_id", "product_name"), "product_id")
-        .join(bounded(dim_supplier.select("supplier_id", "supplier_name")), "supplier_id")
-        .join(bounded(dim_warehouse.select("warehouse_id", "warehouse_name")), "warehouse_id")
+        .join(dim_supplier.select("supplier_id", "supplier_name"), "supplier_id")
+        .join(dim_warehouse.select("warehouse_id", "warehouse_name"), "warehouse_id")
         .join(bounded(dim_shipping.select("shipping_id", "shipping_mode")), "shipping_id")
         .withColumn("customer_name", F.concat(F.col("customer_fname"), F.lit(" "), F.col("customer_lname")))
     )
@@ -527,7 +528,7 @@ GROUP BY p.product_category_name ORDER BY total_cost DESC NULLS LAST, category
 
 def cost_by_warehouse_city(fact: DataFrame, dim_warehouse: DataFrame) -> DataFrame:
     per_wh = fact.groupBy("warehouse_id").agg(F.sum(F.col("sales") - F.col("profit")).alias("cost"))
-    rows = per_wh.join(bounded(dim_warehouse.select("warehouse_id", "warehouse_city")), "warehouse_id")
+    rows = per_wh.join(dim_warehouse.select("warehouse_id", "warehouse_city"), "warehouse_id")
     return (
         rows.groupBy(F.col("warehouse_city").alias("region"))
         .agg(F.sum("cost").cast("double").alias("total_cost"))

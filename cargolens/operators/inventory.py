@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolens.functions.measures import count_when, half_up_ratio
-from cargolens.operators.analytics import bounded
 from cargolens.operators.star_sql import STAR_CTES
 
 
@@ -64,7 +63,7 @@ def _stocked(inventory: DataFrame, products: DataFrame, warehouses: DataFrame) -
     """Inventory rows whose product is known, with product and warehouse names."""
     return inventory.join(
         products.select("product_id", "product_name", "category_name", "product_price"), "product_id"
-    ).join(bounded(warehouses.select("warehouse_id", "warehouse_name")), "warehouse_id")
+    ).join(warehouses.select("warehouse_id", "warehouse_name"), "warehouse_id")
 
 
 def inventory_status_report(inventory: DataFrame, products: DataFrame, warehouses: DataFrame) -> DataFrame:
@@ -175,7 +174,7 @@ def warehouse_utilization(warehouses: DataFrame, inventory: DataFrame) -> DataFr
         F.sum(F.col("stock_level").cast("long")).alias("total_stock"),
         F.count_distinct("product_id").cast("long").alias("distinct_products"),
     )
-    return warehouses.join(bounded(per_wh), "warehouse_id", "left").select(
+    return warehouses.join(per_wh, "warehouse_id", "left").select(
         "warehouse_id", F.col("warehouse_name").alias("name"), "city", "state", "country", "capacity", "manager",
         F.coalesce(F.col("total_stock"), F.lit(0).cast("long")).alias("total_stock"),
         F.coalesce(F.col("distinct_products"), F.lit(0).cast("long")).alias("distinct_products"),

@@ -18,8 +18,9 @@ def _money(c: str) -> Column:
     return F.col(c).cast("double").alias(c)
 
 
-def order_listing(orders: DataFrame, customers: DataFrame, products: DataFrame, n: int = 100) -> DataFrame:
-    top = orders.orderBy(F.desc_nulls_last("order_date"), F.desc("order_id")).limit(n)
+def order_listing(orders: DataFrame, customers: DataFrame, products: DataFrame, n: int | None = 100) -> DataFrame:
+    """The newest ``n`` orders, or all of them."""
+    top = orders if n is None else orders.orderBy(F.desc_nulls_last("order_date"), F.desc("order_id")).limit(n)
     rows = top.join(customers.select("customer_id", "fname", "lname"), "customer_id").join(
         products.select("product_id", "product_name"), "product_id"
     )
@@ -236,54 +237,21 @@ SELECT 'order', 'ALL', count(*), NULL FROM orders
 """
 
 
-# Columns each role may see per entity. The public role never sees cost,
-# margin, revenue or scoring columns; the admin role sees the declared
-# columns plus any extra column of the input.
-ROLE_COLUMNS = {
-    "supplier": {
-        "public": ["supplier_id", "name", "email", "phone", "rating", "status", "currency"],
-        "admin": ["supplier_id", "name", "email", "phone", "rating", "status", "currency", "reliability_score",
-                  "avg_delay_days", "on_time_rate", "total_sales", "total_revenue", "total_profit", "composite_score"],
-    },
-    "product": {
-        "public": ["product_id", "category_id", "category_name", "product_name", "product_price", "product_status",
-                   "description", "currency"],
-        "admin": ["product_id", "category_id", "category_name", "product_name", "product_price", "product_status",
-                  "description", "currency", "cost", "margin", "profit", "revenue", "sales"],
-    },
-    "order": {
-        "public": ["order_id", "customer_id", "customer_fname", "customer_lname", "product_id", "product_name", "quantity",
-                   "sales", "profit", "order_date", "order_status", "payment_type", "shipment", "currency"],
-        "admin": ["order_id", "customer_id", "customer_fname", "customer_lname", "product_id", "product_name", "quantity",
-                  "sales", "profit", "order_date", "order_status", "payment_type", "shipment", "currency", "unit_price",
-                  "total_cost", "transportation_cost"],
-    },
-    "shipment": {
-        "public": ["shipment_id", "order_id", "shipping_date", "shipping_mode", "days_shipping_real",
-                   "days_shipment_scheduled", "delivery_status", "late_delivery_risk"],
-        "admin": ["shipment_id", "order_id", "shipping_date", "shipping_mode", "days_shipping_real",
-                  "days_shipment_scheduled", "delivery_status", "late_delivery_risk", "unit_price", "total_cost",
-                  "transportation_cost"],
-    },
-    "inventory": {
-        "public": ["inventory_id", "product_id", "product_name", "category_name", "warehouse_name", "stock_level", "status"],
-        "admin": ["inventory_id", "product_id", "product_name", "category_name", "warehouse_name", "stock_level",
-                  "reorder_point", "safety_stock", "lead_time_days", "status", "status_text", "recommended_qty"],
-    },
-}
-
-
-def project_for_role(df: DataFrame, entity: str, role: str) -> DataFrame:
-    """Trim ``df`` to the columns ``role`` may see for ``entity``.
-
-    Declared columns missing from ``df`` appear as nulls; the admin role also
-    keeps columns beyond the declared ones, the public role never does.
+# Figures about earnings, cost and partner scores, wherever a listing has them: for administrators only.
+RESTRICTED = ("profit", "cost", "margin", "revenue", "total_sales", "score", "avg_delay", "safety_stock", "recommended_qty")
+
+
+def project_for_role(df: DataFrame, role: str, declared: tuple[str, ...] = ()) -> DataFrame:
+    """The columns of a listing that ``role`` may see.
+
+    Administrators see all, others none whose name holds a RESTRICTED word.
+    Columns a caller declares and may see, but the listing lacks, are null.
     """
-    declared = ROLE_COLUMNS[entity]["admin" if role == "admin" else "public"]
-    cols = [F.col(c) if c in df.columns else F.lit(None).alias(c) for c in declared]
-    if role == "admin":
-        cols += [F.col(c) for c in df.columns if c not in declared]
-    return df.select(*cols)
+    def visible(name: str) -> bool:
+        return role == "admin" or not any(word in name for word in RESTRICTED)
+
+    missing = [F.lit(None).cast("string").alias(c) for c in declared if c not in df.columns and visible(c)]
+    return df.select(*[F.col(c) for c in df.columns if visible(c)], *missing)
 
 
 def recent_activity_feed(orders: DataFrame, run_log: DataFrame, inventory: DataFrame, products: DataFrame, n: int = 6) -> DataFrame:

@@ -114,8 +114,14 @@ def class_weights(train: DataFrame) -> DataFrame:
     )
 
 
-def risk_pipeline(seed: int = 42) -> Pipeline:
-    """Label and category indexing (alphabetical), feature assembly and a depth-8 weighted tree."""
+def risk_pipeline(weights: list[float], categories: int, seed: int = 42) -> Pipeline:
+    """Label and category indexing (alphabetical), feature assembly and a depth-8 weighted tree.
+
+    ``weights`` are the class weights by alphabetical label. They shape the
+    tree; as thresholds they are divided out again when a level is chosen, so
+    predictions follow how often each level really occurs. ``categories`` is
+    the largest number of distinct values of a categorical feature.
+    """
     label = StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc", handleInvalid="error")
     cats = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", stringOrderType="alphabetAsc", handleInvalid="keep")
@@ -128,9 +134,17 @@ def risk_pipeline(seed: int = 42) -> Pipeline:
     )
     tree = DecisionTreeClassifier(
         labelCol="label_idx", featuresCol="features", weightCol="weight", maxDepth=8, minInstancesPerNode=5,
-        maxBins=64, seed=seed,
+        maxBins=max(64, categories + 1), seed=seed,
     )
-    return Pipeline(stages=[label, *cats, assembler, tree])
+    return Pipeline(stages=[label, *cats, assembler, tree.setThresholds(weights)])
+
+
+def fit_tree(split: DataFrame, seed: int = 42) -> PipelineModel:
+    """Fit the pipeline on the training rows of ``split``."""
+    train = split.filter(F.col("split") == "train")
+    weights = [r["weight"] for r in class_weights(train).orderBy("label").collect()]  # one row per label
+    categories = max(train.agg(*[F.count_distinct(c) for c in CATEGORICAL]).first())
+    return risk_pipeline(weights, categories, seed).fit(weighted_train(split))
 
 
 def weighted_train(split: DataFrame) -> DataFrame:
@@ -139,12 +153,15 @@ def weighted_train(split: DataFrame) -> DataFrame:
 
 
 def predictions(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Rows with the predicted label name and per-label probability map."""
+    """Rows with the predicted label name and per-label probability map, free of the class weights."""
     labels = model.stages[0].labels
     out = model.transform(rows)
+    weights = F.array(*[F.lit(float(w)) for w in model.stages[-1].getThresholds()])
+    plain = F.zip_with(vector_to_array(F.col("probability")), weights, lambda p, w: p / w)
+    total = F.aggregate(plain, F.lit(0.0), lambda a, p: a + p)
     names = F.array(*[F.lit(x) for x in labels])
     return out.withColumn("predicted_level", names[F.col("prediction").cast("int")]).withColumn(
-        "probabilities", F.map_from_arrays(names, vector_to_array(F.col("probability")))
+        "probabilities", F.map_from_arrays(names, F.transform(plain, lambda p: p / total))
     )
 
 

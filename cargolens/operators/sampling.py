@@ -16,15 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cargolens.functions.measures import count_when, half_up_ratio, round_half_up
+from cargolens.functions.sequence import with_global_rank
 
 TWO_53 = float(2**53)
 # Fallbacks of the delay distribution when the data gives none (or zero).
 FALLBACK_MU = 1.5
 FALLBACK_SIGMA = 2.0
 MIN_SIGMA = 0.1
-# Largest trial count for which the 95th percentile is exact; above it a
-# bounded-memory sketch (relative rank error 1e-5) is used.
-EXACT_PERCENTILE_MAX_TRIALS = 1_000_000
 
 
 def uniform(seed: int, stream: str, *keys: Column) -> Column:
@@ -68,19 +66,21 @@ def delay_draws(spark: SparkSession, moments: DataFrame, n: int, seed: int) -> D
     )
 
 
+def exact_percentile(draws: DataFrame, n: int, share: float) -> DataFrame:
+    """Percentile of ``n`` draws with linear interpolation, from the ranks of the draws; one row."""
+    place = share * (n - 1)
+    low = math.floor(place)
+    near = with_global_rank(draws.select("draw", "trial"), ["draw", "trial"]).filter(F.col("rank").isin(low + 1, min(low + 2, n)))
+    return near.agg((F.min("draw") + (F.max("draw") - F.min("draw")) * F.lit(place - low)).alias("_p95"))
+
+
 def delay_probability_mc(spark: SparkSession, fact: DataFrame, n: int = 10000, seed: int = 42) -> DataFrame:
     moments = delay_moments(fact)
     draws = delay_draws(spark, moments, n, seed)
-    p95 = (
-        F.percentile(F.col("draw"), 0.95)
-        if n <= EXACT_PERCENTILE_MAX_TRIALS
-        else F.percentile_approx(F.col("draw"), 0.95, 100000)
-    )
     stats = draws.agg(
         F.avg((F.col("draw") > 0).cast("double")).alias("_p"),
         F.avg("draw").alias("_avg"),
-        p95.alias("_p95"),
-    )
+    ).crossJoin(exact_percentile(draws, n, 0.95))
     return stats.crossJoin(F.broadcast(moments.select("mu_used", "sigma_used"))).select(
         F.lit(n).cast("long").alias("num_simulations"),
         "mu_used",
@@ -116,14 +116,14 @@ def simulation_histogram(spark: SparkSession, fact: DataFrame, n: int = 10000, s
 
 
 def poisson_cdf(lam: Column, k: Column) -> Column:
-    """P(Poisson(lam) <= k) by summing the recursive terms 0..k (one expression per row)."""
-    start = F.struct(F.exp(-lam).alias("term"), F.exp(-lam).alias("total"))
+    """P(Poisson(lam) <= k) by summing the terms 0..k, kept as logarithms so that none underflows early."""
+    start = F.struct((-lam).alias("log_term"), F.exp(-lam).alias("total"))
     steps = F.sequence(F.lit(1), F.greatest(k, F.lit(1)))
     acc = F.aggregate(
         steps, start,
         lambda s, j: F.struct(
-            (s["term"] * lam / j).alias("term"),
-            F.when(j <= k, s["total"] + s["term"] * lam / j).otherwise(s["total"]).alias("total"),
+            (s["log_term"] + F.log(lam / j)).alias("log_term"),
+            F.when(j <= k, s["total"] + F.exp(s["log_term"] + F.log(lam / j))).otherwise(s["total"]).alias("total"),
         ),
     )
     return F.when(k < 0, F.lit(0.0)).otherwise(F.least(acc["total"], F.lit(1.0)))
@@ -171,14 +171,13 @@ def stockout_probability_mc(inventory: DataFrame, n: int = 10000, seed: int = 42
 def supplier_failure_mc(fact: DataFrame, dim_supplier: DataFrame, n: int = 10000, seed: int = 42) -> DataFrame:
     """Per supplier: simulated failure rate; over runs: chance that any supplier fails.
 
-    Suppliers come from a bounded registry, so the second stage attaches the
-    (small) list of simulated rates to each run and loops over it in one
-    expression.
+    The second stage attaches the list of simulated rates, one number per
+    supplier, to each run and loops over it in one expression.
     """
     per = fact.groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("_lines"), count_when(F.col("delivery_delay") > 0).alias("_late")
     )
-    per = per.join(F.broadcast(dim_supplier.select("supplier_id", "supplier_name")), "supplier_id")
+    per = per.join(dim_supplier.select("supplier_id", "supplier_name"), "supplier_id")
     p = F.col("_late") / F.greatest(F.col("_lines"), F.lit(1))
     rated = per.select("supplier_id", "supplier_name", p.alias("p")).repartition("supplier_id")
     draws = rated.select("supplier_id", "p", trials(n).alias("j")).select(
@@ -226,8 +225,8 @@ def transport_delay_mc(spark: SparkSession, fact: DataFrame, dim_shipping: DataF
         (uniform(seed, "transport", F.col("shipping_mode"), F.col("rep"), F.col("j")) < F.col("p")).cast("long").alias("late"),
     )
     # Mean over batches of late/n equals all late draws over reps * n.
-    sim = draws.groupBy("shipping_mode").agg((F.sum("late") / F.lit(float(n) * reps)).alias("sim"))
-    out = modes.join(sim, "shipping_mode")
+    sim = draws.groupBy(F.col("shipping_mode").alias("_mode")).agg((F.sum("late") / F.lit(float(n) * reps)).alias("sim"))
+    out = modes.join(sim, F.col("shipping_mode").eqNullSafe(F.col("_mode")))
     return out.select(
         "shipping_mode",
         round_half_up(F.col("p"), 4).alias("historical_delay_rate"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargolens.functions.measures import count_when, decimal_pct, mean_half_up, pct
-from cargolens.operators.analytics import CURRENCY, MODE_FROM_SQL, delay_col, _mode_stats, bounded
+from cargolens.operators.analytics import CURRENCY, MODE_FROM_SQL, delay_col, _mode_stats
 from cargolens.operators.star_sql import STAR_CTES, mean_half_up as sql_mean, pct as sql_pct
 
 
@@ -34,7 +34,7 @@ def partner_stats(fact: DataFrame, key: str) -> DataFrame:
 
 def _partners(partners: DataFrame, fact: DataFrame, key: str) -> DataFrame:
     """Partner list left-joined to its line measures; counts are 0 for partners without lines."""
-    stats = bounded(partner_stats(fact, key))
+    stats = partner_stats(fact, key)
     joined = partners.join(stats, key, "left")
     for c in ["total_lines", "units", "delayed_lines", "on_time_lines", "high_lines", "medium_lines", "low_lines"]:
         joined = joined.withColumn(c, F.coalesce(F.col(c), F.lit(0).cast("long")))

@@ -51,7 +51,7 @@ def train(spark: SparkSession, source_dir: str, seed: int = 42) -> str:
     split_path = f"{folder}/split"
     _split(spark, source_dir, seed).write.mode("errorifexists").parquet(split_path)
     split = spark.read.parquet(split_path)
-    model = ml.risk_pipeline(seed).fit(ml.weighted_train(split))
+    model = ml.fit_tree(split, seed)
     model.write().save(f"{folder}/model")
     test = split.filter(F.col("split") == "test")
     cm = ml.confusion_matrix(ml.predictions(model, test))

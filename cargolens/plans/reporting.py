@@ -288,10 +288,10 @@ def role_column_projection(spark: SparkSession, source_dir: str, entity: str = "
     elif entity == "product":
         base = L.product_listing(s.products)
     elif entity == "order":
-        base = L.order_listing(s.orders, s.customers, s.products, 100)
+        base = L.order_listing(s.orders, s.customers, s.products, None)
     else:
         base = I.inventory_status_report(s.inventory, s.products, s.warehouses)
-    return L.project_for_role(base, entity, role)
+    return L.project_for_role(base, role)
 
 
 def recent_activity_feed(spark: SparkSession, source_dir: str, n: int = 6) -> DataFrame:
