@@ -126,12 +126,12 @@ def find_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     blocks, found, index = max(1, -(-size // BLOCK_CHARACTERS)), [], None
     for block in range(blocks):
-        stated = items.where(F.pmod(F.hash("item", "text"), F.lit(blocks)) == block).toPandas()
+        stated = items.where(F.pmod(F.hash("item", "text"), F.lit(blocks)) == block).toArrow().to_pandas()
         item, codes = phrases(pa.array(stated["text"], pa.string()), words)
         terms = np.unique(codes[codes != 0])
         index = scratch.save(build_index(docs, terms, gap), f"index-{block}")
         seen = np.zeros(len(terms) + 1, np.int64)
-        totals = index.select("terms", "counts").mapInArrow(_term_counts, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+        totals = index.select("terms", "counts").mapInArrow(_term_counts, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow().to_pandas()
         seen[totals["term"].to_numpy(np.int64)] = totals["n"].to_numpy(np.int64)
         term = np.where(codes != 0, np.searchsorted(terms, codes), -1).astype(np.int64).reshape(-1, words)
         place = np.argsort(np.where(term >= 0, seen[term], np.iinfo(np.int64).max), axis=1, kind="stable")

@@ -118,7 +118,7 @@ def _overlaps(scratch: Scratch, docs: DataFrame, pairs: DataFrame, size: int, na
     slot = F.pmod(F.xxhash64("id"), F.lit(BITMAP))
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b"))
     cells = ids.select(slot.alias("s")).select((F.col("s") / 32).cast("int").alias("cell"), (F.col("s") % 32).cast("int").alias("bit"))
-    cells = cells.groupBy("cell").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas()
+    cells = cells.groupBy("cell").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toArrow().to_pandas()
     wanted = np.zeros((BITMAP // 32, 32), bool)
     wanted[cells["cell"]] = (cells["bits"].to_numpy(np.int64)[:, None] >> np.arange(32)) & 1
     bitmap = scratch.spark.sparkContext.broadcast(wanted.ravel())
@@ -147,7 +147,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = profile.where("key_b is not null")
 
     frequent = profile.where("key_b is null").groupBy("key_a").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON_FROM)
-    frequent = most_frequent(scratch.save(frequent, "frequent"), COMMON_LIMIT).toPandas()
+    frequent = most_frequent(scratch.save(frequent, "frequent"), COMMON_LIMIT).toArrow().to_pandas()
     token, count = frequent["key_a"].to_numpy(np.int64).view(np.uint64), frequent["n"].to_numpy(np.int64)
     order = np.argsort(token)
     common = spark.sparkContext.broadcast((np.append(token[order], np.uint64(2**64 - 1)), np.append(count[order], 0)))

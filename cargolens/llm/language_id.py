@@ -50,17 +50,34 @@ class Model:
     """Log frequencies by language; ``votes`` has a row for each known term."""
 
     def __init__(self, languages: list[str], terms: dict[str, int], votes: np.ndarray):
-        self.languages, self.terms, self.votes = languages, terms, votes
-
-    def backoff(self, word: str) -> np.ndarray:
-        for length in range(LONGEST_GRAM, 0, -1):
-            known = [self.terms[g] for g in grams(word, length) if g in self.terms]
-            if known:
-                return self.votes[known].mean(0)
-        return np.zeros(len(self.languages), np.float32)
-
-
-def fit(docs: DataFrame, max_documents: int = 20_000, max_terms: int = 400_000) -> Model:
+        self.languages, self.votes = languages, votes
+        self.words = {t: i for t, i in terms.items() if not t[0].isdigit()}
+        #: Known n-grams by length.
+        self.grams: list[dict[str, int]] = [{} for _ in range(LONGEST_GRAM + 1)]
+        for term, i in terms.items():
+            if term[0].isdigit():
+                self.grams[int(term[0])][term[1:]] = i
+
+    def backoff(self, words: list[str]) -> np.ndarray:
+        """Votes of unseen words: the mean over their longest known n-grams."""
+        known, counts = [], np.zeros(len(words), np.int64)
+        for i, word in enumerate(words):
+            edged = f"<{word}>"
+            for length in range(min(LONGEST_GRAM, len(edged)), 0, -1):
+                find = self.grams[length].get
+                found = [at for k in range(len(edged) - length + 1) if (at := find(edged[k : k + length])) is not None]
+                if found:
+                    known.extend(found)
+                    counts[i] = len(found)
+                    break
+        out = np.zeros((len(words), len(self.languages)), np.float32)
+        some = counts > 0
+        if known:
+            out[some] = np.add.reduceat(self.votes[known], (np.cumsum(counts) - counts)[some]) / counts[some, None]
+        return out
+
+
+def fit(docs: DataFrame, max_documents: int = 3_000, max_terms: int = 200_000) -> Model:
     """Learn from ``docs(id, text, lang)`` with a language.
 
     At most about ``max_documents`` of them, picked by a hash of the id, are
@@ -70,7 +87,7 @@ def fit(docs: DataFrame, max_documents: int = 20_000, max_terms: int = 400_000)
     share = max_documents / max(1, docs.count())
     sample = docs.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(min(1.0, share) * (1 << 30)))
     counts = sample.select("lang", "text").mapInArrow(_count, "lang string, term string, n long").groupBy("term", "lang").agg(F.sum("n").alias("n"))
-    counts = most_frequent(Scratch(docs.sparkSession, "languages").save(counts.where("n > 1"), "counts"), max_terms).toPandas()
+    counts = most_frequent(Scratch(docs.sparkSession, "languages").save(counts.where("n > 1"), "counts"), max_terms).toArrow().to_pandas()
     languages = sorted(counts["lang"].unique())
     terms = {t: i for i, t in enumerate(counts["term"].unique())}
     seen = np.full((len(terms), len(languages)), 0.5)
@@ -86,7 +103,7 @@ def _predict(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m: Model = model.value
         votes = np.concatenate([m.votes, np.zeros((REMEMBERED, len(m.languages)), np.float32)])
-        row_of, known = dict(m.terms), len(m.terms)
+        row_of, known = dict(m.words), len(m.votes)
         free = known
         for batch in batches:
             languages, scores = [], []
@@ -101,11 +118,12 @@ def _predict(model):
                     some = words[at : at + REMEMBERED]
                     new = {w for w in some if w not in row_of}
                     if free + len(new) > len(votes):
-                        row_of, free = dict(m.terms), known
+                        row_of, free = dict(m.words), known
                         new = {w for w in some if w not in row_of}
-                    for word in new:
-                        row_of[word], votes[free] = free, m.backoff(word)
-                        free += 1
+                    if new:
+                        row_of.update(zip(new, range(free, free + len(new))))
+                        votes[free : free + len(new)] = m.backoff(list(new))
+                        free += len(new)
                     total += votes[[row_of[w] for w in some]].sum(0, dtype=np.float64)
                 chance = np.exp((total - total.max()) / len(words) ** 0.5)
                 best = int(chance.argmax())

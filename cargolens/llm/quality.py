@@ -23,7 +23,7 @@ from cargolens.llm import words as W
 from cargolens.llm.scratch import Scratch, bounded_side, keep_rows, most_frequent
 
 WORD = W.byte_set((0x20, 0x20), (0x09, 0x0D))
-VOCABULARY, FREQUENT = 60_000, 1_000_000
+VOCABULARY, FREQUENT = 60_000, 500_000
 #: Ids from VOCABULARY on: an unknown plain word, one in capitals, one with symbols, one far too long; the start of a text.
 PLAIN, CAPITALS, SYMBOLS, LONG, START = range(VOCABULARY, VOCABULARY + 5)
 UPPER = np.isin(np.arange(256), np.arange(65, 91))
@@ -74,16 +74,16 @@ class Model:
         #: What is taken from counts of 0, 1, 2 and more.
         self.discount = np.array([0.0] + [min(i - 0.05, max(0.05, i - (i + 1) * share * n[i] / n[i - 1])) for i in (1, 2, 3)])
         size = START + 1
-        context = seen.groupBy("before").agg(F.sum("n").alias("n"), *(F.count_if(F.least("n", F.lit(3)) == i).alias(f"n{i}") for i in (1, 2, 3))).toPandas()
+        context = seen.groupBy("before").agg(F.sum("n").alias("n"), *(F.count_if(F.least("n", F.lit(3)) == i).alias(f"n{i}") for i in (1, 2, 3))).toArrow().to_pandas()
         total, kept = np.ones(size), np.ones(size)
         total[context["before"]] = context["n"]
         kept[context["before"]] = sum(self.discount[i] * context[f"n{i}"] for i in (1, 2, 3)) / context["n"]
-        follows = seen.groupBy("word").count().toPandas()
+        follows = seen.groupBy("word").count().toArrow().to_pandas()
         kinds_before = np.zeros(size)
         kinds_before[follows["word"]] = follows["count"]
         self.vocabulary, self.total, self.kept = vocabulary, total, kept
         self.lower = (np.maximum(kinds_before - 0.5, 0) + 0.5 * (kinds_before > 0).sum() / size + 1e-3) / (kinds_before.sum() + 1)
-        frequent = most_frequent(counts.where("n > 1"), FREQUENT).toPandas().sort_values("code")
+        frequent = most_frequent(counts.where("n > 1"), FREQUENT).toArrow().to_pandas().sort_values("code")
         self.frequent = np.append(frequent["code"].to_numpy(np.int64), np.iinfo(np.int64).max)
         self.frequent_n = np.append(frequent["n"].to_numpy(np.int64), 0)
 
@@ -145,7 +145,7 @@ def judge(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col:
     learned = docs.join(bounded_side(trusted.where(~test)), "id", "left_semi").select("text")
 
     known = learned.mapInArrow(_word_counts, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where("n > 1")
-    known = most_frequent(scratch.save(known, "words"), VOCABULARY - 1).toPandas()["code"].to_numpy(np.int64).view(np.uint64)
+    known = most_frequent(scratch.save(known, "words"), VOCABULARY - 1).toArrow().to_pandas()["code"].to_numpy(np.int64).view(np.uint64)
     vocabulary = np.sort(np.append(known, np.uint64(2**64 - 1)))[:VOCABULARY]
     counts = learned.mapInArrow(_bigram_counts(spark.sparkContext.broadcast(vocabulary)), "code long, n long")
     counts = scratch.save(counts.groupBy("code").agg(F.sum("n").alias("n")), "counts")
