@@ -38,11 +38,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for language, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
             by_language.setdefault(language, Counter()).update(LETTERS.findall((text.as_py() or "").lower()))
         for language, words in by_language.items():
-            total = Counter(words)
-            for word, n in words.items():
-                for length in range(1, LONGEST_GRAM + 1):
-                    for gram in grams(word, length):
-                        total[gram] += n
+            # Each distinct word counts once for its n-grams: unseen words resemble the many rare ones.
+            total = words + Counter(gram for word in words for length in range(1, LONGEST_GRAM + 1) for gram in grams(word, length))
             yield pa.RecordBatch.from_arrays([pa.array([language] * len(total)), pa.array(total.keys(), pa.string()), pa.array(total.values(), pa.int64())], ["lang", "term", "n"])
 
 
@@ -77,7 +74,7 @@ class Model:
         return out
 
 
-def fit(docs: DataFrame, max_documents: int = 3_000, max_terms: int = 200_000) -> Model:
+def fit(docs: DataFrame, max_documents: int = 1_500, max_terms: int = 200_000) -> Model:
     """Learn from ``docs(id, text, lang)`` with a language.
 
     At most about ``max_documents`` of them, picked by a hash of the id, are
