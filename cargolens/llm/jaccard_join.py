@@ -12,8 +12,10 @@ class. The join is exact and follows the set-relation approach:
   it once, which settles large groups of near copies with one comparison a
   member instead of one for each pair.
 * Two other sets of a list need an answer only while they are in different
-  classes. Their overlap is bounded from the two overlaps with the leader;
-  sets are compared in full only where these bounds leave it open.
+  classes. They meet in the first list they share, not in every one, and only
+  if their sketches do not show that they differ in too many shingles. Their
+  overlap is bounded from the two overlaps with the leader; sets are compared
+  in full only where these bounds leave it open.
 
 Shingles that many texts share rank last, so they rarely enter the index;
 lists that stay long are cut into salted parts whose leaders are compared in
@@ -37,8 +39,13 @@ WORD = W.byte_set((0x20, 0x20), (0x09, 0x0D))
 COMMON_FROM, COMMON_LIMIT = 6, 1 << 19
 #: Longest part of an index list that stays together.
 LIST_PART = 2000
+#: A set's sketch has a bit for each hash value modulo SKETCH_BITS, set if an odd number of shingles has it.
+SKETCH_BITS = 1024
+#: So many index lists before the current one are looked at to see whether two sets have met already.
+LISTS_BACK = 8
 #: Size of the bitmap that spares texts without a candidate partner.
 BITMAP = 1 << 25
+PROFILE = ["id", "n", "key_a", "key_b", "sketch"]
 
 
 def _sets(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -56,24 +63,33 @@ def _lists(code: np.ndarray, first: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(code.view(np.int64)))
 
 
+def _sketches(row: np.ndarray, code: np.ndarray, rows: int) -> pa.ListArray:
+    """Sketch of each row's set. Two sets differ in at least as many shingles as their sketches in bits."""
+    words = SKETCH_BITS // 64
+    place = W.mix(code ^ np.uint64(0x5851F42D4C957F2D)) % np.uint64(SKETCH_BITS)
+    bits = np.zeros(rows * words, np.uint64)
+    np.bitwise_xor.at(bits, row * words + (place >> np.uint64(6)).astype(np.int64), np.uint64(1) << (place & np.uint64(63)))
+    return _lists(bits, np.arange(0, rows * words + 1, words))
+
+
 def _profile(size: int):
-    """Rows ``(id, n, key_a, key_b)``; rows without id are ``n`` sightings of the shingle ``key_a``."""
+    """Rows ``(id, n, key_a, key_b, sketch)``; rows without id are ``n`` sightings of the shingle ``key_a``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = []
             for part in W.slices(batch, "text"):
-                _, code, first = _sets(part, size)
+                row, code, first = _sets(part, size)
                 total = np.concatenate([[0], np.cumsum(W.mix(code))]).astype(np.uint64)
                 again = np.concatenate([[0], np.cumsum(W.mix(code ^ np.uint64(0xA5A5A5A5A5A5A5A5)))]).astype(np.uint64)
                 keys = [(t[first[1:]] - t[first[:-1]]).view(np.int64) for t in (total, again)]
                 _, once = np.unique(keys[0], return_index=True)  # copies in a slice count once
                 seen.extend(code[first[i] : first[i + 1]] for i in once)
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(first)), *map(pa.array, keys)], ["id", "n", "key_a", "key_b"])
+                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(np.diff(first)), *map(pa.array, keys), _sketches(row, code, part.num_rows)], PROFILE)
             token, count = np.unique(np.concatenate(seen), return_counts=True) if seen else (np.empty(0, np.uint64), np.empty(0, np.int64))
             token, count = token[count > 1], count[count > 1]
             none = pa.nulls(len(token), pa.int64())
-            yield pa.RecordBatch.from_arrays([none, pa.array(count), pa.array(token.view(np.int64)), none], ["id", "n", "key_a", "key_b"])
+            yield pa.RecordBatch.from_arrays([none, pa.array(count), pa.array(token.view(np.int64)), none, pa.nulls(len(token), pa.list_(pa.int64()))], PROFILE)
 
     return run
 
@@ -143,7 +159,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     scratch = Scratch(spark, "near-duplicates")
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    profile = scratch.save(docs.mapInArrow(_profile(words), "id long, n long, key_a long, key_b long"), "profile")
+    profile = scratch.save(docs.mapInArrow(_profile(words), "id long, n long, key_a long, key_b long, sketch array<long>"), "profile")
     sets = profile.where("key_b is not null")
 
     frequent = profile.where("key_b is null").groupBy("key_a").agg(F.sum("n").alias("n")).where(F.col("n") >= COMMON_FROM)
@@ -152,9 +168,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     order = np.argsort(token)
     common = spark.sparkContext.broadcast((np.append(token[order], np.uint64(2**64 - 1)), np.append(count[order], 0)))
 
-    classes = sets.where("n > 0 and id is not null").groupBy("key_a", "key_b", "n").agg(F.min("id").alias("set_id"))
+    classes = sets.where("n > 0 and id is not null").groupBy("key_a", "key_b", "n").agg(F.min("id").alias("set_id"), F.first("sketch").alias("sketch"))
+    distinct_sets = scratch.save(classes.select(F.col("set_id").alias("id"), "sketch"), "distinct-sets")
     indexed = docs.where("id is not null").mapInArrow(_prefixes(words, percent, common), "id long, n long, tokens array<long>, parts array<int>")
-    indexed = indexed.join(bounded_side(scratch.save(classes.select(F.col("set_id").alias("id")), "indexed")), "id", "left_semi")
+    indexed = indexed.join(bounded_side(distinct_sets.select("id")), "id", "left_semi")
     postings = indexed.select("id", "n", F.posexplode(F.arrays_zip("tokens", "parts")).alias("pos", "entry"))
     postings = postings.select(
         F.col("entry.tokens").alias("token"),
@@ -206,13 +223,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     member = lists.join(bounded_side(known.select(F.col("node").alias("id"), "component")), F.col("s.id") == F.col("id"), "left")
     member = member.select("token", "s", "lead", F.coalesce("component", "s.id").alias("class"))
     open_lists = member.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("token")
-    member = scratch.save(member.join(open_lists, "token"), "open")
-    x = member.select("token", F.col("s").alias("x"), F.col("lead.id").alias("lead"), F.col("class").alias("class_x"))
-    y = member.select("token", F.col("s").alias("y"), F.col("lead.id").alias("lead_y"), F.col("class").alias("class_y"))
-    rest = x.join(y, "token").where("class_x <> class_y and x.id < y.id")
-    rest = rest.select(*ordered("x", "y"), reachable("x", "y").alias("reachable"), F.when(F.col("lead") == F.col("lead_y"), F.col("lead")).alias("lead"))
-    rest = rest.groupBy("a", "b", "n_a", "n_b").agg(F.min("lead").alias("lead"), F.count("*").alias("shared"), F.max("reachable").alias("reachable"))
-    rest = rest.where("reachable").where(enough("shared"))
+    before = Window.partitionBy("s.id").orderBy("s.pos", "token").rowsBetween(-LISTS_BACK, -1)
+    member = member.join(open_lists, "token").withColumn("before", F.collect_list("token").over(before))
+    member = scratch.save(member.join(distinct_sets, F.col("s.id") == F.col("id")).drop("id"), "open")
+    x = member.select("token", F.col("s").alias("x"), F.col("lead.id").alias("lead"), F.col("class").alias("class_x"), F.col("before").alias("before_x"), F.col("sketch").alias("sketch_x"))
+    y = member.select("token", F.col("s").alias("y"), F.col("lead.id").alias("lead_y"), F.col("class").alias("class_y"), F.col("before").alias("before_y"), F.col("sketch").alias("sketch_y"))
+    apart = sum(F.bit_count(F.col("sketch_x")[i].bitwiseXOR(F.col("sketch_y")[i])) for i in range(SKETCH_BITS // 64))
+    sizes = F.col("x.n"), F.col("y.n")
+    # In the first list that two linked sets share, all of these hold.
+    rest = x.join(y, "token").where("class_x <> class_y and x.id < y.id").where(reachable("x", "y"))
+    rest = rest.where(apart <= sizes[0] + sizes[1] - 2 * needed(*sizes)).where(~F.arrays_overlap("before_x", "before_y"))
+    rest = rest.select(*ordered("x", "y"), F.when(F.col("lead") == F.col("lead_y"), F.col("lead")).alias("lead"))
+    rest = rest.groupBy("a", "b", "n_a", "n_b").agg(F.min("lead").alias("lead"))
     rest = rest.join(answers.select("a", "b"), ["a", "b"], "left_anti")
     # What the leader has in common with both bounds what they have in common with each other.
     with_lead = answers.select(F.col("a").alias("lead"), F.col("b").alias("other"), "common", F.col("n_a").alias("n_lead"))
