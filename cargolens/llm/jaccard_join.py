@@ -11,6 +11,8 @@ class. The join is exact and follows the set-relation approach:
 * Each index list has a leader. Every other set in the list is compared with
   it once, which settles large groups of near copies with one comparison a
   member instead of one for each pair.
+* Lists whose sets are still in different classes get further leaders, picked
+  by hash, which join groups of copies that are unlike their first leader.
 * Two other sets of a list need an answer only while they are in different
   classes. They meet in the first list they share, not in every one, and only
   if their sketches do not show that they differ in too many shingles. Their
@@ -41,6 +43,8 @@ COMMON_FROM, COMMON_LIMIT = 6, 1 << 19
 LIST_PART = 2000
 #: A set's sketch has a bit for each hash value modulo SKETCH_BITS, set if an odd number of shingles has it.
 SKETCH_BITS = 1024
+#: Further leaders that a group of copies meets before its sets are compared with each other.
+MORE_LEADERS = 8
 #: So many index lists before the current one are looked at to see whether two sets have met already.
 LISTS_BACK = 8
 #: Size of the bitmap that spares texts without a candidate partner.
@@ -219,20 +223,39 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = answers.where("linked").select("a", "b")
     known = scratch.save(components(scratch, links, "first"), "known")
 
-    # Lists whose sets are still in different classes.
-    member = lists.join(bounded_side(known.select(F.col("node").alias("id"), "component")), F.col("s.id") == F.col("id"), "left")
-    member = member.select("token", "s", "lead", F.coalesce("component", "s.id").alias("class"))
-    open_lists = member.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high").select("token")
+    def open_lists(known: DataFrame, members: DataFrame) -> DataFrame:
+        """Members of the lists whose sets are still in different classes, with their ``class``."""
+        of_class = known.select(F.col("node").alias("id"), "component")
+        members = members.join(bounded_side(of_class), F.col("s.id") == F.col("id"), "left").drop("id")
+        members = members.withColumn("class", F.coalesce("component", "s.id")).drop("component")
+        still = members.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+        return members.join(still.select("token"), "token")
+
+    def near_enough(x: str, y: str, sketch_x: str, sketch_y: str):
+        """The sketches leave room for the needed overlap."""
+        apart = sum(F.bit_count(F.col(sketch_x)[i].bitwiseXOR(F.col(sketch_y)[i])) for i in range(SKETCH_BITS // 64))
+        n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
+        return apart <= n + m - 2 * needed(n, m)
+
+    sketched = open_lists(known, lists).join(distinct_sets, F.col("s.id") == F.col("id")).drop("id")
+    sketched = scratch.save(sketched, "sketched")
+    turn = F.xxhash64("s.id", F.pmod("token", F.lit(MORE_LEADERS)))
+    leaders = sketched.groupBy("token").agg(F.min_by(F.struct("s", "class", "sketch"), turn).alias("l"))
+    leaders = leaders.select("token", F.col("l.s").alias("next"), F.col("l.class").alias("next_class"), F.col("l.sketch").alias("next_sketch"))
+    led = sketched.join(leaders, "token").where("class <> next_class").where(near_enough("s", "next", "sketch", "next_sketch"))
+    led = scratch.save(led.select(*ordered("s", "next")).distinct(), "led-again")
+    compared = _overlaps(scratch, docs, led.select("a", "b"), words, "led-again-common").join(led, ["a", "b"])
+    links = compared.where(F.col("common") >= needed(F.col("n_a"), F.col("n_b"))).select("a", "b")
+    known = scratch.save(components(scratch, known.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links), "second"), "known-again")
+
     before = Window.partitionBy("s.id").orderBy("s.pos", "token").rowsBetween(-LISTS_BACK, -1)
-    member = member.join(open_lists, "token").withColumn("before", F.collect_list("token").over(before))
-    member = scratch.save(member.join(distinct_sets, F.col("s.id") == F.col("id")).drop("id"), "open")
+    member = open_lists(known, sketched.drop("class")).withColumn("before", F.collect_list("token").over(before))
+    member = scratch.save(member, "open")
     x = member.select("token", F.col("s").alias("x"), F.col("lead.id").alias("lead"), F.col("class").alias("class_x"), F.col("before").alias("before_x"), F.col("sketch").alias("sketch_x"))
     y = member.select("token", F.col("s").alias("y"), F.col("lead.id").alias("lead_y"), F.col("class").alias("class_y"), F.col("before").alias("before_y"), F.col("sketch").alias("sketch_y"))
-    apart = sum(F.bit_count(F.col("sketch_x")[i].bitwiseXOR(F.col("sketch_y")[i])) for i in range(SKETCH_BITS // 64))
-    sizes = F.col("x.n"), F.col("y.n")
     # In the first list that two linked sets share, all of these hold.
     rest = x.join(y, "token").where("class_x <> class_y and x.id < y.id").where(reachable("x", "y"))
-    rest = rest.where(apart <= sizes[0] + sizes[1] - 2 * needed(*sizes)).where(~F.arrays_overlap("before_x", "before_y"))
+    rest = rest.where(near_enough("x", "y", "sketch_x", "sketch_y")).where(~F.arrays_overlap("before_x", "before_y"))
     rest = rest.select(*ordered("x", "y"), F.when(F.col("lead") == F.col("lead_y"), F.col("lead")).alias("lead"))
     rest = rest.groupBy("a", "b", "n_a", "n_b").agg(F.min("lead").alias("lead"))
     rest = rest.join(answers.select("a", "b"), ["a", "b"], "left_anti")
@@ -253,7 +276,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     of_set = classes.join(final.withColumnRenamed("node", "set_id"), "set_id", "left")
     of_set = of_set.select("key_a", "key_b", "n", F.coalesce("component", "set_id").alias("class"))
     out = sets.join(of_set, ["key_a", "key_b", "n"], "left")
-    scratch.drop("lists", "led", "led-common", "open", "rest", "rest-common")
+    scratch.drop("lists", "led", "led-common", "sketched", "led-again", "led-again-common", "open", "rest", "rest-common")
     return out.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("id").isNotNull(), F.coalesce("class", "id")).alias("component_id"))
 
 
