@@ -365,6 +365,49 @@ def supplier_upsert(registry: DataFrame, changes: DataFrame) -> DataFrame:
     return j.filter(in_registry | is_new).select(*cols, is_new.alias("is_new"))
 
 
+WAREHOUSE_FIELDS = ["warehouse_name", "city", "state", "country", "capacity", "manager"]
+# Defaults of a warehouse created by a change.
+NEW_WAREHOUSE_DEFAULTS = {"warehouse_name": None, "city": "", "state": "", "country": "", "capacity": 0, "manager": ""}
+
+
+@dataclass
+class WarehouseUpsertResult:
+    warehouses: DataFrame
+    rejected: DataFrame
+
+
+def warehouse_upsert(registry: DataFrame, changes: DataFrame) -> WarehouseUpsertResult:
+    """Warehouses after applying changes in (changed_ts, change_id) order; ``is_new`` marks created ones.
+
+    The first change of an unknown warehouse that carries a name creates it,
+    under the name without surrounding white space. Changes before that one
+    are rejected; later ones update the new warehouse like any other.
+    """
+    known = registry.select("warehouse_id", F.lit(True).alias("_known"))
+    c = changes.join(known, "warehouse_id", "left").withColumn("_pos", _pos("changed_ts", "change_id"))
+    name = F.regexp_replace("warehouse_name", r"^\s+|\s+$", "")
+    creating = F.when(F.col("_known").isNull() & (name != ""), F.col("_pos"))
+    created = c.groupBy("warehouse_id").agg(F.min(creating).alias("_created_at"))
+    c = c.join(created, "warehouse_id").withColumn(
+        "_applies", F.col("_known").isNotNull() | F.coalesce(F.col("_pos") >= F.col("_created_at"), F.lit(False))
+    )
+    applied = c.filter("_applies").withColumn(
+        "warehouse_name", F.when(F.col("_pos") == F.col("_created_at"), name).otherwise(F.col("warehouse_name"))
+    )
+    latest = applied.groupBy("warehouse_id").agg(
+        *[F.max_by(f, F.when(F.col(f).isNotNull(), F.col("_pos"))).alias(f"_new_{f}") for f in WAREHOUSE_FIELDS]
+    )
+    joined = registry.select("warehouse_id", *WAREHOUSE_FIELDS, F.lit(True).alias("_known")).join(latest, "warehouse_id", "full")
+    is_new = F.col("_known").isNull()
+    warehouses = joined.select(
+        "warehouse_id",
+        *[F.coalesce(f"_new_{f}", f, F.when(is_new, F.lit(NEW_WAREHOUSE_DEFAULTS[f]))).alias(f) for f in WAREHOUSE_FIELDS],
+        is_new.alias("is_new"),
+    )
+    rejected = c.filter("not _applies").select("change_id", "warehouse_id", F.lit("unknown_warehouse").alias("reason"))
+    return WarehouseUpsertResult(warehouses, rejected)
+
+
 INVENTORY_FIELDS = ["stock_level", "reorder_point", "safety_stock", "lead_time_days"]
 
 

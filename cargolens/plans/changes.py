@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cargolens.operators import changes as C
 from cargolens.operators.star import dim_product as to_dim_product
 from cargolens.operators.star import dim_supplier as to_dim_supplier
+from cargolens.operators.star import dim_warehouse as to_dim_warehouse
 from cargolens.plans.warehouse import Star, open_star, publish_version
 from cargolens.session import work_root
 from cargolens.sources.tables import read_table
@@ -129,6 +130,22 @@ def supplier_upsert(spark: SparkSession, source_dir: str, target: str | None = N
     return result
 
 
+def warehouse_upsert(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Warehouses after folding in the warehouse change feed; mirrored into the warehouse dimension."""
+    result = C.warehouse_upsert(read_table(spark, source_dir, "warehouse_registry"), read_table(spark, source_dir, "warehouse_changes"))
+    star = open_star(spark, source_dir)
+    out = _target(spark, "warehouse_upsert", target)
+    result_path = f"{out}/result"
+    result.warehouses.write.mode("errorifexists").parquet(result_path)
+    written = spark.read.parquet(result_path)
+    warehouses = written.drop("is_new")
+    publish_version(
+        spark, star, out, {"warehouses": warehouses, "dim_warehouse": to_dim_warehouse(warehouses)},
+        {"warehouse_change_rejects": result.rejected}, tag="warehouses",
+    )
+    return written
+
+
 def inventory_upsert(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Inventory after folding in the inventory change feed; rejected changes kept with reasons."""
     star = open_star(spark, source_dir)

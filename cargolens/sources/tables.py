@@ -80,6 +80,11 @@ SUPPLIER_CHANGES = _schema(
     ("rating", D), ("status", S), ("changed_ts", TS),
 )
 
+WAREHOUSE_CHANGES = _schema(
+    ("change_id", L), ("warehouse_id", L), ("warehouse_name", S), ("city", S), ("state", S), ("country", S),
+    ("capacity", I), ("manager", S), ("changed_ts", TS),
+)
+
 SCORE_REQUESTS = _schema(
     ("request_id", L), ("days_shipment_scheduled", I), ("shipping_mode", S), ("customer_segment", S),
     ("category_name", S), ("product_price", D), ("sales", D), ("discount_rate", D),
@@ -95,6 +100,7 @@ SCHEMAS: dict[str, StructType] = {
     "supplier_registry": SUPPLIER_REGISTRY,
     "warehouse_registry": WAREHOUSE_REGISTRY,
     "supplier_changes": SUPPLIER_CHANGES,
+    "warehouse_changes": WAREHOUSE_CHANGES,
     "score_requests": SCORE_REQUESTS,
 }
 
