@@ -11,7 +11,7 @@ class. The join is exact and follows the set-relation approach:
 * Each index list has a leader. Every other set in the list is compared with
   it once, which settles large groups of near copies with one comparison a
   member instead of one for each pair.
-* Lists whose sets are still in different classes get further leaders, picked
+* Long lists whose sets are still in different classes get further leaders, picked
   by hash, which join groups of copies that are unlike their first leader.
 * Two other sets of a list need an answer only while they are in different
   classes. They meet in the first list they share, not in every one, and only
@@ -45,6 +45,8 @@ LIST_PART = 2000
 SKETCH_BITS = 1024
 #: Further leaders that a group of copies meets before its sets are compared with each other.
 MORE_LEADERS = 8
+#: Lists of fewer sets need no further leader.
+LONG_LIST = 32
 #: So many index lists before the current one are looked at to see whether two sets have met already.
 LISTS_BACK = 8
 #: Size of the bitmap that spares texts without a candidate partner.
@@ -223,12 +225,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = answers.where("linked").select("a", "b")
     known = scratch.save(components(scratch, links, "first"), "known")
 
-    def open_lists(known: DataFrame, members: DataFrame) -> DataFrame:
-        """Members of the lists whose sets are still in different classes, with their ``class``."""
+    def open_lists(known: DataFrame, length: int = 2) -> DataFrame:
+        """Members of the lists of at least ``length`` sets that are still in different classes, with their ``class``."""
         of_class = known.select(F.col("node").alias("id"), "component")
-        members = members.join(bounded_side(of_class), F.col("s.id") == F.col("id"), "left").drop("id")
+        members = lists.join(bounded_side(of_class), F.col("s.id") == F.col("id"), "left").drop("id")
         members = members.withColumn("class", F.coalesce("component", "s.id")).drop("component")
-        still = members.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low <> high")
+        still = members.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.count("*").alias("length")).where("low <> high").where(F.col("length") >= length)
         return members.join(still.select("token"), "token")
 
     def near_enough(x: str, y: str, sketch_x: str, sketch_y: str):
@@ -237,7 +239,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         n, m = F.col(f"{x}.n"), F.col(f"{y}.n")
         return apart <= n + m - 2 * needed(n, m)
 
-    sketched = open_lists(known, lists).join(distinct_sets, F.col("s.id") == F.col("id")).drop("id")
+    sketched = open_lists(known, LONG_LIST).join(distinct_sets, F.col("s.id") == F.col("id")).drop("id")
     sketched = scratch.save(sketched, "sketched")
     turn = F.xxhash64("s.id", F.pmod("token", F.lit(MORE_LEADERS)))
     leaders = sketched.groupBy("token").agg(F.min_by(F.struct("s", "class", "sketch"), turn).alias("l"))
@@ -249,8 +251,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     known = scratch.save(components(scratch, known.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links), "second"), "known-again")
 
     before = Window.partitionBy("s.id").orderBy("s.pos", "token").rowsBetween(-LISTS_BACK, -1)
-    member = open_lists(known, sketched.drop("class")).withColumn("before", F.collect_list("token").over(before))
-    member = scratch.save(member, "open")
+    member = open_lists(known).withColumn("before", F.collect_list("token").over(before))
+    member = scratch.save(member.join(distinct_sets, F.col("s.id") == F.col("id")).drop("id"), "open")
     x = member.select("token", F.col("s").alias("x"), F.col("lead.id").alias("lead"), F.col("class").alias("class_x"), F.col("before").alias("before_x"), F.col("sketch").alias("sketch_x"))
     y = member.select("token", F.col("s").alias("y"), F.col("lead.id").alias("lead_y"), F.col("class").alias("class_y"), F.col("before").alias("before_y"), F.col("sketch").alias("sketch_y"))
     # In the first list that two linked sets share, all of these hold.
