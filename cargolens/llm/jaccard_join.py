@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cargolens.llm import words as W
-from cargolens.llm.scratch import Scratch, bounded_side, components, keep_rows, most_frequent
+from cargolens.llm.scratch import ROW, Scratch, bounded_side, components, keep_rows, most_frequent, with_row_keys
 
 WORD = W.byte_set((0x20, 0x20), (0x09, 0x0D))
 #: Shingles seen at least so often rank behind rarer ones; the most frequent COMMON_LIMIT of them are told to every task.
@@ -288,5 +288,9 @@ def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
-    """The documents without near copies: of each class the one with the smallest id stays."""
-    return keep_rows(docs, near_duplicates(docs).where("doc_id = component_id"))
+    """The documents without near copies: of each class one row with the smallest id stays, one without an id only where all lack it."""
+    scratch = Scratch(docs.sparkSession, "one-per-class")
+    docs = with_row_keys(scratch, docs)
+    classes = near_duplicates(docs, ROW).join(docs.select(ROW, "doc_id"), ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW))
+    return keep_rows(docs, scratch.save(classes.groupBy("component_id").agg(first[ROW].alias(ROW)), "first"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cargolens.llm.scratch import Scratch, keep_rows, most_frequent
+from cargolens.llm.scratch import ROW, Scratch, keep_rows, most_frequent, with_row_keys
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -161,5 +161,6 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents whose language is told with a score of at least ``least``."""
-    found = identify(docs, learn_from(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
+    docs = with_row_keys(Scratch(docs.sparkSession, "language"), docs)
+    found = identify(docs, learn_from(docs), ROW).where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least))
     return keep_rows(docs, found)

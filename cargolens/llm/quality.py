@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolens.llm import words as W
-from cargolens.llm.scratch import Scratch, bounded_side, keep_rows, most_frequent
+from cargolens.llm.scratch import ROW, Scratch, bounded_side, keep_rows, most_frequent, with_row_keys
 
 WORD = W.byte_set((0x20, 0x20), (0x09, 0x0D))
 VOCABULARY, FREQUENT = 60_000, 500_000
@@ -182,5 +182,7 @@ def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The documents that pass their language's threshold."""
-    return keep_rows(docs, judge(docs, trusted).where("keep"))
+    """The documents that pass their language's threshold, each row judged by its own text."""
+    docs = with_row_keys(Scratch(docs.sparkSession, "good-text"), docs)
+    trusted_rows = docs.join(bounded_side(trusted.select("doc_id").distinct()), "doc_id", "left_semi")
+    return keep_rows(docs, judge(docs, trusted_rows, ROW).where("keep"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cargolens.session import work_root
@@ -74,9 +74,27 @@ def bounded_side(ids: DataFrame) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
 
 
-def keep_rows(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Rows of ``docs`` whose id is in ``ids``."""
-    return docs.join(bounded_side(ids.select(id_col).distinct()), id_col, "left_semi").select(*docs.columns)
+#: Names a row where ids may be null or repeated.
+ROW = "row_key"
+
+
+def with_row_keys(scratch: Scratch, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number in ``ROW`` that no two rows share and that stays the same each time they are read.
+
+    It is made of the file and the place there. Rows that do not come
+    straight from files are saved first.
+    """
+    if docs._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation":
+        docs = scratch.save(docs, "rows")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+    number = F.row_number().over(Window.orderBy("_file")).cast("long")  # one row per file
+    files = scratch.save(placed.select("_file").distinct().withColumn("_number", number), "files")
+    return placed.join(F.broadcast(files), "_file").select(*docs.columns, (F.shiftleft("_number", 40) + F.col("_at")).alias(ROW))
+
+
+def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose key is in ``kept``, without the key."""
+    return docs.join(bounded_side(kept.select(ROW)), ROW, "left_semi").drop(ROW)
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:

@@ -2,7 +2,9 @@
 
 Each stage reads what the one before kept and is written as a table of its
 own, so a run that loses executors repeats one stage at most and every
-stage's result can be looked at.
+stage's result can be looked at. Stages judge row by row: a document without
+an id stays like any other, and rows that share an id are decided each by its
+own text.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from cargolens.llm.jaccard_join import keep_one_per_class
 from cargolens.llm.language_id import keep_identified
 from cargolens.llm.packing import pack
 from cargolens.llm.quality import keep_good, trusted_ids
-from cargolens.llm.scratch import Scratch, keep_rows
+from cargolens.llm.scratch import ROW, Scratch, keep_rows, with_row_keys
 
 
 def known_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -34,7 +36,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without a benchmark passage."""
-    found = find_passages(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+    docs = with_row_keys(Scratch(spark, "without-benchmark"), docs)
+    found = find_passages(docs, spark.read.parquet(f"{source_dir}/benchmark.parquet"), ROW)
     return keep_rows(docs, found.where("not contaminated"))
 
 
