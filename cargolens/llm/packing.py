@@ -18,6 +18,7 @@ claims a range of ranks; so each task looks up its pieces' places by itself.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from zlib import crc32
 
 import numpy as np
@@ -112,7 +113,7 @@ def _cut(vocabulary, size: int):
     schema = pa.schema([(c, pa.int64()) for c in ("id", "start", "length", "ids_crc32", "doc_tokens", "chunk", "rank")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(vocabulary.value).encode_ordinary
+        encode = partial(encoding(vocabulary.value).encode, allowed_special="all")
         for number, batch in enumerate(batches):
             rows, seen = [], np.zeros(size + 1, np.int64)
             chunk = (batch.column("task")[0].as_py() << 32 | number) if batch.num_rows else 0

@@ -21,7 +21,7 @@ def vocabulary_text(path: str | None = None) -> str:
 
 @lru_cache(maxsize=1)
 def encoding(vocabulary: str) -> tiktoken.Encoding:
-    """An encoder for the vocabulary. Special tokens' names in a text are ordinary text.
+    """An encoder for the vocabulary; ``encode(text, allowed_special="all")`` gives an added token's text its single id.
 
     Such files write a byte as a printable character: itself where it is one
     in Latin-1, else the next free code point from 256 on.
@@ -30,6 +30,6 @@ def encoding(vocabulary: str) -> tiktoken.Encoding:
     hidden = [b for b in range(256) if b not in plain]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(hidden)}
     parsed = json.loads(vocabulary)
-    special = {t["content"] for t in parsed["added_tokens"]}
+    special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
     ranks = {bytes(map(byte_of.__getitem__, token)): i for token, i in parsed["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte-level", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte-level", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)

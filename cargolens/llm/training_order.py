@@ -11,6 +11,7 @@ trainer reads them in order and resumes at any slot with one seek.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,7 @@ def permute(number: np.ndarray, total: int, key: int) -> np.ndarray:
 
 def _sequences(vocabulary, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, kept, task, done = encoding(vocabulary.value).encode_ordinary, [], 0, 0
+        encode, kept, task, done = partial(encoding(vocabulary.value).encode, allowed_special="all"), [], 0, 0
         for batch in batches:
             for text in batch.column("text"):
                 kept.extend(encode(text.as_py() or ""))

@@ -14,7 +14,7 @@ from cargolens.llm import decontamination, fingerprints, html_extraction, jaccar
 from cargolens.llm.scratch import Scratch
 
 PROSE = " ".join(f"w{i * 7 % 101}x{i}" for i in range(60))
-TEXTS = [None, "", " \n\t", "one two", "one TWO", "a b c d e f", PROSE, PROSE + " tail", PROSE.upper(), "x " * 3000, "é ü 😀 ß " * 20, PROSE.replace("w7x1 ", "")]
+TEXTS = [None, "", " \n\t", "one two", "one TWO", "a b c d e f", PROSE, PROSE + " tail", PROSE.upper(), "x " * 3000, "é ü 😀 ß " * 20, PROSE.replace("w7x1 ", ""), "a<|endoftext|>b <|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -91,6 +91,15 @@ def test_shards_are_read_back_from_any_slot(spark, docs):
         assert sorted(training_order.permute(np.arange(n), n, 9)) == list(range(n))
 
 
+def test_shards_hold_added_tokens_as_one_id(spark):
+    path = Scratch(spark, "test").path("shards")
+    training_order.write_shards(spark.createDataFrame([(TEXTS[-1],)], "text string"), path, key=5, size=8)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    ids = [*tokenizer.encode(TEXTS[-1], add_special_tokens=False).ids, 1]
+    tokens = np.frombuffer(training_order.read_shards(spark, path, size=8).first()["tokens"], "<u2")
+    assert 50256 in ids and tokens[: len(ids)].tolist() == ids
+
+
 def test_archive_round_trip_with_record_starts_inside_pages(spark):
     fake = "WARC/1.0\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\nHTTP/1\r\n\r\nabcde\r\n\r\n"  # made up to look like a record
     pages = [(1, None, None), (2, "u", ""), (3, "a\r\nb", fake), (4, "c", fake * 3 + "ü"), (5, "d", "WARC/1.0\r\n"), (6, "e", fake)]
