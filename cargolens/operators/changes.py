@@ -461,6 +461,22 @@ def inventory_upsert(inventory: DataFrame, changes: DataFrame, products: DataFra
 
 
 PRODUCT_FIELDS = ["category_id", "category_name", "product_name", "product_price", "product_status", "description"]
+# Defaults of a product created by a change.
+NEW_PRODUCT_DEFAULTS = {"category_id": 1, "category_name": "General", "product_status": "0", "description": ""}
+
+
+def judge_product_changes(feed: DataFrame, products: DataFrame) -> DataFrame:
+    """The product change feed in the products' types, with ``seq`` and a rejection ``reason`` (null = valid).
+
+    A create needs a name and a price, an update an existing product.
+    """
+    known = products.select("product_id", F.lit(True).alias("_known"))
+    lacking = (F.coalesce("product_name", F.lit("")) == "") | F.col("product_price").isNull()
+    reason = F.when(F.col("product_id").isNull(), F.when(lacking, "missing_field")).when(F.col("_known").isNull(), "unknown_product")
+    return feed.join(known, "product_id", "left").select(
+        "change_id", "product_id", *[F.col(f).cast(products.schema[f].dataType).alias(f) for f in PRODUCT_FIELDS],
+        _pos("changed_ts", "change_id").alias("seq"), reason.alias("reason"),
+    )
 
 
 def product_upsert(products: DataFrame, changes: DataFrame, inventory: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -481,7 +497,7 @@ def product_upsert(products: DataFrame, changes: DataFrame, inventory: DataFrame
     base = products.agg(F.coalesce(F.max("product_id"), F.lit(1000)).alias("_base"))
     created = with_global_rank(creates, ["seq"], "_rank").crossJoin(F.broadcast(base)).select(
         (F.col("_base") + F.col("_rank")).alias("product_id"),
-        *[F.col(f) for f in PRODUCT_FIELDS],
+        *[F.coalesce(f, F.lit(NEW_PRODUCT_DEFAULTS.get(f)).cast(products.schema[f].dataType)).alias(f) for f in PRODUCT_FIELDS],
     )
     inv_base = inventory.agg(F.coalesce(F.max("inventory_id"), F.lit(0)).alias("_ibase"))
     new_inventory = created.crossJoin(F.broadcast(inv_base)).select(

@@ -20,7 +20,7 @@ from cargolens.operators.star import dim_supplier as to_dim_supplier
 from cargolens.operators.star import dim_warehouse as to_dim_warehouse
 from cargolens.plans.warehouse import Star, open_star, publish_version
 from cargolens.session import work_root
-from cargolens.sources.tables import read_table
+from cargolens.sources.tables import has_table, read_table
 
 
 def _target(spark: SparkSession, job: str, target: str | None) -> str:
@@ -166,19 +166,23 @@ def delete_dimension_rows(spark: SparkSession, source_dir: str, target: str | No
                           warehouse_ids: list[int] | None = None) -> DataFrame:
     """Delete suppliers, products or warehouses from operational and star tables (products also from inventory).
 
-    Without explicit ids it removes suppliers whose latest change marks them
+    Without explicit ids it removes what the delete feed names; an extract
+    without that feed loses the suppliers whose latest change marks them
     'Inactive' in the supplier change feed. Returns the row count per
     table before and after.
     """
     star = open_star(spark, source_dir)
-    if supplier_ids is None and product_ids is None and warehouse_ids is None:
-        changes = read_table(spark, source_dir, "supplier_changes")
-        latest = C.supplier_upsert(read_table(spark, source_dir, "supplier_registry"), changes)
-        sup_keys = latest.filter(F.col("status") == "Inactive").select("supplier_id")
+    given = {"supplier_id": supplier_ids, "product_id": product_ids, "warehouse_id": warehouse_ids}
+    explicit = any(ids is not None for ids in given.values())
+    if not explicit and has_table(spark, source_dir, "dimension_deletes"):
+        requests = read_table(spark, source_dir, "dimension_deletes")
+        keys = {key: requests.select(key).where(F.col(key).isNotNull()) for key in given}
     else:
-        sup_keys = spark.createDataFrame([(int(i),) for i in (supplier_ids or [])], "supplier_id bigint")
-    prod_keys = spark.createDataFrame([(int(i),) for i in (product_ids or [])], "product_id bigint")
-    wh_keys = spark.createDataFrame([(int(i),) for i in (warehouse_ids or [])], "warehouse_id bigint")
+        keys = {key: spark.createDataFrame([(int(i),) for i in (ids or [])], f"{key} bigint") for key, ids in given.items()}
+        if not explicit:
+            latest = C.supplier_upsert(read_table(spark, source_dir, "supplier_registry"), read_table(spark, source_dir, "supplier_changes"))
+            keys["supplier_id"] = latest.filter(F.col("status") == "Inactive").select("supplier_id")
+    sup_keys, prod_keys, wh_keys = keys.values()
     replaced = {
         "suppliers": C.delete_rows(star.suppliers, sup_keys, "supplier_id"),
         "dim_supplier": C.delete_rows(star.dim_supplier, sup_keys, "supplier_id"),
@@ -205,17 +209,23 @@ def product_upsert(spark: SparkSession, source_dir: str, changes: DataFrame | No
     """Create or partially update products in both models; created products get a default inventory row.
 
     ``changes`` holds product_id (null creates), product fields (null keeps)
-    and ``seq`` (change order); by default the change set moves each product
-    to the price of its most recent order line. Returns the resulting
-    products table.
+    and ``seq`` (change order); by default it is the extract's product change
+    feed, whose invalid changes are kept with reasons. In an extract without
+    that feed each product moves to the price of its most recent order line.
+    Returns the resulting products table.
     """
     star = open_star(spark, source_dir)
-    if changes is None:
+    out = _target(spark, "product_upsert", target)
+    rejects = {}
+    if changes is None and has_table(spark, source_dir, "product_changes"):
+        judged = C.judge_product_changes(read_table(spark, source_dir, "product_changes"), star.products)
+        rejects["product_change_rejects"] = judged.filter(F.col("reason").isNotNull()).select("change_id", "product_id", "reason")
+        changes = judged.filter(F.col("reason").isNull())
+    elif changes is None:
         changes = C.latest_price_changes(star.items(), star.products)
     products, inventory = C.product_upsert(star.products, changes, star.inventory)
-    out = _target(spark, "product_upsert", target)
     path = f"{out}/products"
     products.write.mode("errorifexists").parquet(path)
     products = spark.read.parquet(path)
-    publish_version(spark, star, out, {"products": products, "dim_product": to_dim_product(products), "inventory": inventory}, tag="products")
+    publish_version(spark, star, out, {"products": products, "dim_product": to_dim_product(products), "inventory": inventory}, rejects, tag="products")
     return products

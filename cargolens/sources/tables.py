@@ -19,6 +19,8 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from cargolens.session import HadoopFS
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, dtype, True) for name, dtype in fields])
@@ -85,6 +87,15 @@ WAREHOUSE_CHANGES = _schema(
     ("capacity", I), ("manager", S), ("changed_ts", TS),
 )
 
+PRODUCT_CHANGES = _schema(
+    ("change_id", L), ("product_id", L), ("category_id", I), ("category_name", S), ("product_name", S),
+    ("product_price", D), ("product_status", S), ("description", S), ("changed_ts", TS),
+)
+
+DIMENSION_DELETES = _schema(
+    ("delete_id", L), ("supplier_id", L), ("product_id", L), ("warehouse_id", L), ("requested_ts", TS),
+)
+
 SCORE_REQUESTS = _schema(
     ("request_id", L), ("days_shipment_scheduled", I), ("shipping_mode", S), ("customer_segment", S),
     ("category_name", S), ("product_price", D), ("sales", D), ("discount_rate", D),
@@ -101,6 +112,8 @@ SCHEMAS: dict[str, StructType] = {
     "warehouse_registry": WAREHOUSE_REGISTRY,
     "supplier_changes": SUPPLIER_CHANGES,
     "warehouse_changes": WAREHOUSE_CHANGES,
+    "product_changes": PRODUCT_CHANGES,
+    "dimension_deletes": DIMENSION_DELETES,
     "score_requests": SCORE_REQUESTS,
 }
 
@@ -111,6 +124,11 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, source_dir: str, name: str) -> bool:
+    path = table_path(source_dir, name)
+    return HadoopFS(spark, path).exists(path)
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))

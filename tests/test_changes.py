@@ -89,7 +89,7 @@ def test_product_upsert_reprices_and_creates(spark, sf001, tmp_path):
     star = open_star(spark, sf001)
     changes = C.latest_price_changes(star.items(), star.products)
     n_changed = changes.count()
-    products = J.product_upsert(spark, sf001, target=str(tmp_path / "wh"))
+    products = J.product_upsert(spark, sf001, changes, target=str(tmp_path / "wh"))
     assert products.count() == star.products.count()
     before = star.products.select("product_id", F.col("product_price").alias("old"))
     moved = products.join(before, "product_id").filter(F.col("product_price") != F.col("old")).count()
