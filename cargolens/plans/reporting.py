@@ -6,6 +6,8 @@ and returns the lazy result of one operator.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cargolens.operators import analytics as A
@@ -13,6 +15,8 @@ from cargolens.operators import inventory as I
 from cargolens.operators import listing as L
 from cargolens.operators import scoring as S
 from cargolens.plans.warehouse import Star, open_star, read_run_log
+from cargolens.session import work_root
+from cargolens.sources.tables import read_table
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
@@ -328,6 +332,14 @@ def report_bundle_export(spark: SparkSession, source_dir: str, year: int | None
     return write_report(report_datasets(spark, source_dir, year, month), out)
 
 
+def import_report_sections(spark: SparkSession, source_dir: str, path: str | None = None) -> DataFrame:
+    """Import the orders, suppliers and products of all report files as one folder each; returns rows written per section."""
+    from cargolens.sources.reports import report_sections, write_report
+
+    out = path or f"{work_root(spark)}/cargolens/report_imports/{uuid.uuid4().hex}"
+    return write_report(report_sections(read_table(spark, source_dir, "report_export_lines")), out).withColumnRenamed("dataset", "section")
+
+
 def report_summary_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Summary statistics block of the printed report."""
     return A.report_summary_stats(_star(spark, source_dir).fact())

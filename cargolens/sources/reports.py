@@ -1,11 +1,11 @@
-"""Report output: write report datasets as one folder each, and import sectioned report CSV exports."""
+"""Report output: write report datasets as one folder each, and import sectioned report exports."""
 
 from __future__ import annotations
 
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,65 +39,71 @@ def write_report(datasets: dict[str, DataFrame], path: str, fmt: str = "parquet"
     return out
 
 
-# Columns that identify each section of a report export when no section marker is present.
-SECTION_HEADERS = {
-    "orders": {"order_id", "customer_id", "product_id", "quantity", "sales", "profit"},
-    "suppliers": {"supplier_id", "name", "email", "phone", "rating", "status"},
-    "products": {"product_id", "category_id", "category_name", "product_name", "product_price", "product_status"},
+# Columns of each section in file order, with the type of its numbers.
+SECTION_COLUMNS = {
+    "orders": {"order_id": "", "supplier": "", "product": "", "quantity": "bigint", "status": "", "value": "double"},
+    "suppliers": {"supplier_id": "", "name": "", "country": "", "category": "", "on_time_pct": "bigint", "quality_pct": "bigint", "risk": ""},
+    "products": {"product_id": "", "name": "", "category": "", "stock_level": "bigint", "reorder_point": "bigint", "unit_price": "double", "status": ""},
 }
-# Numeric columns of each section: unparseable values become 0.
-SECTION_NUMBERS = {
-    "orders": {"order_id": "bigint", "customer_id": "bigint", "product_id": "bigint", "quantity": "int", "sales": "double", "profit": "double"},
-    "suppliers": {"supplier_id": "bigint", "rating": "double"},
-    "products": {"product_id": "bigint", "category_id": "int", "product_price": "double"},
-}
-# Least number of columns a data row needs to be imported, per section.
-SECTION_MIN_COLUMNS = {"orders": 6, "suppliers": 6, "products": 7}
+SECTION_MARKS = {"orders": "=== ORDER SUMMARY ===", "suppliers": "=== SUPPLIER SUMMARY ===", "products": "=== INVENTORY SUMMARY ==="}
+# First cell of each section's header line, in lower case.
+SECTION_HEADERS = {"orders": "order id", "suppliers": "supplier id", "products": "product id"}
+# What a number cell starts with; text after it is left out.
+LEADING_NUMBER = {"bigint": r"^\s*([+-]?\d+)", "double": r"^\s*([+-]?(?:\d+\.?\d*|\.\d+))"}
+# A file is read in blocks of so many line ids.
+BLOCK_LINES = 1 << 16
+
+
+def csv_cells(line: Column) -> Column:
+    """Cells of a comma-separated line; quoted ones can hold commas and doubled quotes."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(r',("[^"]*+(?:""[^"]*+)*+"?[^,]*|[^,]*)'), F.lit(1))
+    return F.transform(raw, lambda c: F.when(c.startswith('"'), F.replace(F.regexp_replace(c, r'^"|"\s*$', ""), F.lit('""'), F.lit('"'))).otherwise(c))
+
 
+def _first_match(cases: dict[str, Column]) -> Column:
+    return F.coalesce(*[F.when(match, F.lit(section)) for section, match in cases.items()])
 
-def import_report_sections(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """Import a sectioned CSV export into orders, suppliers and products frames.
 
-    Lines are read as text, so a file with several sections is split in
-    Spark: a line ``# <section>`` (or ``[<section>]``) names the section of
-    the header line after it; a header without a marker is routed by its
-    column names. Data rows belong to the latest header above them. Numbers
-    that do not parse become 0; rows with fewer fields than the section
-    needs are dropped.
+def report_sections(lines: DataFrame) -> dict[str, DataFrame]:
+    """Orders, suppliers and products of the report files in ``lines(file_id, line_id, line)``.
+
+    A row belongs to the section of the latest mark above it in its file or,
+    where there is none, of the latest header line. Left out are blank rows,
+    rows with fewer cells than the section has columns and, under a mark, rows
+    without an id. Numbers that do not parse become 0.
+
+    Each block of a file is read by itself; the section open at its start
+    comes from a table with one row per block, so a long file is no single task.
     """
-    lines = spark.read.text(path).select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file"),
-        F.monotonically_increasing_id().alias("pos"),
-    ).filter(F.trim("line") != "")
-    marker = F.lower(F.regexp_extract("line", r"^\s*(?:#|\[)\s*([A-Za-z_ ]+?)\s*\]?\s*$", 1))
-    fields = F.split(F.col("line"), ",(?=(?:[^\"]*\"[^\"]*\")*[^\"]*$)")
-    names = F.transform(fields, lambda h: F.lower(F.trim(h)))
-    by_names = None
-    for section, cols in SECTION_HEADERS.items():
-        match = F.size(F.array_intersect(F.col("names"), F.array(*[F.lit(c) for c in sorted(cols)]))) == len(cols)
-        by_names = F.when(match, F.lit(section)) if by_names is None else by_names.when(match, F.lit(section))
-    # A report export is one bounded file: its lines are ordered within the file.
-    in_file = Window.partitionBy("file").orderBy("pos")
-    tagged = lines.select(
-        "file", "pos", fields.alias("fields"), names.alias("names"),
-        F.when(marker != "", marker).alias("marker"),
-    ).withColumn("prev_marker", F.lag("marker").over(in_file))
-    header_section = F.when(F.col("marker").isNotNull(), F.lit(None)).when(
-        F.col("prev_marker").isNotNull(), F.col("prev_marker")
-    ).otherwise(by_names)
-    tagged = tagged.withColumn("header_section", header_section)
-    upto = in_file.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    current = F.last(F.when(F.col("header_section").isNotNull(), F.struct(F.col("header_section").alias("section"), F.col("names").alias("header"))), ignorenulls=True).over(upto)
-    rows = tagged.withColumn("cur", current).filter(F.col("marker").isNull() & F.col("header_section").isNull() & F.col("cur").isNotNull())
+    first = F.trim(F.col("cells")[0])
+    cells = csv_cells(F.regexp_replace("line", "^\ufeff", ""))
+    rows = lines.select("file_id", "line_id", F.floor(F.col("line_id") / BLOCK_LINES).alias("block"), cells.alias("cells"))
+    mark = _first_match({section: first.contains(text) for section, text in SECTION_MARKS.items()})
+    header = _first_match({section: F.lower(first) == text for section, text in SECTION_HEADERS.items()})
+    rows = rows.withColumn("mark", mark).withColumn("header", header)
+
+    def latest(name: str) -> Column:
+        return F.max_by(name, F.when(F.col(name).isNotNull(), F.col("line_id"))).alias(name)
+
+    earlier = Window.partitionBy("file_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy("file_id", "block").agg(latest("mark"), latest("header"))
+    blocks = blocks.select("file_id", "block", *[F.last(c, ignorenulls=True).over(earlier).alias(f"{c}_before") for c in ("mark", "header")])
+    above = Window.partitionBy("file_id", "block").orderBy("line_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.join(blocks, ["file_id", "block"]).select(
+        "file_id", "line_id", "cells",
+        (F.col("mark").isNull() & F.col("header").isNull() & ~first.contains("=== ")).alias("is_row"),
+        F.coalesce(F.last("mark", ignorenulls=True).over(above), "mark_before").alias("marked"),
+        F.coalesce(F.last("header", ignorenulls=True).over(above), "header_before").alias("headed"),
+    )
+    filled = F.when(F.col("marked").isNotNull(), first != "").otherwise(F.exists("cells", lambda c: F.trim(c) != ""))
+    rows = rows.filter(F.col("is_row") & filled).withColumn("section", F.coalesce("marked", "headed"))
     out = {}
-    for section, cols in SECTION_HEADERS.items():
-        named = rows.filter((F.col("cur.section") == section) & (F.size("fields") >= SECTION_MIN_COLUMNS[section]))
-        as_map = named.select(F.map_from_arrays(F.slice(F.col("cur.header"), 1, F.size("fields")), F.slice("fields", 1, F.size("cur.header"))).alias("m"))
-        sel = []
-        for name in sorted(cols):
-            raw = F.trim(F.regexp_replace(F.col("m")[name], '^"|"$', ""))
-            dtype = SECTION_NUMBERS[section].get(name)
-            sel.append(F.coalesce(raw.try_cast(dtype), F.lit(0).cast(dtype)).alias(name) if dtype else raw.alias(name))
-        out[section] = as_map.select(*sel)
+    for section, columns in SECTION_COLUMNS.items():
+        values = []
+        for at, (name, kind) in enumerate(columns.items()):
+            cell = F.col("cells")[at]
+            if kind:
+                cell = F.coalesce(F.regexp_extract(cell, LEADING_NUMBER[kind], 1).try_cast(kind), F.lit(0).cast(kind))
+            values.append(cell.alias(name))
+        out[section] = rows.filter((F.col("section") == section) & (F.size("cells") >= len(columns))).select("file_id", "line_id", *values)
     return out

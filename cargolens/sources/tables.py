@@ -96,6 +96,8 @@ DIMENSION_DELETES = _schema(
     ("delete_id", L), ("supplier_id", L), ("product_id", L), ("warehouse_id", L), ("requested_ts", TS),
 )
 
+REPORT_EXPORT_LINES = _schema(("line_id", L), ("file_id", L), ("line", S))
+
 SCORE_REQUESTS = _schema(
     ("request_id", L), ("days_shipment_scheduled", I), ("shipping_mode", S), ("customer_segment", S),
     ("category_name", S), ("product_price", D), ("sales", D), ("discount_rate", D),
@@ -114,6 +116,7 @@ SCHEMAS: dict[str, StructType] = {
     "warehouse_changes": WAREHOUSE_CHANGES,
     "product_changes": PRODUCT_CHANGES,
     "dimension_deletes": DIMENSION_DELETES,
+    "report_export_lines": REPORT_EXPORT_LINES,
     "score_requests": SCORE_REQUESTS,
 }
 
