@@ -33,29 +33,66 @@ MARKUP = re.compile(
     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)>|<[!?][^>]*+>",
     re.S | re.I,
 )
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+NAMED = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 BLOCKS = frozenset("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 ENDS_BLOCKLESS = frozenset({"p", "h1", "h2", "h3", "h4", "h5", "h6"})
 CLOSED_BY_SAME = frozenset({"li", "dt", "dd", "tr", "td", "th", "p"})
 NEVER_TEXT = frozenset("nav header footer aside form button menu dialog head".split())
-NEVER_NAMED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|masthead|nav\w*|newsletter|notice|popup|promo\w*|related|replies|reply|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+ARTICLE = frozenset({"article", "main"})
+HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+_NEVER = r"(?:ads?|advert(?:s|isements?|ising)?|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|masthead|nav|navbar|navigation|newsletter|notice|popup|promo(?:s|tions?)?|related|replies|reply|share|sharing|sidebar|social|sponsor(?:s|ed)?|subscribe|toolbar|widget)"
+_PLACE = r"(?:site|page|top|bottom|left|right|primary|secondary|global|area|bar|block|box|buttons?|container|form|inner|links?|list|posts?|section|slot|unit|wrap|wrapper|\d+)"
+#: A whole name that says only what is no article, and where: "site-footer", but not "has-sidebar" or "share-of-votes".
+NEVER_NAMED = re.compile(rf"(?:{_PLACE}[_-]+)*{_NEVER}(?:[_-]+(?:{_NEVER}|{_PLACE}))*", re.I)
 SPACE = re.compile(r"\s+")
 #: A slot is template when so many pages have it and all hold the same text, while other slots of the host vary.
 SAME_FROM = 5
 
 
 class Block:
-    """A block element: label, whether it is never article text, children, and its own text runs as (order, text, characters in links)."""
-
-    __slots__ = ("label", "never", "children", "texts")
-
-    def __init__(self, label: str, never: bool):
-        self.label, self.never, self.children, self.texts = label, never, [], []
+    """A block element: label, whether its names or anything rule it out as article text, whether it lies in an article element, children, and its own text runs as (order, text, characters in links)."""
+
+    __slots__ = ("label", "named", "never", "article", "children", "texts")
+
+    def __init__(self, label: str, named: bool = False):
+        self.label, self.named, self.never, self.article, self.children, self.texts = label, named, False, False, [], []
+
+    @property
+    def tag(self) -> str:
+        return self.label.split(" ")[0]
+
+
+def _judge(root: Block) -> None:
+    """Set ``never`` and ``article`` of all blocks. Names do not count around the main element, or the article where there is none."""
+    found: dict[str, list[list[Block]]] = {"main": [], "article": []}
+    todo: list[tuple[Block, tuple]] = [(root, ())]
+    while todo:
+        block, above = todo.pop()
+        if block.tag in found:
+            path = []
+            while above:
+                path.append(above[0])
+                above = above[1]
+            found[block.tag].append(path)
+        else:
+            todo.extend((child, (block, above)) for child in reversed(block.children))
+    paths = found["main"] or found["article"]
+    if paths and all(any(block.named for block in path) for path in paths):
+        for block in paths[0]:
+            block.named = False
+    below = [root]
+    while below:
+        block = below.pop()
+        block.never |= block.named or block.tag in NEVER_TEXT
+        block.article |= block.tag in ARTICLE
+        for child in block.children:
+            child.never, child.article = block.never, block.article
+        below.extend(block.children)
 
 
 def parse(page: str) -> Block:
     """The page's tree of block elements; unclosed and misplaced tags are tolerated."""
-    root = Block("", False)
+    root = Block("")
     stack, at, order, linked, in_link = [root], 0, 0, 0, False
     run: list[str] = []
 
@@ -83,20 +120,23 @@ def parse(page: str) -> Block:
         elif name in BLOCKS:
             flush()
             if match[2]:
-                if any(block.label.split(" ")[0] == name for block in stack[1:]):
-                    while stack.pop().label.split(" ")[0] != name:
+                if any(block.tag == name for block in stack[1:]):
+                    while stack.pop().tag != name:
                         pass
             else:
-                own = stack[-1].label.split(" ")[0]
+                own = stack[-1].tag
                 if own in ENDS_BLOCKLESS or own == name and own in CLOSED_BY_SAME:
                     stack.pop()
-                names = " ".join(a or b or c for a, b, c in NAMED.findall(match[4])) if match[4] else ""
-                block = Block(f"{name} {names}".strip(), stack[-1].never or name in NEVER_TEXT or bool(names and NEVER_NAMED.search(names)))
+                names = [(kind.lower(), a or b or c) for kind, a, b, c in NAMED.findall(match[4])] if match[4] else []
+                label = " ".join([name, *(value for _, value in names)]).strip()
+                said = [] if name in ARTICLE or name in ("html", "body") else [v for kind, v in names if kind != "id" or name not in HEADINGS]
+                block = Block(label, any(NEVER_NAMED.fullmatch(word) for value in said for word in value.split()))
                 stack[-1].children.append(block)
                 if name != "hr":
                     stack.append(block)
     run.append(page[at:])
     flush()
+    _judge(root)
     return root
 
 
@@ -181,21 +221,12 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             tree = json.dumps(shape(parse(page.as_py()), members))
             aligned = _aligned(tree, reference) if template else {}
             left_out = set(template or ())
-            articles = any(block.label.split(" ")[0] in ("article", "main") and not block.never for node in members for block in node)
+            articles = any(block.article and not block.never for node in members for block in node)
             runs = []
-            if articles:
-                todo = [(block, False) for block in members[0]]
-                inside = set()
-                while todo:
-                    block, within = todo.pop()
-                    within = within or block.label.split(" ")[0] in ("article", "main")
-                    if within:
-                        inside.add(id(block))
-                    todo.extend((child, within) for child in block.children)
             for own, node in enumerate(members):
                 if aligned.get(own) in left_out:
                     continue
-                runs.extend(t for block in node if not block.never and (not articles or id(block) in inside) for t in block.texts)
+                runs.extend(t for block in node if not block.never and (not articles or block.article) for t in block.texts)
             texts.append("\n".join(t[1] for t in sorted(runs)))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 

@@ -122,6 +122,18 @@ def test_main_text_leaves_out_what_is_no_article(spark):
     assert len(found) == len(rows)
 
 
+def texts_of(spark, pages):
+    rows = [(i, "http://h/", page) for i, page in enumerate(pages)]
+    return [r["text"] for r in html_extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()]
+
+
+def test_layout_names_and_heading_ids_cost_no_text(spark):
+    page = "<body class='home has-sidebar'><div class='{}'><{}><h2 id='share-of-votes'>Votes</h2><section id='ad-hoc-menu'>text</section></{}><div class='site-footer'>end</div></div>"
+    pages = [page.format(wrapper, tag, tag) for wrapper in ("no-sidebar", "has-header-image", "sidebar") for tag in ("main", "article")]
+    pages += [page.format("has-sidebar", "div", "div"), "<article>post</article><div id=comments><article>no</article></div>"]
+    assert texts_of(spark, pages) == ["Votes\ntext"] * 7 + ["post"]
+
+
 def test_fingerprints_follow_the_text(docs):
     rows = {r["doc_id"]: r for r in fingerprints.compare_with_edits(docs).collect()}
     for i, text in enumerate(TEXTS):
