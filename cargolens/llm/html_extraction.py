@@ -45,7 +45,7 @@ _PLACE = r"(?:site|page|top|bottom|left|right|primary|secondary|global|area|bar|
 #: A whole name that says only what is no article, and where: "site-footer", but not "has-sidebar" or "share-of-votes".
 NEVER_NAMED = re.compile(rf"(?:{_PLACE}[_-]+)*{_NEVER}(?:[_-]+(?:{_NEVER}|{_PLACE}))*", re.I)
 SPACE = re.compile(r"\s+")
-#: A slot is template when so many pages have it and all hold the same text, while other slots of the host vary.
+#: A slot is template when so many different pages, and most of the host's, have it with the same text, while other slots vary.
 SAME_FROM = 5
 
 
@@ -128,7 +128,8 @@ def parse(page: str) -> Block:
                 if own in ENDS_BLOCKLESS or own == name and own in CLOSED_BY_SAME:
                     stack.pop()
                 names = [(kind.lower(), a or b or c) for kind, a, b, c in NAMED.findall(match[4])] if match[4] else []
-                label = " ".join([name, *(value for _, value in names)]).strip()
+                # Ids differ from page to page, and those of headings are made of their words.
+                label = " ".join([name, *(value for kind, value in names if kind != "id")]).strip()
                 said = [] if name in ARTICLE or name in ("html", "body") else [v for kind, v in names if kind != "id" or name not in HEADINGS]
                 block = Block(label, any(NEVER_NAMED.fullmatch(word) for value in said for word in value.split()))
                 stack[-1].children.append(block)
@@ -140,6 +141,15 @@ def parse(page: str) -> Block:
     return root
 
 
+def _digest(texts: list[str]) -> int:
+    return int.from_bytes(blake2b("\n".join(texts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def _content(members: list[list[Block]]) -> int:
+    """Digest of all text of a page: equal for copies, whatever their addresses and attributes."""
+    return _digest([t[1] for t in sorted(t for node in members for block in node for t in block.texts)])
+
+
 def shape(block: Block, members: list[list[Block]]) -> list:
     """The tree as ``[label, child, ...]`` with equal neighbours merged; ``members`` gets the blocks of each node in preorder."""
     out: list = [block.label]
@@ -192,25 +202,31 @@ def _aligned(tree: str, reference: str) -> dict[int, int]:
 
 def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        trees = [json.dumps(shape(parse(page.as_py()), [])) for page in batch.column("html")]
-        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(trees, pa.string())], ["host", "tree"])
+        trees, contents = [], []
+        for page in batch.column("html"):
+            members: list[list[Block]] = []
+            trees.append(json.dumps(shape(parse(page.as_py()), members)))
+            contents.append(_content(members))
+        yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(trees, pa.string()), pa.array(contents, pa.int64())], ["host", "tree", "content"])
 
 
 def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What each slot of the reference holds on each page: digest, characters, and characters in links."""
+    """What each slot of the reference holds on each page: digest, characters, and characters in links outside articles. Slot -1 is the page."""
     for batch in batches:
         rows = []
         for host, page, reference in zip(batch.column("host").to_pylist(), batch.column("html"), batch.column("reference").to_pylist()):
             members: list[list[Block]] = []
             tree = json.dumps(shape(parse(page.as_py()), members))
+            content = _content(members)
+            rows.append((host, content, -1, 0, 0, 0))
             for own, slot in _aligned(tree, reference).items():
                 texts = [t for block in members[own] if not block.never for t in block.texts]
                 if texts:
-                    digest = blake2b("\n".join(t[1] for t in texts).encode("utf-8", "replace"), digest_size=8).digest()
-                    rows.append((host, slot, int.from_bytes(digest, "big", signed=True), sum(len(t[1]) for t in texts), sum(t[2] for t in texts)))
-        columns = list(zip(*rows)) or [()] * 5
-        kinds = [pa.string(), *[pa.int64()] * 4]
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["host", "slot", "digest", "chars", "linked"])
+                    linked = 0 if members[own][0].article else sum(t[2] for t in texts)
+                    rows.append((host, content, slot, _digest([t[1] for t in texts]), sum(len(t[1]) for t in texts), linked))
+        columns = list(zip(*rows)) or [()] * 6
+        kinds = [pa.string(), *[pa.int64()] * 5]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["host", "content", "slot", "digest", "chars", "linked"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,13 +259,15 @@ def extract(pages: DataFrame) -> DataFrame:
     scratch = Scratch(spark, "pages")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
-    trees = pages.select("host", "html").mapInArrow(_shapes, "host string, tree string").groupBy("host", "tree").count()
+    trees = pages.select("host", "html").mapInArrow(_shapes, "host string, tree string, content long")
+    trees = trees.groupBy("host", "tree").agg(F.approx_count_distinct("content").alias("count"))
     references = scratch.save(trees.groupBy("host").agg(F.max(F.struct("count", "tree"))["tree"].alias("reference")), "references")
-    slots = pages.join(references, "host").select("host", "html", "reference").mapInArrow(_slots, "host string, slot long, digest long, chars long, linked long")
+    slots = pages.join(references, "host").select("host", "html", "reference").mapInArrow(_slots, "host string, content long, slot long, digest long, chars long, linked long").distinct()
     slots = slots.groupBy("host", "slot").agg(F.count("*").alias("pages"), F.min("digest").alias("low"), F.max("digest").alias("high"), F.sum("chars").alias("chars"), F.sum("linked").alias("linked"))
-    varies = F.max(F.col("low") != F.col("high")).over(Window.partitionBy("host"))
-    slots = slots.withColumn("varies", varies)  # a host has as many rows as its reference has slots
-    fixed = (F.col("pages") >= SAME_FROM) & F.col("varies") & (F.col("low") == F.col("high")) | (F.col("linked") > 0.6 * F.col("chars"))
+    of_host = Window.partitionBy("host")  # a host has as many rows as its reference has slots
+    slots = slots.withColumn("varies", F.max(F.col("low") != F.col("high")).over(of_host)).withColumn("all", F.max("pages").over(of_host))
+    common = (F.col("pages") >= SAME_FROM) & (2 * F.col("pages") > F.col("all"))
+    fixed = common & F.col("varies") & (F.col("low") == F.col("high")) & (F.col("slot") >= 0) | (F.col("linked") > 0.6 * F.col("chars"))
     template = slots.where(fixed).groupBy("host").agg(F.collect_set("slot").alias("template"))
     wrappers = scratch.save(references.join(template, "host", "left"), "wrappers")
     texts = pages.join(wrappers, "host").select("page_id", "url", "html", "reference", "template").mapInArrow(_texts, "page_id long, url string, text string")

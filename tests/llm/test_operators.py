@@ -134,6 +134,16 @@ def test_layout_names_and_heading_ids_cost_no_text(spark):
     assert texts_of(spark, pages) == ["Votes\ntext"] * 7 + ["post"]
 
 
+def test_copies_of_a_page_keep_their_own_slots(spark):
+    copy = "<div class=top>Daily</div><article id=a{0}><p>Story</p><blockquote>Quote</blockquote><ul><li><a>first</a><li><a>second</a></ul></article>"
+    other = "<div class=top>Daily</div><article id=b{0}><p>Other {0}</p></article>"
+    plain = "<div class=top>Daily</div><div><p>Plain {0}</p><blockquote>Quote</blockquote></div>"
+    found = texts_of(spark, [copy.format(i) for i in range(9)] + [other.format(i) for i in range(6)])
+    assert found == ["Story\nQuote\nfirst\nsecond"] * 9 + [f"Other {i}" for i in range(6)]
+    found = texts_of(spark, [plain.format(0)] * 9 + [plain.format(i).replace("<blockquote>Quote</blockquote>", "") for i in range(1, 8)])
+    assert found == ["Plain 0\nQuote"] * 9 + [f"Plain {i}" for i in range(1, 8)]
+
+
 def test_fingerprints_follow_the_text(docs):
     rows = {r["doc_id"]: r for r in fingerprints.compare_with_edits(docs).collect()}
     for i, text in enumerate(TEXTS):
