@@ -1,18 +1,20 @@
 """Text quality as perplexity under a modified Kneser-Ney bigram model of trusted text.
 
-Counts cover all trusted text and stay distributed: they are joined with the
-documents' bigrams in Spark. Only what has a fixed size is told to every task:
-the vocabulary, per-word statistics, and the most frequent bigrams, which
-make up most of any text. So only rare bigrams are shuffled, and no frequent
-one gathers in a task.
-
-Words outside the vocabulary count by their shape, so shouting and symbol
-noise are unlikely even where every word is new.
+The model has every word that trusted text holds twice or more, and every pair
+of such words. All counts stay distributed. A text's log probability is a sum:
+each word as if unseen, what is gained where the word is known, and what is
+gained where its pair with the word before is. So words and pairs are looked up
+alike, by a 64-bit hash; the most frequent ones, which make up most of any
+text, are told to every task, and only the others are joined.
+
+An unseen word counts by its shape and as one of as many words as are known, so
+neither shouting and symbol noise nor invented words read like real text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,106 +25,129 @@ from cargolens.llm import words as W
 from cargolens.llm.scratch import ROW, Scratch, bounded_side, keep_rows, most_frequent, with_row_keys
 
 WORD = W.byte_set((0x20, 0x20), (0x09, 0x0D))
-VOCABULARY, FREQUENT = 60_000, 500_000
-#: Ids from VOCABULARY on: an unknown plain word, one in capitals, one with symbols, one far too long; the start of a text.
-PLAIN, CAPITALS, SYMBOLS, LONG, START = range(VOCABULARY, VOCABULARY + 5)
+#: How many words and pairs every task is told; the others are joined.
+FREQUENT_WORDS, FREQUENT_PAIRS = 60_000, 500_000
+#: Shapes of words: plain, in capitals, with symbols, far too long.
+PLAIN, CAPITALS, SYMBOLS, LONG = range(4)
+#: Stands before the first word of a text.
+START = np.uint64(0x5354415254)
 UPPER = np.isin(np.arange(256), np.arange(65, 91))
 SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#$%&*+/<=>@\\^_`{|}~[]", np.uint8))
 #: Words of typical text that are added to each document, so that a few odd words condemn no short text.
 PRIOR_WORDS = 30
 
 
-def _counted(codes: np.ndarray) -> pa.RecordBatch:
-    code, n = np.unique(codes, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(code.view(np.int64)), pa.array(n)], ["code", "n"])
-
-
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield _counted(np.concatenate([W.scan(part.column("text"), WORD, W.EXACT_CODE).code for part in W.slices(batch, "text")] or [np.empty(0, np.uint64)]))
-
-
-def _bigrams(texts: pa.Array, vocabulary: np.ndarray) -> tuple[W.Words, np.ndarray]:
-    """Each word with the one before it, as ``before << 20 | word``."""
+def _pairs(texts: pa.Array) -> tuple[W.Words, np.ndarray, np.ndarray]:
+    """All words, the code of the one before each, and their shapes."""
     words = W.scan(texts, WORD, W.EXACT_CODE)
-    at = np.minimum(np.searchsorted(vocabulary, words.code), len(vocabulary) - 1)
     of_kind = [np.append(0, np.cumsum(kind[words.data])) for kind in (UPPER, SYMBOL)]
     upper, symbols = (total[words.end] - total[words.start] for total in of_kind)
     shape = np.select([words.end - words.start > 60, symbols > 0, upper > 1], [LONG, SYMBOLS, CAPITALS], PLAIN)
-    word = np.where(vocabulary[at] == words.code, at, shape)
-    before = np.append(START, word[:-1])[: len(word)]
+    before = np.append(START, words.code[:-1])[: len(words.code)]
     before[words.first[:-1][np.diff(words.first) > 0]] = START
-    return words, before << 20 | word
+    return words, before, shape
 
 
-def _bigram_counts(vocabulary):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield _counted(np.concatenate([_bigrams(part.column("text"), vocabulary.value)[1] for part in W.slices(batch, "text")] or [np.empty(0, np.int64)]))
+def _pair_code(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return W.mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
 
-    return run
 
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part in W.slices(batch, "text"):
+            words, before, shape = _pairs(part.column("text"))
+            code = _pair_code(before, words.code)
+            _, first, n = np.unique(code, return_index=True, return_counts=True)
+            columns = [c[first].view(np.int64) for c in (before, words.code)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(shape[first].astype(np.int64)), pa.array(n)], ["before", "word", "shape", "n"])
 
-class Model:
-    """The part of the bigram model that has a fixed size."""
-
-    def __init__(self, counts: DataFrame, vocabulary: np.ndarray):
-        seen = counts.select(F.shiftright("code", 20).alias("before"), F.col("code").bitwiseAND((1 << 20) - 1).alias("word"), "n")
-        kinds = dict(counts.where("n <= 4").groupBy("n").count().collect())
-        n = [kinds.get(i, 0) + 1 for i in range(1, 5)]
-        share = n[0] / (n[0] + 2 * n[1])
-        #: What is taken from counts of 0, 1, 2 and more.
-        self.discount = np.array([0.0] + [min(i - 0.05, max(0.05, i - (i + 1) * share * n[i] / n[i - 1])) for i in (1, 2, 3)])
-        size = START + 1
-        context = seen.groupBy("before").agg(F.sum("n").alias("n"), *(F.count_if(F.least("n", F.lit(3)) == i).alias(f"n{i}") for i in (1, 2, 3))).toArrow().to_pandas()
-        total, kept = np.ones(size), np.ones(size)
-        total[context["before"]] = context["n"]
-        kept[context["before"]] = sum(self.discount[i] * context[f"n{i}"] for i in (1, 2, 3)) / context["n"]
-        follows = seen.groupBy("word").count().toArrow().to_pandas()
-        kinds_before = np.zeros(size)
-        kinds_before[follows["word"]] = follows["count"]
-        self.vocabulary, self.total, self.kept = vocabulary, total, kept
-        self.lower = (np.maximum(kinds_before - 0.5, 0) + 0.5 * (kinds_before > 0).sum() / size + 1e-3) / (kinds_before.sum() + 1)
-        frequent = most_frequent(counts.where("n > 1"), FREQUENT).toArrow().to_pandas().sort_values("code")
-        self.frequent = np.append(frequent["code"].to_numpy(np.int64), np.iinfo(np.int64).max)
-        self.frequent_n = np.append(frequent["n"].to_numpy(np.int64), 0)
-
-    def log_chance(self, bigram: np.ndarray, n: np.ndarray) -> np.ndarray:
-        """log P(word | before), given how often trusted text has the bigram."""
-        before, word = bigram >> 20, bigram & (1 << 20) - 1
-        return np.log(np.maximum(n - self.discount[np.minimum(n, 3)], 0) / self.total[before] + self.kept[before] * self.lower[word])
+
+def _with_code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        before, word = (batch.column(c).to_numpy().view(np.uint64) for c in ("before", "word"))
+        yield pa.RecordBatch.from_arrays([pa.array(_pair_code(before, word).view(np.int64)), batch.column("n"), batch.column("gain")], ["code", "n", "gain"])
+
+
+class Frequent(NamedTuple):
+    """What every task is told: log probabilities of unseen words by shape, and sorted codes with their gains."""
+
+    unseen: np.ndarray
+    words: np.ndarray
+    word_gains: np.ndarray
+    pairs: np.ndarray
+    pair_gains: np.ndarray
+
+
+def _sorted_gains(gains: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    rows = gains.select("code", "gain").toArrow().to_pandas()
+    code = np.append(rows["code"].to_numpy(np.int64).view(np.uint64), np.uint64(2**64 - 1))
+    order = np.argsort(code, kind="stable")
+    return code[order], np.append(rows["gain"].to_numpy(np.float64), 0.0)[order]
+
+
+def learn(scratch: Scratch, texts: DataFrame) -> tuple[Frequent, DataFrame]:
+    """The frequent part of the model, and ``(code, gain)`` of all its words and pairs."""
+    counted = texts.mapInArrow(_pair_counts, "before long, word long, shape long, n long")
+    pairs = scratch.save(counted.groupBy("before", "word", "shape").agg(F.sum("n").alias("n")), "pairs")
+    kinds = dict(pairs.where("n <= 4").groupBy("n").count().collect())
+    n = [kinds.get(i, 0) + 1 for i in range(1, 5)]
+    share = n[0] / (n[0] + 2 * n[1])
+    #: What is taken from counts of 1, 2 and more, for pairs not seen.
+    taken = [min(i - 0.05, max(0.05, i - (i + 1) * share * n[i] / n[i - 1])) for i in (1, 2, 3)]
+    discount = F.when(F.col("n") == 1, taken[0]).when(F.col("n") == 2, taken[1]).otherwise(taken[2])
+
+    words = scratch.save(pairs.groupBy(F.col("word").alias("code"), "shape").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")), "words")
+    known, total_kinds, total = words.agg(F.count_if(F.col("n") > 1), F.sum("kinds"), F.sum("n")).first()
+    once = dict(words.where("n = 1").groupBy("shape").count().collect())
+    unseen = np.array([np.log((once.get(shape, 0) + 0.5) / ((total or 0) + 2) / (known + 1)) for shape in range(4)])
+
+    contexts = pairs.groupBy(F.col("before").alias("code")).agg(F.sum("n").alias("followed"), F.sum(discount).alias("held"))
+    start = F.col("code") == int(START)
+    stats = words.where("n > 1").join(contexts, "code", "full").where(F.col("n").isNotNull() | start)
+    lower = (F.col("kinds") - 0.5) / F.lit(float(total_kinds or 1))
+    # The end of a text counts as a word that never followed, so every word has a follower.
+    gain = F.log(lower) + F.coalesce(F.log(F.col("held") / F.col("followed")), F.lit(0.0)) - F.element_at(F.array(*map(F.lit, unseen.tolist())), (F.col("shape") + 1).cast("int"))
+    stats = scratch.save(stats.select("code", F.when(start, 1 << 60).otherwise(F.col("n")).alias("n"), lower.alias("lower"), "held", gain.alias("gain")), "stats")
+    often = scratch.save(most_frequent(stats, FREQUENT_WORDS), "often")
+
+    def look_up(rows: DataFrame, key: str, value: str) -> DataFrame:
+        """``rows`` with ``value`` of the known word in ``key``; only rows of rare words are moved."""
+        listed = F.broadcast(often.select(F.col("code").alias(key), value))
+        return rows.join(listed, key).unionByName(rows.join(listed, key, "left_anti").join(stats.select(F.col("code").alias(key), value), key))
+
+    found = look_up(look_up(pairs.select("before", "word", "n"), "before", "held"), "word", "lower")
+    pair_gain = F.log1p((F.col("n") - discount) / (F.col("held") * F.col("lower")))
+    pair_gains = scratch.save(found.select("before", "word", "n", pair_gain.alias("gain")).mapInArrow(_with_code, "code long, n long, gain double"), "pair-gains")
+    scratch.drop("pairs", "words")
+    word_gains = stats.where("gain is not null")
+    frequent = Frequent(unseen, *_sorted_gains(often.where("gain is not null")), *_sorted_gains(most_frequent(pair_gains.where("n > 1"), FREQUENT_PAIRS)))
+    return frequent, word_gains.select("code", "gain").union(pair_gains.select("code", "gain"))
 
 
 def _frequent_part(model):
-    """Per text its words and what frequent bigrams add to its log probability; each rare bigram as a row to look up."""
+    """Per text its words and what frequent words and pairs add to its log probability; the codes of all others to look up."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m: Model = model.value
+        m: Frequent = model.value
         number = 0
         for batch in batches:
             for part in W.slices(batch, "text"):
-                words, bigram = _bigrams(part.column("text"), m.vocabulary)
-                at = np.searchsorted(m.frequent, bigram)
-                known = m.frequent[at] == bigram
-                # Unseen until the join says otherwise.
-                chance = m.log_chance(bigram, np.where(known, m.frequent_n[at], 0))
+                words, before, shape = _pairs(part.column("text"))
+                chance, codes, rows = m.unseen[shape], [], []
+                for code, listed, gains in ((words.code, m.words, m.word_gains), (_pair_code(before, words.code), m.pairs, m.pair_gains)):
+                    at = np.searchsorted(listed, code)
+                    told = listed[at] == code
+                    chance = chance + np.where(told, gains[at], 0)
+                    codes.append(code[~told])
+                    rows.append(words.row[~told])
                 total = np.bincount(words.row, chance, part.num_rows)
-                rare = ~known
+                row = np.concatenate(rows)
+                rare = np.concatenate(codes)[np.argsort(row, kind="stable")].view(np.int64)
+                first = pa.array(np.append(0, np.cumsum(np.bincount(row, minlength=part.num_rows))), pa.int32())
                 key = part.column("task")[0].as_py() << 32 | number
                 number += 1
-                first = pa.array(np.append(0, np.cumsum(np.bincount(words.row[rare], minlength=part.num_rows))), pa.int32())
-                rows = [part.column("id"), part.column("lang"), pa.array(np.full(part.num_rows, key)), pa.array(np.arange(part.num_rows)), pa.array(np.diff(words.first)), pa.array(total), pa.ListArray.from_arrays(first, pa.array(bigram[rare]))]
-                yield pa.RecordBatch.from_arrays(rows, ["id", "lang", "slice", "row", "n_words", "log_chance", "rare"])
-
-    return run
-
-
-def _gain(model):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m: Model = model.value
-        for batch in batches:
-            code, n = batch.column("code").to_numpy(), batch.column("n").to_numpy()
-            yield pa.RecordBatch.from_arrays([batch.column("code"), pa.array(m.log_chance(code, n) - m.log_chance(code, np.zeros_like(n)))], ["code", "gain"])
+                columns = [part.column("id"), part.column("lang"), pa.array(np.full(part.num_rows, key)), pa.array(np.arange(part.num_rows)), pa.array(np.diff(words.first)), pa.array(total), pa.ListArray.from_arrays(first, pa.array(rare))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "lang", "slice", "row", "n_words", "log_chance", "rare"])
 
     return run
 
@@ -144,18 +169,11 @@ def judge(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col:
     test = F.pmod(F.xxhash64("id"), F.lit(5)) == 0
     learned = docs.join(bounded_side(trusted.where(~test)), "id", "left_semi").select("text")
 
-    known = learned.mapInArrow(_word_counts, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where("n > 1")
-    known = most_frequent(scratch.save(known, "words"), VOCABULARY - 1).toArrow().to_pandas()["code"].to_numpy(np.int64).view(np.uint64)
-    vocabulary = np.sort(np.append(known, np.uint64(2**64 - 1)))[:VOCABULARY]
-    counts = learned.mapInArrow(_bigram_counts(spark.sparkContext.broadcast(vocabulary)), "code long, n long")
-    counts = scratch.save(counts.groupBy("code").agg(F.sum("n").alias("n")), "counts")
-    model = Model(counts, vocabulary)
-    shared = spark.sparkContext.broadcast(model)
+    frequent, gains = learn(scratch, learned)
+    shared = spark.sparkContext.broadcast(frequent)
 
     schema = "id long, lang string, slice long, row long, n_words long, log_chance double, rare array<long>"
     scored = scratch.save(docs.withColumn("task", F.spark_partition_id().cast("long")).mapInArrow(_frequent_part(shared), schema), "scored")
-    listed = spark.createDataFrame(pa.table({"code": model.frequent}))
-    gains = counts.join(F.broadcast(listed), "code", "left_anti").mapInArrow(_gain(shared), "code long, gain double")
     looked_up = scored.select("slice", "row", F.explode("rare").alias("code")).join(gains, "code").groupBy("slice", "row").agg(F.sum("gain").alias("gain"))
     rows = scored.drop("rare").join(looked_up, ["slice", "row"], "left").withColumn("log_chance", F.col("log_chance") + F.coalesce("gain", F.lit(0.0)))
     rows = scratch.save(rows.select("id", "lang", "n_words", "log_chance"), "rows")

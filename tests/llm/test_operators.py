@@ -173,6 +173,20 @@ def test_scores_on_held_out_rows(spark):
     assert right > 0.85 * len(toxic)
 
 
+def test_rare_words_count_however_many_are_frequent(spark, monkeypatch):
+    """Invented words in place of real ones make a text worse, and what is joined adds up to what every task is told."""
+    texts = [" ".join(f"word{(i * k) % 211} and" for k in range(1, 40)) for i in range(1, 200)]
+    gibberish = " ".join(f"zq{k}x and" for k in range(1, 40))
+    rows = spark.createDataFrame([(i, t, "en") for i, t in enumerate([*texts, gibberish])], "doc_id long, text string, lang string")
+    trusted = rows.where(f"doc_id < {len(texts)}").select("doc_id")
+    told = {r["doc_id"]: (r["perplexity"], r["keep"]) for r in quality.judge(rows, trusted).collect()}
+    assert not told[len(texts)][1] and sum(keep for _, keep in told.values()) >= 0.97 * len(texts)
+    monkeypatch.setattr(quality, "FREQUENT_WORDS", 2)
+    monkeypatch.setattr(quality, "FREQUENT_PAIRS", 2)
+    joined = {r["doc_id"]: r["perplexity"] for r in quality.judge(rows, trusted).collect()}
+    assert joined == pytest.approx({i: p for i, (p, _) in told.items()})
+
+
 def test_without_labels_nothing_is_learned(spark, docs):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert {r["score"] for r in toxicity.score(docs, none).collect()} == {0.0}
