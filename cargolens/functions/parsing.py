@@ -44,5 +44,5 @@ def parse_amount(text: Column, dtype: str = "decimal(12,2)") -> Column:
 
 
 def amount_invalid(text: Column) -> Column:
-    """True when the text is present but not a plain decimal number."""
-    return text.isNotNull() & ~F.coalesce(F.trim(text).rlike(PLAIN_NUMBER), F.lit(False))
+    """True when the text is present but not a plain decimal number, or one too large to be an amount."""
+    return text.isNotNull() & parse_amount(text).isNull()

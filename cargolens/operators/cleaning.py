@@ -1,11 +1,11 @@
 """Validation, de-duplication and typing of raw order lines.
 
-A raw line is dropped to the rejects table when one of its keys is missing.
-Of the keyed lines sharing an ``order_item_id`` only the first in file order
-is considered (later copies, exact or conflicting, are re-sends). That first
-copy is then validated; a failing line goes to the rejects table with the
-first failed rule, the rest become the cleaned order items every table of
-the star is built from.
+A raw line that lacks one of its keys goes to the rejects table. Of the keyed
+lines sharing an ``order_item_id`` only the first in file order is considered
+(later copies, exact or conflicting, are re-sends). That first copy is then
+validated; a failing line goes to the rejects table with the first failed
+rule, the rest become the cleaned order items every table of the star is
+built from. One pass over the raw lines gives all of this.
 """
 
 from __future__ import annotations
@@ -58,26 +58,23 @@ def raw_line_json() -> Column:
 
 
 def first_copies(raw: DataFrame) -> DataFrame:
-    """Keyed lines, only the first copy of each ``order_item_id`` in file order.
+    """The first copy of each keyed line in file order, and every line that lacks a key.
 
     ``row_number() == 1`` is planned with a per-task group limit ahead of the
     shuffle: every scan task keeps one row per line id, so even a line
     re-sent so often that its copies are a third of the extract reaches the
-    shuffle as one row per task.
+    shuffle as one row per task. A line without keys is a group of its own.
     """
-    by_item = Window.partitionBy("order_item_id").orderBy("src_file", "src_row")
-    return (
-        raw.filter(has_keys())
-        .withColumn("_copy", F.row_number().over(by_item))
-        .filter(F.col("_copy") == 1)
-        .drop("_copy")
-    )
+    alone = F.when(~has_keys(), F.struct("src_file", "src_row"))
+    by_item = Window.partitionBy("order_item_id", alone).orderBy("src_file", "src_row")
+    return raw.withColumn("_copy", F.row_number().over(by_item)).filter(F.col("_copy") == 1).drop("_copy")
 
 
 def rejection_reason() -> Column:
-    """First failed validation rule of a keyed first copy, null when the line is valid."""
+    """First failed validation rule of a line, null when the line is valid."""
     return (
-        F.when(parse_wallclock(F.col("order_date")).isNull(), "bad_order_date")
+        F.when(~has_keys(), "missing_key")
+        .when(parse_wallclock(F.col("order_date")).isNull(), "bad_order_date")
         .when(wallclock_invalid(F.col("shipping_date")), "bad_shipping_date")
         .when(parse_int_text(F.col("quantity")).isNull(), "bad_quantity")
         .when(amount_invalid(F.col("sales")) | amount_invalid(F.col("benefit_per_order")), "bad_amount")
@@ -137,14 +134,9 @@ def cleaned_items(validated: DataFrame) -> DataFrame:
     return validated.filter(F.col("reason").isNull()).select(*ITEM_COLUMNS)
 
 
-def missing_key_rejects(raw: DataFrame) -> DataFrame:
-    return raw.filter(~has_keys()).select("order_item_id", F.lit("missing_key").alias("reason"), raw_line_json().alias("raw_line"))
-
-
-def quarantined_lines(raw: DataFrame, validated: DataFrame) -> DataFrame:
+def quarantined_lines(validated: DataFrame) -> DataFrame:
     """Rejected raw lines with the first failed rule and the raw values as JSON."""
-    invalid = validated.filter(F.col("reason").isNotNull()).select("order_item_id", "reason", "raw_line")
-    return missing_key_rejects(raw).unionByName(invalid)
+    return validated.filter(F.col("reason").isNotNull()).select("order_item_id", "reason", "raw_line")
 
 
 def clean_order_items(raw: DataFrame) -> DataFrame:
@@ -153,27 +145,18 @@ def clean_order_items(raw: DataFrame) -> DataFrame:
 
 
 def quarantine_order_items(raw: DataFrame) -> DataFrame:
-    return quarantined_lines(raw, validate_lines(first_copies(raw)))
+    return quarantined_lines(validate_lines(first_copies(raw)))
 
 
 def load_counts(raw: DataFrame, validated: DataFrame) -> DataFrame:
     """One row of load counts: lines read, re-sent copies removed, rejected and loaded.
 
-    Two global aggregates joined as single rows; both are partial-aggregated
-    in every task.
+    Counting all raw lines needs no column, so it reads file footers only.
     """
-    raw_counts = raw.agg(
-        F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(has_keys()).alias("keyed_lines"),
-        F.count_if(~has_keys()).alias("missing_key_lines"),
-    )
-    first_counts = validated.agg(
-        F.count(F.lit(1)).alias("first_copies"),
-        F.count_if(F.col("reason").isNotNull()).alias("invalid_lines"),
-    )
-    return raw_counts.crossJoin(first_counts).select(
+    judged = validated.agg(F.count(F.lit(1)).alias("judged"), F.count("reason").alias("rejected"))
+    return raw.agg(F.count(F.lit(1)).alias("lines_read")).crossJoin(judged).select(
         F.col("lines_read").cast("long"),
-        (F.col("keyed_lines") - F.col("first_copies")).cast("long").alias("duplicates_removed"),
-        (F.col("missing_key_lines") + F.col("invalid_lines")).cast("long").alias("lines_rejected"),
-        (F.col("first_copies") - F.col("invalid_lines")).cast("long").alias("lines_loaded"),
+        (F.col("lines_read") - F.col("judged")).cast("long").alias("duplicates_removed"),
+        F.col("rejected").cast("long").alias("lines_rejected"),
+        (F.col("judged") - F.col("rejected")).cast("long").alias("lines_loaded"),
     )

@@ -15,6 +15,17 @@ from pyspark.sql import functions as F
 # Defaults applied to counted stock rows with missing settings.
 INVENTORY_DEFAULTS = {"reorder_point": 50, "safety_stock": 10, "lead_time_days": 5}
 
+# What customers, products and orders take from their first line, and what orders sum up.
+CUSTOMER_FIELDS = [
+    "customer_fname", "customer_lname", "customer_segment", "customer_city", "customer_state", "customer_country", "customer_zipcode",
+]
+PRODUCT_FIELDS = ["category_id", "category_name", "product_name", "product_price", "product_status", "product_description"]
+ORDER_FIELDS = [
+    "customer_id", "product_id", "order_ts", "order_status", "payment_type",
+    "shipping_ts", "shipping_mode", "days_real", "days_scheduled", "delivery_status", "late_delivery_risk",
+]
+ORDER_SUMS = ["quantity", "sales", "profit"]
+
 
 def first_per_key(items: DataFrame, key: str, order_col: str = "order_item_id") -> DataFrame:
     """The row with the lowest ``order_col`` per ``key``.
@@ -30,9 +41,50 @@ def first_per_key(items: DataFrame, key: str, order_col: str = "order_item_id")
 # ---------------------------------------------------------------- operational
 
 
-def customers_table(items: DataFrame) -> DataFrame:
-    first = first_per_key(items, "customer_id")
-    return first.select(
+def customer_state(items: DataFrame) -> DataFrame:
+    """The first line of each customer, as far as the customers table needs it."""
+    return first_per_key(items, "customer_id").select("customer_id", "order_item_id", *CUSTOMER_FIELDS)
+
+
+def product_state(items: DataFrame) -> DataFrame:
+    """The first line of each product, as far as the products table needs it."""
+    return first_per_key(items, "product_id").select("product_id", "order_item_id", *PRODUCT_FIELDS)
+
+
+def order_state(items: DataFrame) -> DataFrame:
+    """Per order its first line's fields and the sums over its lines.
+
+    Sums are a hash aggregation and first lines a group-limited window, both
+    by order, so the join adds no shuffle.
+    """
+    first = first_per_key(items, "order_id").select("order_id", "order_item_id", *ORDER_FIELDS)
+    sums = items.groupBy("order_id").agg(
+        F.sum(F.col("quantity").cast("long")).alias("quantity"), F.sum("sales").alias("sales"), F.sum("profit").alias("profit")
+    )
+    return first.join(sums, "order_id")
+
+
+def merge_state(stored: DataFrame, added: DataFrame, key: str) -> DataFrame:
+    """``stored`` with the state of further lines: the lower line id gives the fields, sums add up.
+
+    The result does not depend on how lines were divided or on their order,
+    so it equals the state of all lines together.
+    """
+    sums = [c for c in ORDER_SUMS if c in stored.columns]
+    fields = [c for c in stored.columns if c != key and c not in sums]
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        return df.select(key, F.struct(*fields).alias(f"{name}_first"), *[F.col(c).alias(f"{name}_{c}") for c in sums])
+
+    old, new = F.col("old_first"), F.col("new_first")
+    first = F.when(old.isNull() | (new["order_item_id"] < old["order_item_id"]), new).otherwise(old)
+    both = side(stored, "old").join(side(added, "new"), key, "full").withColumn("first", first)
+    total = {c: F.coalesce(F.col(f"old_{c}") + F.col(f"new_{c}"), F.col(f"old_{c}"), F.col(f"new_{c}")) for c in sums}
+    return both.select(*[F.col(c) if c == key else (total[c].cast(stored.schema[c].dataType) if c in sums else F.col(f"first.{c}")).alias(c) for c in stored.columns])
+
+
+def customers_table(state: DataFrame) -> DataFrame:
+    return state.select(
         "customer_id",
         F.col("customer_fname").alias("fname"),
         F.col("customer_lname").alias("lname"),
@@ -44,9 +96,8 @@ def customers_table(items: DataFrame) -> DataFrame:
     )
 
 
-def products_table(items: DataFrame) -> DataFrame:
-    first = first_per_key(items, "product_id")
-    return first.select(
+def products_table(state: DataFrame) -> DataFrame:
+    return state.select(
         "product_id",
         "category_id",
         "category_name",
@@ -57,29 +108,17 @@ def products_table(items: DataFrame) -> DataFrame:
     )
 
 
-def orders_rollup(items: DataFrame) -> DataFrame:
-    """One row per order: summed quantity and money, other fields from its first line.
-
-    A single hash aggregation (partial sums in every task); the first line's
-    fields ride along as ``min_by`` on the line id.
-    """
-    first = F.col("order_item_id")
-    return items.groupBy("order_id").agg(
-        F.min_by("customer_id", first).alias("customer_id"),
-        F.min_by("product_id", first).alias("product_id"),
-        F.sum(F.col("quantity").cast("long")).alias("quantity"),
-        F.sum("sales").alias("sales"),
-        F.sum("profit").alias("profit"),
-        F.min_by("order_ts", first).alias("order_date"),
-        F.min_by("order_status", first).alias("order_status"),
-        F.min_by("payment_type", first).alias("payment_type"),
+def orders_rollup(state: DataFrame) -> DataFrame:
+    """One row per order: summed quantity and money, other fields from its first line."""
+    return state.select(
+        "order_id", "customer_id", "product_id", "quantity", "sales", "profit",
+        F.col("order_ts").alias("order_date"), "order_status", "payment_type",
     )
 
 
-def shipments_table(items: DataFrame) -> DataFrame:
+def shipments_table(state: DataFrame) -> DataFrame:
     """One shipment per order from its first line; the order id doubles as shipment id."""
-    first = first_per_key(items, "order_id")
-    return first.select(
+    return state.select(
         F.col("order_id").alias("shipment_id"),
         "order_id",
         F.col("shipping_ts").alias("shipping_date"),

@@ -29,7 +29,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from cargolens.operators import cleaning, star
 from cargolens.session import HadoopFS, current_marker, publish_marker, work_root
-from cargolens.sources.tables import read_raw_order_lines, read_table, table_path
+from cargolens.sources.tables import read_order_lines_at, read_raw_order_lines, read_table, table_path
 
 # Inputs of a full load.
 LOAD_INPUTS = ("order_lines_raw", "inventory_snapshot", "supplier_registry", "warehouse_registry")
@@ -135,7 +135,8 @@ def _write_fact(df: DataFrame, path: str) -> None:
 
     Range partitioning on (date_id, fact_id) gives evenly sized tasks that
     each write a contiguous run of days, so a busy month is split over many
-    tasks instead of landing in one.
+    tasks instead of landing in one. Without rows there are no partitions;
+    one file without rows then keeps the schema.
     """
     (
         df.repartitionByRange("date_id", "fact_id")
@@ -144,6 +145,8 @@ def _write_fact(df: DataFrame, path: str) -> None:
         .partitionBy("year", "month")
         .parquet(path)
     )
+    if not any(name.startswith("year=") for name in HadoopFS(df.sparkSession, path).names(path)):
+        df.sparkSession.createDataFrame([], df.schema).write.mode("append").parquet(path)
 
 
 def _parallel(jobs: dict) -> dict:
@@ -153,78 +156,143 @@ def _parallel(jobs: dict) -> dict:
         return {name: f.result() for name, f in futures.items()}
 
 
-def build_tables(spark: SparkSession, source_dir: str, root: str) -> dict[str, int]:
-    """Write every table of a load into ``root`` and return their row counts.
+def seen_lines(base: Star) -> DataFrame:
+    """Ids of the keyed lines a version has judged, whether loaded or rejected."""
+    rejected = base.order_line_rejects.where(F.col("reason") != "missing_key")
+    return base.items().select("order_item_id").unionByName(rejected.select("order_item_id"))
 
-    Tables that do not depend on each other are written as concurrent jobs,
-    in four waves: validated first copies; cleaned items, rejects, counts and
-    the registry-based tables; everything built from the cleaned items; the
-    dimensions derived from the operational tables.
-    """
-    raw = read_raw_order_lines(spark, source_dir)
 
-    def read(name: str) -> DataFrame:
-        return spark.read.parquet(f"{root}/{name}")
+def new_lines(judged: DataFrame, raw: DataFrame, base: Star) -> DataFrame:
+    """Judged lines of a delivery that no earlier one brought.
+
+    Line ids mostly rise from delivery to delivery, so the range of the new
+    ids lets the scan of the known ones skip most of its row groups. Lines
+    without keys are always new.
+    """
+    low, high = raw.agg(F.min("order_item_id"), F.max("order_item_id")).first()
+    known = seen_lines(base).where(F.col("order_item_id").between(low, high)).withColumnRenamed("order_item_id", "_line")
+    line = F.when(F.coalesce(F.col("reason") != "missing_key", F.lit(True)), F.col("order_item_id"))
+    return judged.withColumn("_line", line).join(known, "_line", "left_anti").drop("_line")
 
-    _write(cleaning.validate_lines(cleaning.first_copies(raw)), f"{root}/_stage/validated")
-    validated = read("_stage/validated")
 
+def registry_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    """Tables that come from the supplier and warehouse registries and the stock snapshot."""
     suppliers = star.suppliers_table(read_table(spark, source_dir, "supplier_registry"))
     warehouses = star.warehouses_table(read_table(spark, source_dir, "warehouse_registry"))
-    wave2 = {
-        "_stage/order_items": cleaning.cleaned_items(validated),
-        "_stage/load_counts": cleaning.load_counts(raw, validated),
-        "order_line_rejects": cleaning.quarantined_lines(raw, validated),
+    return {
         "suppliers": suppliers,
         "warehouses": warehouses,
         "inventory": star.inventory_table(read_table(spark, source_dir, "inventory_snapshot")),
         "dim_supplier": star.dim_supplier(suppliers),
         "dim_warehouse": star.dim_warehouse(warehouses),
     }
-    _parallel({name: (lambda n=name, df=df: _write(df, f"{root}/{n}")) for name, df in wave2.items()})
 
-    items = read("_stage/order_items")
-    wave3 = {
-        "customers": star.customers_table(items),
-        "products": star.products_table(items),
-        "orders": star.orders_rollup(items),
-        "shipments": star.shipments_table(items),
-        "dim_shipping": star.dim_shipping(items),
-        "dim_date": star.dim_date(items),
-    }
-    jobs = {name: (lambda n=name, df=df: _write(df, f"{root}/{n}")) for name, df in wave3.items()}
-    jobs["fact_order"] = lambda: _write_fact(star.fact_order(items), f"{root}/fact_order")
-    _parallel(jobs)
 
-    wave4 = {"dim_customer": star.dim_customer(read("customers")), "dim_product": star.dim_product(read("products"))}
-    _parallel({name: (lambda n=name, df=df: _write(df, f"{root}/{n}")) for name, df in wave4.items()})
-    return _parallel({name: (lambda n=name: read(n).count()) for name in PUBLISHED_TABLES})
+# Tables that only grow: a delivery adds a folder to them.
+GROWING_TABLES = ("_stage/order_items", "order_line_rejects", "fact_order")
 
 
-def etl_star_build(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
-    """Full refresh of a warehouse folder from the extract in ``source_dir``.
+def build_tables(spark: SparkSession, raw: DataFrame, registries: dict[str, DataFrame], root: str, base: Star | None = None) -> dict[str, list[str]]:
+    """Write the tables that ``raw`` lines lead to into ``root``; returns every table's folders.
 
-    Appends a RUNNING log row, writes every table into a new run folder,
-    publishes it atomically and closes the log row as SUCCESS (or FAILED with
-    the first 500 characters of the error, leaving the previous version
-    published). Returns one row per written table with its row count.
+    With a ``base`` version the lines are a further delivery: its growing
+    tables get a folder each, its per-key state is merged with that of the new
+    lines, and no earlier raw line is read. Independent tables are written as
+    concurrent jobs, in four waves: judged first copies; new items, rejects,
+    counts and registry tables; state, calendar, shipping and fact; the tables
+    that are projections of the state.
     """
+
+    def read(name: str) -> DataFrame:
+        return spark.read.parquet(f"{root}/{name}")
+
+    def write(tables: dict[str, DataFrame]) -> None:
+        _parallel({name: (lambda n=name, df=df: _write_any(n, df, f"{root}/{n}")) for name, df in tables.items()})
+
+    judged = cleaning.validate_lines(cleaning.first_copies(raw))
+    write({"_stage/validated": judged if base is None else new_lines(judged, raw, base)})
+    validated = read("_stage/validated")
+    write({
+        "_stage/order_items": cleaning.cleaned_items(validated),
+        "_stage/load_counts": cleaning.load_counts(raw, validated),
+        "order_line_rejects": cleaning.quarantined_lines(validated),
+        **registries,
+    })
+
+    items = read("_stage/order_items")
+    state = {"_state/customers": star.customer_state(items), "_state/products": star.product_state(items), "_state/orders": star.order_state(items)}
+    found = {"dim_shipping": star.dim_shipping(items), "dim_date": star.dim_date(items)}
+    if base is not None:
+        keys = {"_state/customers": "customer_id", "_state/products": "product_id", "_state/orders": "order_id"}
+        state = {name: star.merge_state(base.table(name), df, keys[name]) for name, df in state.items()}
+        found = {name: base.table(name).unionByName(df).dropDuplicates([df.columns[0]]) for name, df in found.items()}
+    write({**state, **found, "fact_order": star.fact_order(items)})
+
+    customers, products, orders = (read(name) for name in state)
+    write({
+        "customers": star.customers_table(customers), "dim_customer": star.dim_customer(star.customers_table(customers)),
+        "products": star.products_table(products), "dim_product": star.dim_product(star.products_table(products)),
+        "orders": star.orders_rollup(orders), "shipments": star.shipments_table(orders),
+    })
+    written = [*registries, *state, *found, *GROWING_TABLES, "customers", "dim_customer", "products", "dim_product", "orders", "shipments"]
+    folders = {name: base.paths(name) for name in ALL_TABLES} if base is not None else {}
+    for name in written:
+        earlier = folders.get(name, []) if name in GROWING_TABLES else []
+        folders[name] = [*earlier, f"{root}/{name}"]
+    return folders
+
+
+def _load(spark: SparkSession, target: str, raw: DataFrame, registries: dict[str, DataFrame], base: Star | None = None, delivery: str | None = None) -> Star:
+    """One logged run of ``build_tables``, published as a whole or not at all."""
     run_id = f"{_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    started = _now()
-    log = {"run_id": run_id, "status": "RUNNING", "started_at": started}
+    log = {"run_id": run_id, "status": "RUNNING", "started_at": _now()}
     _append_log(spark, target, log)
     root = f"{target}/runs/{run_id}"
     try:
-        counts = build_tables(spark, source_dir, root)
+        manifest = build_tables(spark, raw, registries, root, base)
+        if delivery is not None:
+            manifest[DELIVERIES] = [*((base.manifest or {}).get(DELIVERIES, []) if base else []), delivery]
         load = spark.read.parquet(f"{root}/_stage/load_counts").first().asDict()
+        HadoopFS(spark, target).write_new(f"{root}/_manifest.json", json.dumps(manifest))
         publish_marker(spark, target, run_id)
     except Exception as exc:
         _append_log(spark, target, {**log, "status": "FAILED", "finished_at": _now(), "error_message": str(exc)[:500]})
         raise
     _append_log(spark, target, {**log, **load, "status": "SUCCESS", "finished_at": _now()})
-    return spark.createDataFrame(
-        [(name, int(counts[name])) for name in PUBLISHED_TABLES], "table_name string, row_count bigint"
-    )
+    return Star(spark, target, run_id, manifest)
+
+
+def etl_star_build(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
+    """Full refresh of a warehouse folder from the extract in ``source_dir``.
+
+    Appends a RUNNING log row, writes every table into a new run folder,
+    publishes it atomically and closes the log row as SUCCESS (or FAILED with
+    the first 500 characters of the error, leaving the previous version
+    published). Returns one row per written table with its row count.
+    """
+    built = _load(spark, target, read_raw_order_lines(spark, source_dir), registry_tables(spark, source_dir))
+    counts = _parallel({name: (lambda n=name: built.table(n).count()) for name in PUBLISHED_TABLES})
+    return spark.createDataFrame([(name, int(counts[name])) for name in PUBLISHED_TABLES], "table_name string, row_count bigint")
+
+
+def load_delivery(spark: SparkSession, lines_path: str, target: str, registries_dir: str | None = None) -> Star:
+    """Add a delivery of order lines to the warehouse in ``target`` and publish the result.
+
+    ``lines_path`` is a parquet file or folder of raw lines. After any number
+    of deliveries the tables equal a full load of all their lines, in
+    delivery order; only the new lines are read, and the fact's existing files
+    stay. The first delivery needs ``registries_dir``, the folder of the
+    registries and the stock snapshot; a later one may name it to refresh
+    their tables. A delivery that is already part of the published version
+    changes nothing, so a failed run can simply be repeated.
+    """
+    base = current_star(spark, target)
+    if base is not None and lines_path in (base.manifest or {}).get(DELIVERIES, []):
+        return base
+    if base is None and registries_dir is None:
+        raise ValueError("the first delivery needs the folder of the registries")
+    registries = registry_tables(spark, registries_dir) if registries_dir else {}
+    return _load(spark, target, read_order_lines_at(spark, lines_path), registries, base, lines_path)
 
 
 def current_star(spark: SparkSession, target: str) -> Star | None:
@@ -236,7 +304,10 @@ def current_star(spark: SparkSession, target: str) -> Star | None:
     return Star(spark, target, run_id, json.loads(manifest) if manifest else None)
 
 
-ALL_TABLES = PUBLISHED_TABLES + ("_stage/order_items",)
+STATE_TABLES = ("_state/customers", "_state/products", "_state/orders")
+ALL_TABLES = PUBLISHED_TABLES + ("_stage/order_items",) + STATE_TABLES
+# Manifest entry that lists the deliveries a version holds.
+DELIVERIES = "_deliveries"
 
 
 def publish_version(
@@ -310,19 +381,11 @@ def open_star(spark: SparkSession, source_dir: str) -> Star:
 def clear_warehouse(spark: SparkSession, star_: Star) -> DataFrame:
     """Publish a new version whose seven star tables are empty (same schemas).
 
-    Operational tables are carried over unchanged; the previous version
-    stays readable under its own run folder.
+    The other tables are shared with the version before, which stays
+    readable under its own run folder.
     """
-    run_id = f"{_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}-cleared"
-    root = f"{star_.target}/runs/{run_id}"
-    for name in PUBLISHED_TABLES + ("_stage/order_items",):
-        df = star_.table(name)
-        if name in STAR_TABLES:
-            df = df.limit(0)
-        # Empty tables are written unpartitioned: one schema-only file keeps them readable.
-        _write(df, f"{root}/{name}")
-    publish_marker(spark, star_.target, run_id)
-    cleared = Star(spark, star_.target, run_id)
+    empty = {name: star_.table(name).limit(0) for name in STAR_TABLES}
+    cleared = publish_version(spark, star_, star_.target, empty, tag="cleared")
     return spark.createDataFrame(
         [(name, cleared.table(name).count()) for name in STAR_TABLES], "table_name string, row_count bigint"
     )

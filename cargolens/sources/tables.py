@@ -138,14 +138,19 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_raw_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Raw order lines plus their position in the extract.
+    """Raw order lines of an extract plus their position in it."""
+    return read_order_lines_at(spark, table_path(source_dir, "order_lines_raw"))
+
+
+def read_order_lines_at(spark: SparkSession, path: str) -> DataFrame:
+    """Raw order lines of one parquet file or folder, plus their position.
 
     ``src_file`` and ``src_row`` (file path and row index within the file)
     give the file order that decides which copy of a re-sent line is first.
     They come from the parquet reader's metadata, so they do not depend on
     how the scan is split into tasks.
     """
-    df = spark.read.schema(ORDER_LINES_RAW).parquet(table_path(source_dir, "order_lines_raw"))
+    df = spark.read.schema(ORDER_LINES_RAW).parquet(path)
     return df.select(
         *RAW_COLUMNS,
         F.col("_metadata.file_path").alias("src_file"),

@@ -38,7 +38,7 @@ def test_validation_reasons_and_first_copy(spark):
     ]
     raw = _raw(spark, rows)
     validated = cleaning.validate_lines(cleaning.first_copies(raw))
-    reasons = {r.order_item_id: r.reason for r in cleaning.quarantined_lines(raw, validated).collect()}
+    reasons = {r.order_item_id: r.reason for r in cleaning.quarantined_lines(validated).collect()}
     assert reasons == {2: "missing_key", 3: "bad_order_date", 4: "bad_shipping_date", 6: "bad_quantity", 7: "bad_amount", 8: "bad_amount"}
     items = {r.order_item_id: r for r in cleaning.cleaned_items(validated).collect()}
     assert set(items) == {1, 5, 9}
