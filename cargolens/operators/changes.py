@@ -324,6 +324,14 @@ def apply_order_changes(changes: DataFrame, orders: DataFrame, shipments: DataFr
     )
 
 
+def order_change_rejects(changes: DataFrame, orders: DataFrame) -> DataFrame:
+    """Changes without effect: of an order that does not exist, or to no status."""
+    known = orders.select("order_id", F.lit(True).alias("_known"))
+    reason = F.when(F.col("_known").isNull(), "unknown_order").when((F.col("change_type") == "status") & F.col("new_status").isNull(), "missing_status")
+    judged = changes.join(known, "order_id", "left").select("change_id", "order_id", reason.alias("reason"))
+    return judged.where(F.col("reason").isNotNull())
+
+
 def orders_after_changes(orders: DataFrame, outcome: DataFrame) -> DataFrame:
     o = outcome.select("order_id", "deleted", F.col("final_status").alias("_final"))
     j = orders.join(o, "order_id", "left").filter(~F.coalesce(F.col("deleted"), F.lit(False)))
@@ -340,15 +348,24 @@ def shipments_after_changes(shipments: DataFrame, outcome: DataFrame) -> DataFra
 SUPPLIER_FIELDS = ["supplier_name", "email", "phone", "rating", "status"]
 
 
-def supplier_upsert(registry: DataFrame, changes: DataFrame) -> DataFrame:
-    """Suppliers after applying changes in (changed_ts, change_id) order; ``is_new`` marks created ones."""
-    order = _pos("changed_ts", "change_id")
+def _placed_supplier_changes(registry: DataFrame, changes: DataFrame) -> DataFrame:
+    """Changes with their place in order and whether their supplier exists by then, created by its first named change at the latest."""
     known = registry.select("supplier_id", F.lit(True).alias("_known"))
-    c = changes.join(known, "supplier_id", "left").withColumn("_pos", order)
+    c = changes.join(known, "supplier_id", "left").withColumn("_pos", _pos("changed_ts", "change_id"))
     created = c.groupBy("supplier_id").agg(F.min(F.when(F.col("supplier_name").isNotNull(), F.col("_pos"))).alias("_created_at"))
-    c = c.join(created, "supplier_id").filter(
-        F.col("_known").isNotNull() | (F.col("_created_at").isNotNull() & (F.col("_pos") >= F.col("_created_at")))
-    )
+    applies = F.col("_known").isNotNull() | F.coalesce(F.col("_pos") >= F.col("_created_at"), F.lit(False))
+    return c.join(created, "supplier_id").withColumn("_applies", applies)
+
+
+def supplier_change_rejects(registry: DataFrame, changes: DataFrame) -> DataFrame:
+    """Changes of suppliers that did not exist yet and that they could not create."""
+    placed = _placed_supplier_changes(registry, changes)
+    return placed.where(~F.col("_applies")).select("change_id", "supplier_id", F.lit("unknown_supplier").alias("reason"))
+
+
+def supplier_upsert(registry: DataFrame, changes: DataFrame) -> DataFrame:
+    """Suppliers after applying changes in (changed_ts, change_id) order; ``is_new`` marks created ones."""
+    c = _placed_supplier_changes(registry, changes).where("_applies")
     latest = c.groupBy("supplier_id").agg(
         F.max("_known").alias("_known"),
         *[F.max_by(f, F.when(F.col(f).isNotNull(), F.col("_pos"))).alias(f"_new_{f}") for f in SUPPLIER_FIELDS],

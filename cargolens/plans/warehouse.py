@@ -19,9 +19,11 @@ import hashlib
 import json
 import time
 import uuid
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,12 +83,18 @@ class Star:
         return [f"{self.root}/{name}"]
 
     def table(self, name: str) -> DataFrame:
-        """All folders of a table as one DataFrame (each folder keeps its own partition discovery)."""
-        parts = [self.spark.read.parquet(p) for p in self.paths(name)]
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        """All folders of a table as one DataFrame.
+
+        A folder may be one partition of an earlier version's table; those of
+        one table folder are read together, with their partition values.
+        """
+        return self.read(self.paths(name))
+
+    def read(self, folders: list[str]) -> DataFrame:
+        by_table: dict[str, list[str]] = {}
+        for folder in folders:
+            by_table.setdefault(folder.split("/year=")[0], []).append(folder)
+        return reduce(DataFrame.unionByName, [self.spark.read.option("basePath", base).parquet(*parts) for base, parts in by_table.items()])
 
     def items(self) -> DataFrame:
         """Cleaned order items (internal superset of the published columns)."""
@@ -242,24 +250,34 @@ def build_tables(spark: SparkSession, raw: DataFrame, registries: dict[str, Data
     return folders
 
 
-def _load(spark: SparkSession, target: str, raw: DataFrame, registries: dict[str, DataFrame], base: Star | None = None, delivery: str | None = None) -> Star:
-    """One logged run of ``build_tables``, published as a whole or not at all."""
+def logged_run(spark: SparkSession, target: str, work: Callable[[str], tuple[Star, dict]]) -> Star:
+    """Run ``work(run_id)``, which publishes a version and returns it with its counts, under a row of the run log."""
     run_id = f"{_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     log = {"run_id": run_id, "status": "RUNNING", "started_at": _now()}
     _append_log(spark, target, log)
-    root = f"{target}/runs/{run_id}"
     try:
+        star_, counts = work(run_id)
+    except Exception as exc:
+        _append_log(spark, target, {**log, "status": "FAILED", "finished_at": _now(), "error_message": str(exc)[:500]})
+        raise
+    _append_log(spark, target, {**log, **counts, "status": "SUCCESS", "finished_at": _now()})
+    return star_
+
+
+def _load(spark: SparkSession, target: str, raw: DataFrame, registries: dict[str, DataFrame], base: Star | None = None, delivery: str | None = None) -> Star:
+    """One logged run of ``build_tables``, published as a whole or not at all."""
+
+    def work(run_id: str) -> tuple[Star, dict]:
+        root = f"{target}/runs/{run_id}"
         manifest = build_tables(spark, raw, registries, root, base)
         if delivery is not None:
             manifest[DELIVERIES] = [*((base.manifest or {}).get(DELIVERIES, []) if base else []), delivery]
-        load = spark.read.parquet(f"{root}/_stage/load_counts").first().asDict()
+        counts = spark.read.parquet(f"{root}/_stage/load_counts").first().asDict()
         HadoopFS(spark, target).write_new(f"{root}/_manifest.json", json.dumps(manifest))
         publish_marker(spark, target, run_id)
-    except Exception as exc:
-        _append_log(spark, target, {**log, "status": "FAILED", "finished_at": _now(), "error_message": str(exc)[:500]})
-        raise
-    _append_log(spark, target, {**log, **load, "status": "SUCCESS", "finished_at": _now()})
-    return Star(spark, target, run_id, manifest)
+        return Star(spark, target, run_id, manifest), counts
+
+    return logged_run(spark, target, work)
 
 
 def etl_star_build(spark: SparkSession, source_dir: str, target: str) -> DataFrame:
@@ -317,19 +335,26 @@ def publish_version(
     replaced: dict[str, DataFrame] | None = None,
     appended: dict[str, DataFrame] | None = None,
     tag: str = "change",
+    fact_months: tuple[DataFrame, list[int]] | None = None,
 ) -> Star:
     """Publish a new version in ``target`` derived from ``base``.
 
     Replaced tables are written whole, appended rows go to one extra folder
     of their table, all other tables are shared with ``base`` through the
-    manifest. The version becomes visible in one pointer swap, so a failure
-    before the swap leaves the previous version published.
+    manifest. ``fact_months`` has the fact's new rows for the listed months
+    (year * 100 + month); the other months keep their files. The version
+    becomes visible in one pointer swap, so a failure before the swap leaves
+    the previous version published.
     """
     run_id = f"{_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}-{tag}"
     root = f"{target}/runs/{run_id}"
     manifest = {name: base.paths(name) for name in ALL_TABLES}
     manifest.update({name: list(paths) for name, paths in (base.manifest or {}).items()})
     writes = {**(replaced or {}), **(appended or {})}
+    if fact_months and fact_months[1]:
+        rows, months = fact_months
+        manifest["fact_order"] = [folder for folder, month in month_folders(base) if month not in months]
+        writes["fact_order"], appended = rows, {**(appended or {}), "fact_order": rows}
     _parallel({name: (lambda n=name, df=df: _write_any(n, df, f"{root}/{n}")) for name, df in writes.items()})
     for name in replaced or {}:
         manifest[name] = [f"{root}/{name}"]
@@ -341,6 +366,29 @@ def publish_version(
     return Star(spark, target, run_id, manifest)
 
 
+def month_folders(star_: Star) -> list[tuple[str, int]]:
+    """Every month's folders of a version's fact, with the month as year * 100 + month."""
+    out = []
+    for folder in star_.paths("fact_order"):
+        fs = HadoopFS(star_.spark, folder)
+        years = [folder] if "/year=" in folder else [f"{folder}/{y}" for y in fs.names(folder) if y.startswith("year=")]
+        for year in years:
+            months = [year] if "/month=" in year else [f"{year}/{m}" for m in fs.names(year) if m.startswith("month=")]
+            out += [(path, int(path.split("/year=")[1].split("/")[0]) * 100 + int(path.split("/month=")[1])) for path in months]
+    return out
+
+
+def months_of(fact: DataFrame, orders: DataFrame) -> list[int]:
+    """Months (year * 100 + month) in which the given orders have fact lines: one value per month of the calendar."""
+    hit = fact.join(orders.select("order_id").distinct(), "order_id", "left_semi")
+    return [m for (m,) in hit.select((F.col("year") * 100 + F.col("month")).alias("m")).distinct().collect()]
+
+
+def in_months(fact: DataFrame, months: list[int]) -> DataFrame:
+    """The fact's rows of some months; other partitions are not read."""
+    return fact.where((F.col("year") * 100 + F.col("month")).isin(months))
+
+
 def _write_any(name: str, df: DataFrame, path: str) -> None:
     if name == "fact_order":
         _write_fact(df, path)
