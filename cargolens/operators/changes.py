@@ -30,6 +30,9 @@ ORDER_DEFAULTS = {
 }
 # Base for assigned order ids when no order exists yet.
 ORDER_ID_BASE = 200000
+# Ids from here on are only ever assigned by the order stream, so an id that a
+# later request proposes is still free.
+RESERVED_ORDER_IDS = 1 << 48
 # Known delivery statuses, written canonically.
 DELIVERY_STATUSES = ["Late delivery", "Shipping on time", "Advance shipping", "Shipping canceled"]
 # Defaults of a supplier created by a change.
@@ -100,17 +103,18 @@ def validate_new_orders(requests: DataFrame, orders: DataFrame, customers: DataF
     return r.withColumn("reason", reason).drop("_known_c", "_known_p", "_exists", "_first_ok")
 
 
-def assign_order_ids(judged: DataFrame, orders: DataFrame) -> DataFrame:
+def assign_order_ids(judged: DataFrame, orders: DataFrame, above: int | None = None) -> DataFrame:
     """Accepted requests with defaults and final order ids.
 
     Id-less requests get M + rank in (requested_ts, request_id) order, where M
-    is the largest existing or accepted proposed id. The rank is computed
-    without gathering the requests in one task.
+    is the largest existing or accepted proposed id, and ``above`` at least.
+    The rank is computed without gathering the requests in one task.
     """
     ok = judged.filter(F.col("reason").isNull())
     proposed_max = ok.agg(F.max("order_id").alias("m"))
     existing_max = orders.agg(F.max("order_id").alias("m"))
-    base = proposed_max.unionByName(existing_max).agg(F.coalesce(F.max("m"), F.lit(ORDER_ID_BASE)).alias("_base"))
+    largest = F.coalesce(F.max("m"), F.lit(ORDER_ID_BASE))
+    base = proposed_max.unionByName(existing_max).agg((largest if above is None else F.greatest(largest, F.lit(above))).alias("_base"))
     with_id = ok.filter(F.col("order_id").isNotNull()).withColumn("_rank", F.lit(None).cast("long"))
     without = with_global_rank(ok.filter(F.col("order_id").isNull()), ["requested_ts", "request_id"], "_rank")
     both = with_id.unionByName(without).crossJoin(F.broadcast(base))
@@ -256,6 +260,21 @@ def apply_shipment_updates(updates: DataFrame, shipments: DataFrame, orders: Dat
     return ShipmentUpdateResult(applied, rejected)
 
 
+def daily_delays(updates: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Updates, late ones and their mean delay per day of the event and shipping mode.
+
+    Updates without days or without a shipment do not count; an order's
+    several updates all do. ``updates`` must hold each update once. Works on
+    tables and on streams: the state per group is four numbers.
+    """
+    delay = F.col("days_shipping_real") - F.col("days_shipment_scheduled")
+    valid = updates.where("days_shipping_real is not null").select("order_id", "event_ts", "days_shipping_real")
+    counted = valid.join(shipments.select("order_id", "shipping_mode", "days_shipment_scheduled"), "order_id")
+    return counted.groupBy(F.to_date("event_ts").alias("event_day"), "shipping_mode").agg(
+        F.count(F.lit(1)).alias("updates"), F.count_if(delay > 0).alias("late_updates"), F.avg(delay).alias("avg_delay")
+    )
+
+
 def shipments_after_updates(shipments: DataFrame, applied: DataFrame) -> DataFrame:
     upd = applied.select(
         "order_id", F.col("days_shipping_real").alias("_real"), F.col("delivery_status").alias("_status"),
@@ -601,6 +620,14 @@ SELECT order_id, update_id AS applied_update_id, days_shipping_real, days_shipme
 FROM w
 """
 
+DAILY_DELAYS_SQL = STAR_CTES + """,
+u AS (SELECT DISTINCT * FROM shipment_updates WHERE days_shipping_real IS NOT NULL)
+SELECT CAST(u.event_ts AS DATE) AS event_day, s.shipping_mode, count(*) AS updates,
+  count(*) FILTER (WHERE u.days_shipping_real > s.days_shipment_scheduled) AS late_updates,
+  avg(u.days_shipping_real - s.days_shipment_scheduled) AS avg_delay
+FROM u JOIN shipments s ON s.order_id = u.order_id GROUP BY ALL
+"""
+
 APPLY_ORDER_CHANGES_SQL = STAR_CTES + """,
 last_status AS (
   SELECT order_id, new_status FROM order_changes

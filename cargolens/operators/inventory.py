@@ -7,7 +7,7 @@ conditional aggregates.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargolens.functions.measures import count_when, half_up_ratio
@@ -169,6 +169,32 @@ ORDER BY fill_ratio, i.inventory_id {limit}
 """
 
 
+def stock_stress_test(inventory: DataFrame, fact: DataFrame) -> DataFrame:
+    """Each stock row against the largest demand that one lead time has seen.
+
+    A day's demand enters the span on its own day and leaves it a lead time
+    later, so a running sum of these steps is the demand within the lead time
+    that ends on each day, however long that is per row.
+    """
+    daily = fact.groupBy("product_id", "warehouse_id", "date_id").agg(F.sum(F.col("quantity").cast("long")).alias("quantity"))
+    day = F.to_date(F.col("date_id").cast("string"), "yyyyMMdd")
+    lead = F.greatest("lead_time_days", F.lit(1))
+    sold = inventory.select("inventory_id", "product_id", "warehouse_id", lead.alias("lead")).join(daily, ["product_id", "warehouse_id"])
+    steps = sold.select("inventory_id", F.explode(F.array(
+        F.struct(day.alias("day"), F.col("quantity").alias("step"), F.col("quantity").alias("sold")),
+        F.struct(F.date_add(day, F.col("lead")).alias("day"), (-F.col("quantity")).alias("step"), F.lit(None).cast("long").alias("sold")),
+    )).alias("s")).groupBy("inventory_id", "s.day").agg(F.sum("s.step").alias("step"), F.sum("s.sold").alias("sold"))
+    span = F.sum("step").over(Window.partitionBy("inventory_id").orderBy("day"))
+    on_sale_days = steps.withColumn("span", span).where(F.col("sold").isNotNull())
+    peaks = on_sale_days.groupBy("inventory_id").agg(F.sum("sold").alias("units_sold"), F.max("span").alias("peak_demand"), F.max_by("day", F.struct("span", -F.unix_date("day"))).alias("peak_end"))
+    none = F.lit(0).cast("long")
+    peak = F.coalesce("peak_demand", none)
+    return inventory.join(peaks, "inventory_id", "left").select(
+        "inventory_id", "product_id", "warehouse_id", "stock_level", F.coalesce("units_sold", none).alias("units_sold"),
+        peak.alias("peak_demand"), "peak_end", F.greatest(peak - F.col("stock_level"), none).alias("shortfall"),
+    )
+
+
 def warehouse_utilization(warehouses: DataFrame, inventory: DataFrame) -> DataFrame:
     per_wh = inventory.groupBy("warehouse_id").agg(
         F.sum(F.col("stock_level").cast("long")).alias("total_stock"),
@@ -214,3 +240,20 @@ SELECT DISTINCT p.category_name
 WHERE {cond}
 ORDER BY p.category_name
 """
+
+# Every span is summed anew, by joining each day with sales to the days within the lead time before it.
+STOCK_STRESS_TEST_SQL = STAR_CTES + """,
+daily AS (
+  SELECT i.inventory_id, greatest(i.lead_time_days, 1) AS lead, CAST(f.order_ts AS DATE) AS day, sum(f.quantity) AS quantity
+  FROM inventory i JOIN items f ON f.product_id = i.product_id AND f.warehouse_id = i.warehouse_id GROUP BY ALL
+),
+spans AS (
+  SELECT a.inventory_id, a.day, sum(b.quantity) AS span
+  FROM daily a JOIN daily b ON b.inventory_id = a.inventory_id AND b.day <= a.day AND b.day > a.day - a.lead GROUP BY ALL
+),
+peaks AS (SELECT inventory_id, max(span) AS peak, arg_max(day, (span, -epoch(day))) AS peak_end FROM spans GROUP BY ALL)
+SELECT i.inventory_id, i.product_id, i.warehouse_id, i.stock_level,
+  CAST(coalesce((SELECT sum(quantity) FROM daily d WHERE d.inventory_id = i.inventory_id), 0) AS BIGINT) AS units_sold,
+  CAST(coalesce(p.peak, 0) AS BIGINT) AS peak_demand, p.peak_end, CAST(greatest(coalesce(p.peak, 0) - i.stock_level, 0) AS BIGINT) AS shortfall
+FROM inventory i LEFT JOIN peaks p ON p.inventory_id = i.inventory_id
+"""

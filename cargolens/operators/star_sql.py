@@ -44,7 +44,7 @@ def _amount(col: str) -> str:
 
 
 def _amount_bad(col: str) -> str:
-    return f"({col} IS NOT NULL AND NOT coalesce(regexp_matches(trim({col}), {NUM_RX}), false))"
+    return f"({col} IS NOT NULL AND {_amount(col)} IS NULL)"
 
 
 def _qty(col: str) -> str:

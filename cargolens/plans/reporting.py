@@ -228,6 +228,12 @@ def replenishment_plan(spark: SparkSession, source_dir: str, n: int | None = Non
     return I.replenishment_plan(s.inventory, s.products, s.warehouses, n)
 
 
+def stock_stress_test(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether today's stock would have survived each item's busiest lead time on record."""
+    s = _star(spark, source_dir)
+    return I.stock_stress_test(s.inventory, s.fact())
+
+
 def warehouse_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _star(spark, source_dir)
     return I.warehouse_utilization(s.warehouses, s.inventory)

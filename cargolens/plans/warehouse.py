@@ -31,6 +31,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from cargolens.operators import cleaning, star
 from cargolens.session import HadoopFS, current_marker, publish_marker, work_root
+from cargolens.sources.csv_lines import load_csv_order_lines
 from cargolens.sources.tables import read_order_lines_at, read_raw_order_lines, read_table, table_path
 
 # Inputs of a full load.
@@ -293,6 +294,13 @@ def etl_star_build(spark: SparkSession, source_dir: str, target: str) -> DataFra
     return spark.createDataFrame([(name, int(counts[name])) for name in PUBLISHED_TABLES], "table_name string, row_count bigint")
 
 
+def load_csv_extract(spark: SparkSession, csv_dir: str, registries_dir: str, target: str) -> Star:
+    """Full load from CSV files of order lines; lines that do not fit the schema are set aside in ``order_line_csv_rejects``."""
+    found = load_csv_order_lines(spark, csv_dir, f"{target}/csv/{uuid.uuid4().hex}")
+    built = _load(spark, target, found.lines, registry_tables(spark, registries_dir))
+    return publish_version(spark, built, target, appended={"order_line_csv_rejects": found.bad_lines}, tag="csv")
+
+
 def load_delivery(spark: SparkSession, lines_path: str, target: str, registries_dir: str | None = None) -> Star:
     """Add a delivery of order lines to the warehouse in ``target`` and publish the result.
 

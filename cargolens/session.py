@@ -99,6 +99,13 @@ class HadoopFS:
         reader.close()
         return "\n".join(lines)
 
+    def first_line(self, path: str) -> str:
+        """The first line of a text file; the rest is not read."""
+        reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(self._fs.open(self._p(path)), "UTF-8"))
+        line = reader.readLine()
+        reader.close()
+        return line or ""
+
     def names(self, folder: str) -> list[str]:
         """Names of the entries of a folder (empty when it does not exist)."""
         if not self.exists(folder):

@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cargolens.operators import changes as C
-from cargolens.plans.changes import new_order_tables
+from cargolens.plans.changes import new_order_tables, publish_shipment_updates
 from cargolens.plans.warehouse import Star, current_star, open_star, publish_version
+from cargolens.session import current_marker, publish_marker
 from cargolens.sources.tables import ORDER_REQUESTS, SHIPMENT_UPDATES
 
 UPDATE_STATE = "_state/shipment_updates"
 REJECT_STATE = "shipment_update_rejects"
+APPLIED_STATE = "_state/applied"
 REQUEST_STATE = "_state/order_requests"
 
 
@@ -32,9 +34,10 @@ def _read_stream(spark: SparkSession, path: str, schema, max_files: int | None)
     return reader.parquet(path)
 
 
-def _run(stream: DataFrame, fold, checkpoint: str) -> None:
+def _run(stream: DataFrame, fold, checkpoint: str, mode: str = "append") -> None:
     query = (
         stream.writeStream.foreachBatch(fold)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -55,34 +58,35 @@ def stream_shipment_updates(
     The state keeps one row per order: its winning update so far. Each
     micro-batch is folded into it by event time, so a late-arriving older
     update never overrides a newer one and a re-delivered copy changes
-    nothing; rejected updates are kept once per update id. Shipments, the
-    fact and the shipping dimension are re-derived from the loaded tables
-    and the winners.
+    nothing; rejected updates are kept once per update id. Only orders whose
+    winner changed are touched, and only their months of the fact rewritten.
     """
     base = open_star(spark, source_dir)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         latest = _latest(spark, source_dir, target)
         manifest = latest.manifest or {}
-        winners = latest.table(UPDATE_STATE) if UPDATE_STATE in manifest else None
-        updates = batch if winners is None else winners.unionByName(batch)
-        result = C.apply_shipment_updates(updates, base.shipments, base.orders)
-        rejects = C.apply_shipment_updates(batch, base.shipments, base.orders).rejected
-        if REJECT_STATE in manifest:
+        folder = f"{target}/_batches/{batch_id}-{uuid.uuid4().hex}"
+        known = latest.table(UPDATE_STATE) if UPDATE_STATE in manifest else batch.limit(0)
+        touched = known.join(batch.select("order_id").distinct(), "order_id", "left_semi").select(*batch.columns)
+        result = C.apply_shipment_updates(touched.unionByName(batch), base.shipments, base.orders)
+        result.applied.write.parquet(f"{folder}/applied")
+        applied = spark.read.parquet(f"{folder}/applied")
+        rejects = result.rejected
+        results = applied
+        if APPLIED_STATE in manifest:
             rejects = latest.table(REJECT_STATE).unionByName(rejects)
+            applied = applied.join(latest.table(APPLIED_STATE).select("applied_update_id"), "applied_update_id", "left_anti").select(*applied.columns)
+            results = latest.table(APPLIED_STATE).join(applied.select("order_id"), "order_id", "left_anti").unionByName(applied)
         replaced = {
-            UPDATE_STATE: C.winning_updates(updates, base.shipments),
+            UPDATE_STATE: C.winning_updates(known.unionByName(batch), base.shipments),
             REJECT_STATE: rejects.dropDuplicates(["update_id"]),
-            "_state/applied": result.applied,
-            "shipments": C.shipments_after_updates(base.shipments, result.applied),
-            "fact_order": C.fact_after_updates(base.fact(), result.applied, base.shipments),
-            "dim_shipping": C.add_missing(base.dim_shipping, C.shipping_rows_after_updates(result.applied, base.shipments), "shipping_id"),
+            APPLIED_STATE: results,
         }
-        publish_version(spark, base, target, replaced, tag=f"updates-batch{batch_id}")
+        publish_shipment_updates(latest, applied, target, replaced, tag=f"updates-batch{batch_id}")
 
     _run(_read_stream(spark, updates_path, SHIPMENT_UPDATES, max_files), fold, checkpoint)
-    final = current_star(spark, target)
-    return final.table("_state/applied")
+    return current_star(spark, target).table(APPLIED_STATE)
 
 
 def stream_new_orders(
@@ -90,10 +94,11 @@ def stream_new_orders(
 ) -> DataFrame:
     """Validate and apply order requests arriving as parquet files; returns all accepted requests.
 
-    Each micro-batch sees the orders added by earlier ones, so proposed ids
-    stay unique and assigned ids lie above every id existing when assigned.
-    Requests already decided (accepted or rejected) in an earlier batch are
-    skipped, so re-sent copies apply once across batches and restarts.
+    Each micro-batch sees the orders added by earlier ones. Requests without
+    an id get one from a reserved range above all others, which no later
+    request proposes, so what is accepted does not depend on how the stream
+    is cut. Requests already decided (accepted or rejected) in an earlier
+    batch are skipped, so re-sent copies apply once across batches and restarts.
     """
 
     def fold(batch: DataFrame, batch_id: int) -> None:
@@ -102,18 +107,46 @@ def stream_new_orders(
         fresh = batch.dropDuplicates(["request_id"])
         if REQUEST_STATE in manifest:
             fresh = fresh.join(latest.table(REQUEST_STATE).select("request_id"), "request_id", "left_anti")
-        result = C.apply_new_orders(fresh, latest.orders, latest.customers, latest.products)
-        accepted_path = f"{target}/_batches/{batch_id}-{uuid.uuid4().hex}/accepted"
-        result.accepted.write.mode("errorifexists").parquet(accepted_path)
-        accepted = spark.read.parquet(accepted_path)
+        folder = f"{target}/_batches/{batch_id}-{uuid.uuid4().hex}"
+        C.validate_new_orders(fresh, latest.orders, latest.customers, latest.products).write.parquet(f"{folder}/judged")
+        judged = spark.read.parquet(f"{folder}/judged")
+        C.assign_order_ids(judged, latest.orders, C.RESERVED_ORDER_IDS).write.parquet(f"{folder}/accepted")
+        accepted = spark.read.parquet(f"{folder}/accepted")
+        rejected = judged.where("reason is not null").select("request_id", "reason")
         replaced, appended = new_order_tables(latest, accepted)
-        decided = accepted.select("request_id", F.lit(None).cast("string").alias("reason")).unionByName(result.rejected)
-        appended.update({REQUEST_STATE: decided, "_state/accepted": accepted, "new_order_rejects": result.rejected})
+        appended.update({REQUEST_STATE: judged.select("request_id", "reason"), "_state/accepted": accepted, "new_order_rejects": rejected})
         publish_version(spark, latest, target, replaced, appended, tag=f"orders-batch{batch_id}")
 
     _run(_read_stream(spark, requests_path, ORDER_REQUESTS, max_files), fold, checkpoint)
-    final = current_star(spark, target)
-    return final.table("_state/accepted").select(*C.NEW_ORDER_COLUMNS)
+    return current_star(spark, target).table("_state/accepted").select(*C.NEW_ORDER_COLUMNS)
+
+
+def stream_daily_delays(
+    spark: SparkSession, source_dir: str, updates_path: str, target: str, checkpoint: str, max_files: int | None = None
+) -> DataFrame:
+    """Count late deliveries per event day and shipping mode while carrier updates arrive; returns the counts.
+
+    Update ids and running sums are the stream's own state, kept in the
+    checkpoint: a copy counts once whenever it arrives, and a stop loses and
+    repeats nothing. There is no watermark, because an update counts for its
+    day however late it is. Every micro-batch publishes all counts (days times
+    modes), readable with ``current_delays`` while the stream runs.
+    """
+    shipments = open_star(spark, source_dir).shipments
+
+    def publish(counts: DataFrame, batch_id: int) -> None:
+        version = f"counts/{batch_id}-{uuid.uuid4().hex}"
+        counts.write.parquet(f"{target}/{version}")
+        publish_marker(spark, target, version)
+
+    once = _read_stream(spark, updates_path, SHIPMENT_UPDATES, max_files).dropDuplicates(["update_id"])
+    _run(C.daily_delays(once, shipments), publish, checkpoint, "complete")
+    return current_delays(spark, target)
+
+
+def current_delays(spark: SparkSession, target: str) -> DataFrame:
+    """The latest counts that ``stream_daily_delays`` published in ``target``."""
+    return spark.read.parquet(f"{target}/{current_marker(spark, target)}")
 
 
 def _job_folders(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -133,3 +166,9 @@ def new_orders_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the extract's order requests through a fresh job folder and return the accepted requests."""
     target, checkpoint = _job_folders(spark, "new_orders")
     return stream_new_orders(spark, source_dir, f"{source_dir.rstrip('/')}/order_requests*.parquet", target, checkpoint)
+
+
+def daily_delays_stream_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the extract's shipment update feed through a fresh job folder and return the counts per day and mode."""
+    target, checkpoint = _job_folders(spark, "daily_delays")
+    return stream_daily_delays(spark, source_dir, f"{source_dir.rstrip('/')}/shipment_updates*.parquet", target, checkpoint)
