@@ -22,6 +22,7 @@ from functools import lru_cache
 from hashlib import blake2b
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -150,49 +151,147 @@ def _content(members: list[list[Block]]) -> int:
     return _digest([t[1] for t in sorted(t for node in members for block in node for t in block.texts)])
 
 
-def shape(block: Block, members: list[list[Block]]) -> list:
-    """The tree as ``[label, child, ...]`` with equal neighbours merged; ``members`` gets the blocks of each node in preorder."""
-    out: list = [block.label]
-    members.append([block])
-    for child in block.children:
-        at = len(members)
-        inner = shape(child, members)
-        if len(out) > 1 and out[-1] == inner:
-            earlier = at - (len(members) - at)
-            for kept, more in zip(members[earlier:at], members[at:]):
-                kept.extend(more)
-            del members[at:]
-        else:
-            out.append(inner)
-    return out
+def shape(root: Block) -> tuple[list[tuple[str, int]], list[list[Block]]]:
+    """The tree in preorder as ``(label, nodes of the subtree)`` with equal neighbours merged, and the blocks of each node."""
+    labels, sizes, members = [root.label], [1], [[root]]
+    open_nodes = [[0, iter(root.children), -1]]  # place, children to come, place of the last child
+    while open_nodes:
+        at, children, _ = open_nodes[-1]
+        child = next(children, None)
+        if child is not None:
+            open_nodes.append([len(labels), iter(child.children), -1])
+            labels.append(child.label)
+            sizes.append(1)
+            members.append([child])
+            continue
+        open_nodes.pop()
+        sizes[at] = len(labels) - at
+        if open_nodes:
+            before = open_nodes[-1][2]
+            if before >= 0 and at - before == sizes[at] and labels[before:at] == labels[at:] and sizes[before:at] == sizes[at:]:
+                for kept, more in zip(members[before:at], members[at:]):
+                    kept.extend(more)
+                del labels[at:], sizes[at:], members[at:]
+            else:
+                open_nodes[-1][2] = at
+    return list(zip(labels, sizes)), members
 
 
-def _size(tree: list) -> int:
-    return 1 + sum(map(_size, tree[1:]))
+class _Tree:
+    """Children of each node, and a number for each subtree's form that equal subtrees share."""
 
+    def __init__(self, nodes: list[tuple[str, int]], forms: dict):
+        self.nodes, self.children, self.form = nodes, [[] for _ in nodes], [0] * len(nodes)
+        for at in range(len(nodes) - 1, -1, -1):
+            child, end = at + 1, at + nodes[at][1]
+            while child < end:
+                self.children[at].append(child)
+                child += nodes[child][1]
+            self.form[at] = forms.setdefault((nodes[at][0], tuple(self.form[c] for c in self.children[at])), len(forms))
 
-def match_trees(tree: list, other: list) -> tuple[int, list[tuple[int, int]]]:
-    """Simple tree matching: the largest order-keeping alignment, as pairs of preorder numbers."""
-    if tree[0] != other[0]:
-        return 0, []
-    a, b = tree[1:], other[1:]
-    at_a, at_b = [1], [1]
-    for child in a:
-        at_a.append(at_a[-1] + _size(child))
-    for child in b:
-        at_b.append(at_b[-1] + _size(child))
-    best = [[(0, None)] * (len(b) + 1) for _ in range(len(a) + 1)]
+
+#: Cells of an alignment table that are kept at once; larger ones are halved first.
+CELLS = 1 << 21
+
+
+def _best(weights: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """All rows of the alignment table of the form sequences ``a`` and ``b``."""
+    rows = np.zeros((len(a) + 1, len(b) + 1), np.int64)
     for i, x in enumerate(a):
-        for j, y in enumerate(b):
-            n, pairs = match_trees(x, y)
-            best[i + 1][j + 1] = max((best[i][j + 1][0], (i, j + 1, None)), (best[i + 1][j][0], (i + 1, j, None)), (best[i][j][0] + n, (i, j, pairs)), key=lambda c: c[0])
-    found, i, j = [(0, 0)], len(a), len(b)
-    while i and j:
-        before_i, before_j, pairs = best[i][j][1]
-        if pairs:
-            found.extend((at_a[i - 1] + p, at_b[j - 1] + q) for p, q in pairs)
-        i, j = before_i, before_j
-    return 1 + best[-1][-1][0], found
+        np.maximum.accumulate(np.maximum(rows[i, 1:], rows[i, :-1] + weights[x, b]), out=rows[i + 1, 1:])
+    return rows
+
+
+def _last_row(weights: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    row = np.zeros(len(b) + 1, np.int64)
+    for x in a:
+        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + weights[x, b]))
+    return row
+
+
+def _align(weights: np.ndarray, a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+    """The pairs of the heaviest order-keeping alignment; long sequences are cut where an optimal one passes (Hirschberg)."""
+    pairs, parts = [], [(0, len(a), 0, len(b))]
+    while parts:
+        a0, a1, b0, b1 = parts.pop()
+        if (a1 - a0) * (b1 - b0) > CELLS and a1 - a0 > 1:
+            middle = (a0 + a1) // 2
+            cut = b0 + int(np.argmax(_last_row(weights, a[a0:middle], b[b0:b1]) + _last_row(weights, a[middle:a1][::-1], b[b0:b1][::-1])[::-1]))
+            parts += [(a0, middle, b0, cut), (middle, a1, cut, b1)]
+            continue
+        rows, i, j = _best(weights, a[a0:a1], b[b0:b1]), a1 - a0, b1 - b0
+        while i and j:
+            if rows[i, j] == rows[i - 1, j]:
+                i -= 1
+            elif rows[i, j] == rows[i, j - 1]:
+                j -= 1
+            else:
+                i, j = i - 1, j - 1
+                pairs.append((a0 + i, b0 + j))
+    return pairs
+
+
+def match_trees(tree: list, other: list) -> tuple[int, list[tuple[int, int]]]:
+    """Simple tree matching: the largest order-keeping alignment, as pairs of preorder numbers.
+
+    Equal subtrees match as a whole, and equal children at either end of two
+    nodes belong to a largest alignment, so only the rest is aligned, once
+    for each pair of forms. Nothing recurses: pages can be nested at any depth.
+    """
+    forms: dict = {}
+    x, y = _Tree(tree, forms), _Tree(other, forms)
+    known: dict[tuple[int, int], int] = {}
+
+    def weight(i: int, j: int) -> int | None:
+        if x.form[i] == y.form[j]:
+            return x.nodes[i][1]
+        return 0 if x.nodes[i][0] != y.nodes[j][0] else known.get((x.form[i], y.form[j]))
+
+    def differing(i: int, j: int) -> tuple[list[int], list[int], int, int]:
+        """Children without the equal ones at both ends, and how many those are."""
+        a, b = x.children[i], y.children[j]
+        most, head, tail = min(len(a), len(b)), 0, 0
+        while head < most and x.form[a[head]] == y.form[b[head]]:
+            head += 1
+        while tail < most - head and x.form[a[-1 - tail]] == y.form[b[-1 - tail]]:
+            tail += 1
+        return a[head : len(a) - tail], b[head : len(b) - tail], head, tail
+
+    def table(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        one_a, at_a = np.unique([x.form[c] for c in a], return_inverse=True)
+        one_b, at_b = np.unique([y.form[c] for c in b], return_inverse=True)
+        first_a, first_b = dict(zip(at_a[::-1].tolist(), a[::-1])), dict(zip(at_b[::-1].tolist(), b[::-1]))
+        return np.array([[weight(first_a[p], first_b[q]) for q in range(len(one_b))] for p in range(len(one_a))], np.int64), at_a, at_b
+
+    todo = [(0, 0)]
+    while todo:
+        i, j = todo[-1]
+        if weight(i, j) is not None:
+            todo.pop()
+            continue
+        a, b, head, tail = differing(i, j)
+        one_a, one_b = {x.form[c]: c for c in a}, {y.form[c]: c for c in b}
+        inner = [(p, q) for p in one_a.values() for q in one_b.values() if weight(p, q) is None]
+        if inner:
+            todo += inner
+            continue
+        ends = x.children[i][:head] + x.children[i][len(x.children[i]) - tail :]
+        known[x.form[i], y.form[j]] = 1 + sum(x.nodes[c][1] for c in ends) + (int(_last_row(*table(a, b))[-1]) if a and b else 0)
+        todo.pop()
+
+    found, pairs = [], [(0, 0)] if weight(0, 0) else []
+    while pairs:
+        i, j = pairs.pop()
+        if x.form[i] == y.form[j]:
+            found += [(i + k, j + k) for k in range(x.nodes[i][1])]
+            continue
+        found.append((i, j))
+        a, b, head, tail = differing(i, j)
+        own, others = x.children[i], y.children[j]
+        pairs += list(zip(own[:head], others[:head])) + list(zip(own[len(own) - tail :], others[len(others) - tail :]))
+        if a and b:
+            pairs += [(a[p], b[q]) for p, q in _align(*table(a, b))]
+    return weight(0, 0), found
 
 
 @lru_cache(maxsize=20_000)
@@ -204,8 +303,8 @@ def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         trees, contents = [], []
         for page in batch.column("html"):
-            members: list[list[Block]] = []
-            trees.append(json.dumps(shape(parse(page.as_py()), members)))
+            tree, members = shape(parse(page.as_py()))
+            trees.append(json.dumps(tree))
             contents.append(_content(members))
         yield pa.RecordBatch.from_arrays([batch.column("host"), pa.array(trees, pa.string()), pa.array(contents, pa.int64())], ["host", "tree", "content"])
 
@@ -215,8 +314,8 @@ def _slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for host, page, reference in zip(batch.column("host").to_pylist(), batch.column("html"), batch.column("reference").to_pylist()):
-            members: list[list[Block]] = []
-            tree = json.dumps(shape(parse(page.as_py()), members))
+            tree, members = shape(parse(page.as_py()))
+            tree = json.dumps(tree)
             content = _content(members)
             rows.append((host, content, -1, 0, 0, 0))
             for own, slot in _aligned(tree, reference).items():
@@ -233,8 +332,8 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for page, reference, template in zip(batch.column("html"), batch.column("reference").to_pylist(), batch.column("template").to_pylist()):
-            members: list[list[Block]] = []
-            tree = json.dumps(shape(parse(page.as_py()), members))
+            tree, members = shape(parse(page.as_py()))
+            tree = json.dumps(tree)
             aligned = _aligned(tree, reference) if template else {}
             left_out = set(template or ())
             articles = any(block.article and not block.never for node in members for block in node)
