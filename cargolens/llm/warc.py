@@ -11,12 +11,11 @@ ends keeps just the candidates that a reader from the start would have met.
 
 from __future__ import annotations
 
-
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cargolens.llm.scratch import Scratch
+from cargolens.llm.scratch import Scratch, bounded_side
 
 MAGIC = "WARC/1.0\r\n"
 BREAK = "\r\n\r\n"
@@ -35,12 +34,15 @@ def write_archive(pages: DataFrame, path: str, revisit_from: int = 0, captured:
     Of equal payloads of at least ``revisit_from`` bytes the one with the
     smallest id is stored; the others are revisit records that name it and
     keep only the HTTP header. A null page is an empty payload. Line breaks in
-    an address are escaped, a null address is left out.
+    an address are escaped, a null address is left out. Rows that repeat a
+    page are records of their own; equal ids never refer to each other.
     """
+    scratch = Scratch(pages.sparkSession, "warc-copies")
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.regexp_replace("url", "[\r\n]+", "%0A").alias("url"), F.coalesce("html", F.lit("")).alias("html"))
     pages = pages.withColumn("digest", base32_sha1(F.col("html").cast("binary"))).withColumn("size", F.octet_length("html"))
-    first = pages.where(F.col("size") >= revisit_from).groupBy("digest").agg(F.min("page_id").alias("first"))
-    pages = pages.join(first, "digest", "left")
+    copies = pages.where(F.col("size") >= revisit_from).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("n"))
+    # Only payloads with copies are looked up, so pages mostly stay where they are read.
+    pages = pages.join(bounded_side(scratch.save(copies.where("n > 1").drop("n"), "copies")), "digest", "left")
     again = F.coalesce(F.col("page_id") != F.col("first"), F.lit(False))
 
     def line(name: str, value: Column) -> Column:
@@ -89,25 +91,26 @@ def _parsed(text: Column) -> list[Column]:
     ]
 
 
-def _follow(rows: pd.DataFrame) -> pd.DataFrame:
+def _follow(rows: pa.Table) -> pa.Table:
     """For every candidate of a part: where the chain from it leaves the part (-1: it breaks)."""
-    rows = rows.sort_values("at")
+    rows = rows.sort_by([("at", "descending")])
     leaves: dict[int, int] = {}
-    end = int(rows["part_end"].iloc[0])
-    for at, successor in zip(rows["at"].to_numpy()[::-1], rows["successor"].to_numpy()[::-1]):
-        leaves[at] = int(successor) if successor >= end else leaves.get(successor, -1)
-    return pd.DataFrame({"file": rows["file"].iloc[0], "part": rows["part"].iloc[0], "at": list(leaves), "leaves": list(leaves.values())})
+    end = rows["part_end"][0].as_py()
+    for at, successor in zip(rows["at"].to_pylist(), rows["successor"].to_pylist()):
+        leaves[at] = successor if successor >= end else leaves.get(successor, -1)
+    return rows.select(["file", "part", "at"]).append_column("leaves", pa.array(list(leaves.values()), pa.int64()))
 
 
-def _walk(key: tuple, entries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+def _walk(entries: pa.Table, rows: pa.Table) -> pa.Table:
     """Candidates met from a part's entry on."""
-    successor = dict(zip(rows["at"], rows["successor"]))
+    successor = dict(zip(rows["at"].to_pylist(), rows["successor"].to_pylist()))
     met = []
-    for at in entries["at"]:
+    for at in entries["at"].to_pylist():
         while at in successor:
             met.append(at)
             at = successor[at]
-    return pd.DataFrame({"file": [key[0]] * len(met), "at": met})
+    file = entries["file"][0].as_py() if entries.num_rows else None
+    return pa.table([pa.array([file] * len(met), pa.string()), pa.array(met, pa.int64())], ["file", "at"])
 
 
 def read_archive(spark: SparkSession, path: str, scratch: Scratch | None = None) -> DataFrame:
@@ -130,7 +133,7 @@ def read_archive(spark: SparkSession, path: str, scratch: Scratch | None = None)
     found = scratch.save(found.withColumn("part_end", F.col("part_end") - len(MAGIC)), "placed")
 
     links = found.select("file", "part", "at", "successor", "part_end")
-    jumps = scratch.save(links.groupBy("file", "part").applyInPandas(_follow, "file string, part long, at long, leaves long"), "jumps")
+    jumps = scratch.save(links.groupBy("file", "part").applyInArrow(_follow, "file string, part long, at long, leaves long"), "jumps")
     jumps = jumps.where("leaves >= 0").select("file", "at", "leaves")
     entries, step = scratch.save(jumps.select("file", F.lit(0).cast("long").alias("at")).distinct(), "entries-0"), 0
     known = entries.count()
@@ -144,13 +147,19 @@ def read_archive(spark: SparkSession, path: str, scratch: Scratch | None = None)
         further = jumps.select("file", F.col("at").alias("leaves"), F.col("leaves").alias("beyond"))
         jumps = scratch.save(jumps.join(further, ["file", "leaves"]).select("file", "at", F.col("beyond").alias("leaves")), f"jumps-{step}")
     entries = scratch.save(entries.join(found.select("file", "at", "part"), ["file", "at"]), "entries")
-    real = entries.groupBy("file", "part").cogroup(links.groupBy("file", "part")).applyInPandas(_walk, "file string, at long")
+    real = entries.groupBy("file", "part").cogroup(links.groupBy("file", "part")).applyInArrow(_walk, "file string, at long")
     records = scratch.save(found.join(real, ["file", "at"]), "records")
 
     # Payloads that hold MAGIC themselves are in several pieces.
-    split = records.where("digest is null").select("file", F.col("at").alias("record"), "successor")
-    places = found.select("file", "part", "nr", "at").join(split, "file").where("at >= record and at < successor").select("file", "part", "nr", "at", "record")
-    whole = pieces.join(places, ["file", "part", "nr"]).groupBy("file", "record").agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("texts"))
+    # A piece belongs to the last record that begins at or before it.
+    begun = Window.partitionBy("file", "part").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    starts = records.select("file", "at", F.struct("at", "successor", F.col("digest").isNull().alias("split")).alias("own"))
+    pieces_of = found.select("file", "part", "nr", "at").join(starts, ["file", "at"], "left").withColumn("own", F.max("own").over(begun))
+    carried = pieces_of.groupBy("file", "part").agg(F.max("own").alias("last"))
+    carried = carried.withColumn("carried", F.max("last").over(Window.partitionBy("file").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)))
+    pieces_of = pieces_of.join(carried.select("file", "part", "carried"), ["file", "part"]).withColumn("own", F.coalesce("own", "carried"))
+    places = pieces_of.where("own.split and at < own.successor").select("file", "part", "nr", "at", F.col("own.at").alias("record"))
+    whole = pieces.join(bounded_side(scratch.save(places, "places")), ["file", "part", "nr"]).groupBy("file", "record").agg(F.array_sort(F.collect_list(F.struct("at", "value"))).alias("texts"))
     whole = whole.select("file", F.col("record").alias("at"), F.array_join("texts.value", MAGIC).alias("value"))
     whole = whole.select("file", "at", *_parsed(F.col("value"))).select("file", "at", F.col("digest").alias("joined_digest"))
     out = records.join(whole, ["file", "at"], "left")
