@@ -87,11 +87,11 @@ def likeness(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return (x == y).mean(1)
 
 
-def _hex(rows: np.ndarray) -> list[str]:
-    return [row.tobytes().hex() for row in rows.astype(">u4")]
+def _packed(rows: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in rows.astype(">u4")], pa.binary())
 
 
-FIELDS = "id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, follows string, edge int"
+FIELDS = "id long, n_chars long, edited_sha256 binary, fingerprint binary, edited_fingerprint binary, near_edited double, near_next double, follows string, edge int"
 
 
 def _compared(ids: list, texts: list[str], following: str) -> pa.RecordBatch:
@@ -100,7 +100,7 @@ def _compared(ids: list, texts: list[str], following: str) -> pa.RecordBatch:
     edited = [t[: len(t) - len(t) // 4] + n[: len(t) // 4] for t, n in zip(texts, after)]
     own, other = fingerprint([*texts, following]), fingerprint(edited)
     columns = [
-        pa.array(ids, pa.int64()), pa.array([len(t) for t in texts], pa.int64()), pa.array([sha256(t.encode()).hexdigest() for t in edited], pa.string()), pa.array(_hex(own[:-1]), pa.string()), pa.array(_hex(other), pa.string()),
+        pa.array(ids, pa.int64()), pa.array([len(t) for t in texts], pa.int64()), pa.array([sha256(t.encode()).digest() for t in edited], pa.binary()), _packed(own[:-1]), _packed(other),
         pa.array(likeness(own[:-1], other)), pa.array(likeness(own[:-1], own[1:])), pa.nulls(len(ids), pa.string()), pa.array([0] * len(ids), pa.int32()),
     ]
     return pa.RecordBatch.from_arrays(columns, [f.split()[0] for f in FIELDS.split(", ")])
@@ -142,7 +142,7 @@ def _at_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprints of every text and of its edited form, whose last quarter comes from the next document.
 
-    Documents are taken by ascending id (null ids first, ties by text), the
+    Documents are taken by ascending id (null ids first, ties by a hash of the text), the
     first following the last. Null texts are empty; two empty texts are alike.
     ``near_edited`` and ``near_next`` are likenesses from 0 to 1 to the edited
     text and to the next document. Other columns are ignored.
@@ -150,15 +150,19 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     spark = docs.sparkSession
     scratch = Scratch(spark, "fingerprints")
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
-    rows = rows.repartitionByRange("id", "text").sortWithinPartitions("id", "text")
+    # Ranges are found from a sample of the keys, so a hash stands for the text.
+    order = ["id", "tie"]
+    rows = rows.withColumn("tie", F.xxhash64("text")).repartitionByRange(*order).sortWithinPartitions(*order).drop("tie")
     found = scratch.save(rows.mapInArrow(_in_order, FIELDS), "found")
     # One first and one last text for each partition.
-    order = Window.orderBy(F.col("id").asc_nulls_first(), F.coalesce("follows", F.lit("")), "edge")
+    order = Window.orderBy(F.col("id").asc_nulls_first(), F.xxhash64("follows"), "edge")
     edges = found.where("edge > 0").select("id", "follows", "edge")
-    start = edges.where("edge = 1").orderBy(F.col("id").asc_nulls_first(), "follows").limit(1).select(F.col("follows").alias("start"))
+    start = edges.where("edge = 1").orderBy(F.col("id").asc_nulls_first(), F.xxhash64("follows")).limit(1).select(F.col("follows").alias("start"))
     last = edges.withColumn("after", F.lead("follows").over(order)).where("edge = 2").crossJoin(F.broadcast(start))
     last = last.select("id", "follows", F.coalesce("after", "start").alias("after")).mapInArrow(_at_edges, FIELDS)
-    return found.where("edge = 0").union(last).drop("follows", "edge").withColumnRenamed("id", id_col)
+    out = found.where("edge = 0").union(last)
+    written = [F.lower(F.hex(c)).alias(c) for c in ("edited_sha256", "fingerprint", "edited_fingerprint")]
+    return out.select(F.col("id").alias(id_col), "n_chars", *written, "near_edited", "near_next")
 
 
 def document_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
