@@ -24,6 +24,8 @@ from cargolens.llm.tokens import encoding, vocabulary_text
 from cargolens.llm.words import mix
 
 ROUNDS = 6
+#: So many sequences are handed on at once.
+FLUSH_SEQUENCES = 512
 
 
 def permute(number: np.ndarray, total: int, key: int) -> np.ndarray:
@@ -48,21 +50,25 @@ def permute(number: np.ndarray, total: int, key: int) -> np.ndarray:
 
 def _sequences(vocabulary, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, kept, task, done = partial(encoding(vocabulary.value).encode, allowed_special="all"), [], 0, 0
+        encode, task, done = partial(encoding(vocabulary.value).encode, allowed_special="all"), 0, 0
+        kept, held = [], 0  # ids of whole texts as small arrays, and how many they are
         for batch in batches:
-            for text in batch.column("text"):
-                kept.extend(encode(text.as_py() or ""))
-                kept.append(END_OF_DOCUMENT)
             task = batch.column("task")[0].as_py() if batch.num_rows else task
-            whole = len(kept) // size
+            for text in batch.column("text"):
+                kept.append(np.array([*encode(text.as_py() or ""), END_OF_DOCUMENT], "<u2"))
+                held += len(kept[-1])
+                if held >= size * FLUSH_SEQUENCES:
+                    flat, whole = np.concatenate(kept), held // size
+                    yield _rows(task, done, flat[: whole * size].reshape(whole, size), size)
+                    kept, held, done = [flat[whole * size :].copy()], held % size, done + whole
+        if held:
+            flat, whole = np.concatenate(kept), held // size
             if whole:
-                flat = np.array(kept[: whole * size], "<u2").reshape(whole, size)
-                yield _rows(task, done, flat, size)
-                kept, done = kept[whole * size :], done + whole
-        if kept:
-            last = np.zeros((1, size), "<u2")
-            last[0, : len(kept)] = kept
-            yield _rows(task, done, last, len(kept))
+                yield _rows(task, done, flat[: whole * size].reshape(whole, size), size)
+            if held % size:
+                last = np.zeros((1, size), "<u2")
+                last[0, : held % size] = flat[whole * size :]
+                yield _rows(task, done + whole, last, held % size)
 
     return run
 
@@ -88,7 +94,8 @@ def write_shards(docs: DataFrame, path: str, key: int, text_col: str = "text", s
     Shard ``shard=k`` is one file with the slots from ``k * shard_sequences``
     on; a record is ``size`` little-endian 16-bit ids and one line feed. Only
     the last sequence of a task's documents is filled up with zeros. Null and
-    empty texts give an end mark; an empty table gives no shard.
+    empty texts give an end mark, repeated rows their tokens each time; an
+    empty table gives no shard.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "training-order")
@@ -131,7 +138,7 @@ def read_shards(spark: SparkSession, path: str, size: int = 1024, shard_sequence
 
 
 def shard_manifest(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Shards of all documents, written and read again: place, checksum and number of documents ended of every sequence."""
+    """Shards of all documents, written and read again: place and checksum of every sequence."""
     scratch = Scratch(spark, "token-shards")
     path = scratch.path("shards")
     if not write_shards(spark.read.parquet(f"{source_dir}/documents.parquet"), path, key=2024):
