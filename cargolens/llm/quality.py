@@ -68,14 +68,31 @@ def _with_code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(_pair_code(before, word).view(np.int64)), batch.column("n"), batch.column("gain")], ["code", "n", "gain"])
 
 
+#: Size limit of the table of known codes: 64 MB. A fuller table lets more unknown codes through to the join, which drops them.
+MOST_BITS = 29
+
+
+def known_codes(gains: DataFrame) -> np.ndarray:
+    """A bit for each remainder of a code that a model's word or pair has, 16 bits a code or MOST_BITS in all."""
+    bits = min(MOST_BITS, max(15, (16 * gains.count()).bit_length()))
+    slot = F.col("code").bitwiseAND(F.lit((1 << bits) - 1)) + 1
+    blocks = gains.groupBy(F.bitmap_bucket_number(slot).alias("block")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    table = np.zeros((1 << bits) >> 3, np.uint8)
+    for block, part in blocks.toLocalIterator():
+        at = (block - 1) * 4096
+        table[at : at + 4096] = np.frombuffer(part, np.uint8)[: len(table) - at]
+    return table
+
+
 class Frequent(NamedTuple):
-    """What every task is told: log probabilities of unseen words by shape, and sorted codes with their gains."""
+    """What every task is told: log probabilities of unseen words by shape, sorted codes with their gains, and which codes may be known at all."""
 
     unseen: np.ndarray
     words: np.ndarray
     word_gains: np.ndarray
     pairs: np.ndarray
     pair_gains: np.ndarray
+    known: np.ndarray
 
 
 def _sorted_gains(gains: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -120,15 +137,17 @@ def learn(scratch: Scratch, texts: DataFrame) -> tuple[Frequent, DataFrame]:
     pair_gains = scratch.save(found.select("before", "word", "n", pair_gain.alias("gain")).mapInArrow(_with_code, "code long, n long, gain double"), "pair-gains")
     scratch.drop("pairs", "words")
     word_gains = stats.where("gain is not null")
-    frequent = Frequent(unseen, *_sorted_gains(often.where("gain is not null")), *_sorted_gains(most_frequent(pair_gains.where("n > 1"), FREQUENT_PAIRS)))
-    return frequent, word_gains.select("code", "gain").union(pair_gains.select("code", "gain"))
+    gains = word_gains.select("code", "gain").union(pair_gains.select("code", "gain"))
+    frequent = Frequent(unseen, *_sorted_gains(often.where("gain is not null")), *_sorted_gains(most_frequent(pair_gains.where("n > 1"), FREQUENT_PAIRS)), known_codes(gains))
+    return frequent, gains
 
 
 def _frequent_part(model):
-    """Per text its words and what frequent words and pairs add to its log probability; the codes of all others to look up."""
+    """Per text its words and what frequent words and pairs add to its log probability; the codes of others to look up, except those the model surely lacks."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m: Frequent = model.value
+        last = np.uint64(8 * len(m.known) - 1)
         number = 0
         for batch in batches:
             for part in W.slices(batch, "text"):
@@ -138,8 +157,10 @@ def _frequent_part(model):
                     at = np.searchsorted(listed, code)
                     told = listed[at] == code
                     chance = chance + np.where(told, gains[at], 0)
-                    codes.append(code[~told])
-                    rows.append(words.row[~told])
+                    slot = code & last
+                    rare = ~told & ((m.known[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1) > 0)
+                    codes.append(code[rare])
+                    rows.append(words.row[rare])
                 total = np.bincount(words.row, chance, part.num_rows)
                 row = np.concatenate(rows)
                 rare = np.concatenate(codes)[np.argsort(row, kind="stable")].view(np.int64)
