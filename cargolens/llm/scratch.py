@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from cargolens.session import work_root
 
+RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Scratch:
     """Tables written by one run, below a fresh folder of ``spark.checkpoint.dir``.
@@ -27,8 +29,14 @@ class Scratch:
         return f"{self.folder}/{name}"
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        path = self.path(name)
-        df.write.parquet(path)
+        """Write ``df`` and read it back. Its shuffle files are deleted at once: the table stands in for them."""
+        path, conf = self.path(name), self.spark.conf
+        before = conf.get(RELEASE_SHUFFLES, "false")
+        conf.set(RELEASE_SHUFFLES, "true")
+        try:
+            df.write.option("compression", "zstd").parquet(path)
+        finally:
+            conf.set(RELEASE_SHUFFLES, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, *names: str) -> None:
