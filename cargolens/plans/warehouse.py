@@ -265,10 +265,15 @@ def logged_run(spark: SparkSession, target: str, work: Callable[[str], tuple[Sta
     return star_
 
 
-def _load(spark: SparkSession, target: str, raw: DataFrame, registries: dict[str, DataFrame], base: Star | None = None, delivery: str | None = None) -> Star:
-    """One logged run of ``build_tables``, published as a whole or not at all."""
+def _load(spark: SparkSession, target: str, inputs: Callable[[], tuple[DataFrame, dict[str, DataFrame]]], base: Star | None = None, delivery: str | None = None) -> Star:
+    """One logged run of ``build_tables``, published as a whole or not at all.
+
+    ``inputs`` gives the raw lines and the registry tables; it is called
+    within the run, so that an unreadable input is logged as a failure too.
+    """
 
     def work(run_id: str) -> tuple[Star, dict]:
+        raw, registries = inputs()
         root = f"{target}/runs/{run_id}"
         manifest = build_tables(spark, raw, registries, root, base)
         if delivery is not None:
@@ -289,7 +294,7 @@ def etl_star_build(spark: SparkSession, source_dir: str, target: str) -> DataFra
     the first 500 characters of the error, leaving the previous version
     published). Returns one row per written table with its row count.
     """
-    built = _load(spark, target, read_raw_order_lines(spark, source_dir), registry_tables(spark, source_dir))
+    built = _load(spark, target, lambda: (read_raw_order_lines(spark, source_dir), registry_tables(spark, source_dir)))
     counts = _parallel({name: (lambda n=name: built.table(n).count()) for name in PUBLISHED_TABLES})
     return spark.createDataFrame([(name, int(counts[name])) for name in PUBLISHED_TABLES], "table_name string, row_count bigint")
 
@@ -297,7 +302,7 @@ def etl_star_build(spark: SparkSession, source_dir: str, target: str) -> DataFra
 def load_csv_extract(spark: SparkSession, csv_dir: str, registries_dir: str, target: str) -> Star:
     """Full load from CSV files of order lines; lines that do not fit the schema are set aside in ``order_line_csv_rejects``."""
     found = load_csv_order_lines(spark, csv_dir, f"{target}/csv/{uuid.uuid4().hex}")
-    built = _load(spark, target, found.lines, registry_tables(spark, registries_dir))
+    built = _load(spark, target, lambda: (found.lines, registry_tables(spark, registries_dir)))
     return publish_version(spark, built, target, appended={"order_line_csv_rejects": found.bad_lines}, tag="csv")
 
 
@@ -317,8 +322,11 @@ def load_delivery(spark: SparkSession, lines_path: str, target: str, registries_
         return base
     if base is None and registries_dir is None:
         raise ValueError("the first delivery needs the folder of the registries")
-    registries = registry_tables(spark, registries_dir) if registries_dir else {}
-    return _load(spark, target, read_order_lines_at(spark, lines_path), registries, base, lines_path)
+
+    def inputs() -> tuple[DataFrame, dict[str, DataFrame]]:
+        return read_order_lines_at(spark, lines_path), registry_tables(spark, registries_dir) if registries_dir else {}
+
+    return _load(spark, target, inputs, base, lines_path)
 
 
 def current_star(spark: SparkSession, target: str) -> Star | None:
