@@ -14,10 +14,12 @@ Each operator has reference SQL (DuckDB dialect, over the views of
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cargolens.functions.measures import count_when, decimal_pct, mean_half_up, money_sum, pct, half_up_ratio
+from cargolens.functions.measures import count_when, decimal_pct, mean_half_up, money, money_sum, pct, half_up_ratio
 from cargolens.operators.star_sql import STAR_CTES, mean_half_up as sql_mean, pct as sql_pct, half_up as sql_half_up
 
 CURRENCY = "INR"
@@ -169,13 +171,22 @@ GROUP BY d.year
 
 
 def monthly_order_delays(fact: DataFrame, dim_date: DataFrame, n: int = 24) -> DataFrame:
-    rows = _with_period(fact, dim_date, None, None)
+    """The first ``n`` months with their orders, those with a delayed line and those with one in time.
+
+    Lines are summed per order and month first, so each order counts once and
+    no line is copied for the three counts.
+    """
+    period = [F.col("d_year").alias("year"), F.col("d_month").alias("month"), "month_name", "quarter"]
+    orders = _with_period(fact, dim_date, None, None).groupBy(*period, "order_id").agg(
+        F.max(delay_col() > 0).alias("late"), F.max(delay_col() <= 0).alias("in_time"), F.sum("sales").alias("sales"), F.sum("profit").alias("profit"),
+    )
+    known = F.col("order_id").isNotNull()
     return (
-        rows.groupBy(F.col("d_year").alias("year"), F.col("d_month").alias("month"), "month_name", "quarter")
+        orders.groupBy("year", "month", "month_name", "quarter")
         .agg(
-            F.count_distinct("order_id").cast("long").alias("total_orders"),
-            F.count_distinct(F.when(delay_col() > 0, F.col("order_id"))).cast("long").alias("delayed_orders"),
-            F.count_distinct(F.when(delay_col() <= 0, F.col("order_id"))).cast("long").alias("delivered_orders"),
+            F.count("order_id").cast("long").alias("total_orders"),
+            count_when(F.col("late") & known).alias("delayed_orders"),
+            count_when(F.col("in_time") & known).alias("delivered_orders"),
             money_sum(F.col("sales")).alias("revenue"),
             money_sum(F.col("profit")).alias("profit"),
         )
@@ -547,21 +558,26 @@ GROUP BY w.warehouse_city ORDER BY total_cost DESC NULLS LAST, region
 # ---------------------------------------------------------------- headline figures
 
 
-def _headline(fact: DataFrame, approx: bool = False) -> DataFrame:
-    distinct = (lambda c: F.approx_count_distinct(c, 0.01)) if approx else F.count_distinct
-    return fact.agg(
-        distinct("order_id").cast("long").alias("total_orders"),
-        distinct("customer_id").cast("long").alias("total_customers"),
-        F.count_distinct("supplier_id").cast("long").alias("total_suppliers"),
-        F.count_distinct("warehouse_id").cast("long").alias("total_warehouses"),
-        _lines().alias("total_lines"),
-        F.sum(F.col("quantity").cast("long")).alias("units"),
-        money_sum(F.col("sales")).alias("revenue"),
-        money_sum(F.col("profit")).alias("profit"),
-        mean_half_up(delay_col()).alias("avg_delay"),
-        count_when(delay_col() > 0).alias("delayed_lines"),
-        *_risk_counts(),
-    )
+def line_sums() -> list[Column]:
+    """The headline figures that are plain sums and counts of fact lines, in a form that ``merged_sums`` can add up."""
+    delay = delay_col()
+    return [
+        _lines().alias("total_lines"), F.sum(F.col("quantity").cast("long")).alias("units"), F.sum("sales").alias("sales"), F.sum("profit").alias("profit"),
+        F.sum(delay.cast("long")).alias("delay_days"), F.count(delay).alias("delays"), count_when(delay > 0).alias("delayed_lines"), *_risk_counts(),
+    ]
+
+
+def merged_sums() -> list[Column]:
+    """Aggregates that add up rows of ``line_sums``; counts over no rows are 0."""
+    counts = ("total_lines", "delays", "delayed_lines", "high_lines", "medium_lines", "low_lines")
+    return [*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counts], *[F.sum(c).alias(c) for c in ("units", "sales", "profit", "delay_days")]]
+
+
+def headline_figures(row: DataFrame) -> DataFrame:
+    """Headline figures from one row with all merged sums and distinct counts."""
+    figures = {"revenue": money(F.col("sales")), "profit": money(F.col("profit")), "avg_delay": half_up_ratio(F.col("delay_days"), F.col("delays"), 2)}
+    score = _risk_score(F.col("high_lines"), F.col("medium_lines"), F.col("total_orders"))
+    return row.select(*[figures.get(c, F.col(c)).alias(c) for c in KPI_COLUMNS], score.alias("risk_score"))
 
 
 def _risk_score(high: Column, medium: Column, orders: Column) -> Column:
@@ -576,15 +592,40 @@ KPI_COLUMNS = [
 
 
 def kpi_summary(fact: DataFrame) -> DataFrame:
-    h = _headline(fact)
-    return h.select(*KPI_COLUMNS, _risk_score(F.col("high_lines"), F.col("medium_lines"), F.col("total_orders")).alias("risk_score"))
+    """Headline figures.
+
+    Orders and customers are counted by scans of their own column, where one
+    aggregate for all figures would copy each line once per id. Suppliers and
+    warehouses come from the sums per pair of them, bounded by the registries.
+    """
+    partners = fact.groupBy("supplier_id", "warehouse_id").agg(*line_sums())
+    listed = [F.size(F.collect_set(f"{name}_id")).cast("long").alias(f"total_{name}s") for name in ("supplier", "warehouse")]
+    ids = [fact.select(f"{name}_id").distinct().agg(F.count(f"{name}_id").cast("long").alias(f"total_{name}s")) for name in ("order", "customer")]
+    return headline_figures(reduce(DataFrame.crossJoin, ids, partners.agg(*merged_sums(), *listed)))
+
+
+# Sketches with 2^14 registers: a standard error below 1 %, 16 KB each.
+SKETCH_BITS = 14
+
+
+def month_summaries(fact: DataFrame) -> DataFrame:
+    """One row per ``part`` of the fact: its sums, sketches of its orders and customers, and its suppliers and warehouses.
+
+    Rows of any parts can be merged. Lists of suppliers and warehouses are
+    bounded by their registries.
+    """
+    return fact.groupBy("part").agg(
+        *line_sums(),
+        F.hll_sketch_agg("order_id", SKETCH_BITS).alias("orders"), F.hll_sketch_agg("customer_id", SKETCH_BITS).alias("customers"),
+        F.collect_set("supplier_id").alias("suppliers"), F.collect_set("warehouse_id").alias("warehouses"),
+    )
 
 
-def kpi_summary_approx(fact: DataFrame) -> DataFrame:
-    """Headline figures with HyperLogLog++ distinct counts (1 % standard error) for orders and customers."""
-    h = _headline(fact, approx=True)
-    cols = [c for c in KPI_COLUMNS if c != "delayed_lines"]
-    return h.select(*cols, _risk_score(F.col("high_lines"), F.col("medium_lines"), F.col("total_orders")).alias("risk_score"))
+def kpi_summary_approx(summaries: DataFrame) -> DataFrame:
+    """Headline figures merged from ``month_summaries``; orders and customers are estimates, all else is exact."""
+    estimates = [F.coalesce(F.hll_sketch_estimate(F.hll_union_agg(c)), F.lit(0)).cast("long").alias(f"total_{c}") for c in ("orders", "customers")]
+    listed = [F.size(F.array_distinct(F.flatten(F.collect_set(c)))).cast("long").alias(f"total_{c}") for c in ("suppliers", "warehouses")]
+    return headline_figures(summaries.agg(*merged_sums(), *estimates, *listed)).drop("delayed_lines")
 
 
 KPI_SUMMARY_SQL = STAR_CTES + f"""

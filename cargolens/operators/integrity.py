@@ -1,65 +1,62 @@
 """Data-quality rules over the built tables, one row per rule.
 
-Orphans are ``left_anti`` joins, duplicates a ``groupBy(key).having(count > 1)``
-and required-column nulls a conditional count; each rule is a single-row
-aggregate and the rules are unioned.
+Every table is read once and marks its keys for each rule they take part in:
+as a key that the table holds, or as one that it refers to. One grouping by
+rule and key then shows the keys that are referred to but not held, and those
+held more than once.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def _rule(name: str, violations: DataFrame) -> DataFrame:
-    return violations.agg(F.count(F.lit(1)).cast("long").alias("violations")).select(
-        F.lit(name).alias("rule"), "violations", (F.col("violations") == 0).alias("passed")
-    )
-
-
-def orphans(child: DataFrame, parent: DataFrame, key: str, parent_key: str | None = None) -> DataFrame:
-    parent_keys = parent.select(F.col(parent_key or key).alias(key)).distinct()
-    return child.filter(F.col(key).isNotNull()).join(parent_keys, key, "left_anti")
+# Key of every built table.
+TABLE_KEYS = {
+    "customers": "customer_id", "products": "product_id", "suppliers": "supplier_id", "warehouses": "warehouse_id",
+    "orders": "order_id", "shipments": "shipment_id", "inventory": "inventory_id", "dim_customer": "customer_id",
+    "dim_product": "product_id", "dim_supplier": "supplier_id", "dim_warehouse": "warehouse_id", "dim_date": "date_id",
+    "dim_shipping": "shipping_id", "fact_order": "fact_id",
+}
+# Rule that no reference may be an orphan: table, its column, and the table whose key the column holds.
+REFERENCES = {
+    **{f"fact_{name}_orphans": ("fact_order", f"{name}_id", f"dim_{name}") for name in ("customer", "product", "supplier", "warehouse", "date", "shipping")},
+    "orders_customer_orphans": ("orders", "customer_id", "customers"),
+    "orders_product_orphans": ("orders", "product_id", "products"),
+    "shipments_order_orphans": ("shipments", "order_id", "orders"),
+    "inventory_product_orphans": ("inventory", "product_id", "products"),
+    "inventory_warehouse_orphans": ("inventory", "warehouse_id", "warehouses"),
+}
+# Rule that no value may stand twice: table and column.
+UNIQUE = {"shipments_duplicate_order": ("shipments", "order_id"), **{f"{name}_duplicate_key": (name, key) for name, key in TABLE_KEYS.items()}}
+REQUIRED = "orders_null_required"
 
 
-def duplicate_keys(table: DataFrame, *keys: str) -> DataFrame:
-    return table.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
+def _mark(rule: str, key: Column, held: int, referred: Column) -> Column:
+    return F.struct(F.lit(rule).alias("rule"), key.cast("long").alias("key"), F.lit(held).cast("long").alias("held"), referred.cast("long").alias("referred"))
 
 
-# Key of every built table.
-TABLE_KEYS = {
-    "customers": ["customer_id"], "products": ["product_id"], "suppliers": ["supplier_id"],
-    "warehouses": ["warehouse_id"], "orders": ["order_id"], "shipments": ["shipment_id"],
-    "inventory": ["inventory_id"], "dim_customer": ["customer_id"], "dim_product": ["product_id"],
-    "dim_supplier": ["supplier_id"], "dim_warehouse": ["warehouse_id"], "dim_date": ["date_id"],
-    "dim_shipping": ["shipping_id"], "fact_order": ["fact_id"],
-}
+def _marks(name: str) -> list[Column]:
+    """The marks that one row of a table sets."""
+    none = F.lit(0)
+    marks = [_mark(rule, F.col(column), 0, F.col(column).isNotNull()) for rule, (child, column, _) in REFERENCES.items() if child == name]
+    marks += [_mark(rule, F.col(TABLE_KEYS[name]), 1, none) for rule, (_, _, parent) in REFERENCES.items() if parent == name]
+    marks += [_mark(rule, F.col(column), 1, none) for rule, (table, column) in UNIQUE.items() if table == name]
+    if name == "orders":
+        missing = reduce(Column.__or__, [F.col(c).isNull() for c in ("customer_id", "product_id", "sales", "profit")])
+        marks.append(_mark(REQUIRED, F.lit(None), 0, missing))
+    return marks
 
 
 def star_integrity_check(tables: dict[str, DataFrame]) -> DataFrame:
-    t = tables
-    fact = t["fact_order"]
-    rules = [
-        _rule("fact_customer_orphans", orphans(fact, t["dim_customer"], "customer_id")),
-        _rule("fact_product_orphans", orphans(fact, t["dim_product"], "product_id")),
-        _rule("fact_supplier_orphans", orphans(fact, t["dim_supplier"], "supplier_id")),
-        _rule("fact_warehouse_orphans", orphans(fact, t["dim_warehouse"], "warehouse_id")),
-        _rule("fact_date_orphans", orphans(fact, t["dim_date"], "date_id")),
-        _rule("fact_shipping_orphans", orphans(fact, t["dim_shipping"], "shipping_id")),
-        _rule("orders_customer_orphans", orphans(t["orders"], t["customers"], "customer_id")),
-        _rule("orders_product_orphans", orphans(t["orders"], t["products"], "product_id")),
-        _rule("shipments_order_orphans", orphans(t["shipments"], t["orders"], "order_id")),
-        _rule("inventory_product_orphans", orphans(t["inventory"], t["products"], "product_id")),
-        _rule("inventory_warehouse_orphans", orphans(t["inventory"], t["warehouses"], "warehouse_id")),
-        _rule("shipments_duplicate_order", duplicate_keys(t["shipments"], "order_id")),
-        *[_rule(f"{name}_duplicate_key", duplicate_keys(t[name], *keys)) for name, keys in TABLE_KEYS.items()],
-        _rule(
-            "orders_null_required",
-            t["orders"].filter(
-                F.col("customer_id").isNull() | F.col("product_id").isNull() | F.col("sales").isNull() | F.col("profit").isNull()
-            ),
-        ),
-    ]
-    return reduce(DataFrame.unionByName, rules)
+    """``(rule, violations, passed)`` for every rule: orphan rows, values that stand more than once, and rows with required nulls."""
+    spark = tables["fact_order"].sparkSession
+    # Each rule has a row even where its tables are empty.
+    rules = spark.range(1).select(F.explode(F.array(*[_mark(rule, F.lit(None), 0, F.lit(0)) for rule in [*REFERENCES, *UNIQUE, REQUIRED]])).alias("mark"))
+    marks = [tables[name].select(F.explode(F.array(*_marks(name))).alias("mark")) for name in TABLE_KEYS]
+    keys = reduce(DataFrame.unionByName, marks, rules).groupBy("mark.rule", "mark.key").agg(F.sum("mark.held").alias("held"), F.sum("mark.referred").alias("referred"))
+    repeated, orphans = F.count_if(F.col("held") > 1), F.sum(F.when(F.col("held") == 0, F.col("referred")).otherwise(0))
+    violations = F.when(F.col("rule").isin(list(UNIQUE)), repeated).otherwise(orphans).cast("long")
+    return keys.groupBy("rule").agg(violations.alias("violations")).withColumn("passed", F.col("violations") == 0)

@@ -187,10 +187,10 @@ def supplier_search_page(suppliers: DataFrame, text: str = "", status: str | Non
     rows = suppliers.filter(match)
     if status is not None:
         rows = rows.filter(F.col("status") == status)
-    # The supplier list is a small reference table: a whole-table count window is bounded.
-    total = F.count(F.lit(1)).over(Window.partitionBy())
+    total = rows.agg(F.count(F.lit(1)).cast("long").alias("total_matches"))
     return (
-        rows.select("supplier_id", F.col("supplier_name").alias("name"), "email", "phone", "rating", "status", total.alias("total_matches"))
+        rows.crossJoin(F.broadcast(total))
+        .select("supplier_id", F.col("supplier_name").alias("name"), "email", "phone", "rating", "status", "total_matches")
         .orderBy("supplier_id")
         .offset((max(page, 1) - 1) * size)
         .limit(size)
@@ -238,7 +238,13 @@ SELECT 'order', 'ALL', count(*), NULL FROM orders
 
 
 # Figures about earnings, cost and partner scores, wherever a listing has them: for administrators only.
-RESTRICTED = ("profit", "cost", "margin", "revenue", "total_sales", "score", "avg_delay", "safety_stock", "recommended_qty")
+RESTRICTED = ("profit", "cost", "margin", "revenue", "total_sales", "score", "avg_delay", "on_time_rate", "unit_price", "safety_stock", "recommended_qty")
+# Columns that readers of a role's view can rely on though its listing may lack them.
+PROMISED_COLUMNS = {
+    "supplier": ("currency", "on_time_rate", "reliability_score", "composite_score"),
+    "product": ("currency", "cost", "margin"),
+    "order": ("currency", "unit_price", "total_cost", "transportation_cost"),
+}
 
 
 def project_for_role(df: DataFrame, role: str, declared: tuple[str, ...] = ()) -> DataFrame:

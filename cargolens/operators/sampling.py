@@ -168,12 +168,8 @@ def stockout_probability_mc(inventory: DataFrame, n: int = 10000, seed: int = 42
 # ---------------------------------------------------------------- supplier failure
 
 
-def supplier_failure_mc(fact: DataFrame, dim_supplier: DataFrame, n: int = 10000, seed: int = 42) -> DataFrame:
-    """Per supplier: simulated failure rate; over runs: chance that any supplier fails.
-
-    The second stage attaches the list of simulated rates, one number per
-    supplier, to each run and loops over it in one expression.
-    """
+def supplier_failure_rates(fact: DataFrame, dim_supplier: DataFrame, n: int, seed: int) -> DataFrame:
+    """Per supplier with order lines: its late share ``p``, and ``s``, the late share of ``n`` simulated deliveries."""
     per = fact.groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("_lines"), count_when(F.col("delivery_delay") > 0).alias("_late")
     )
@@ -184,15 +180,21 @@ def supplier_failure_mc(fact: DataFrame, dim_supplier: DataFrame, n: int = 10000
         "supplier_id", (uniform(seed, "supplier", F.col("supplier_id"), F.col("j")) < F.col("p")).cast("long").alias("hit")
     )
     hits = draws.groupBy("supplier_id").agg((F.sum("hit") / F.lit(float(n))).alias("s"))
-    sims = rated.join(hits, "supplier_id")
-    rates = sims.agg(F.collect_list(F.struct("supplier_id", "s")).alias("rates"))
-    runs = fact.sparkSession.range(1, n + 1).withColumnRenamed("id", "run").crossJoin(F.broadcast(rates))
-    failures = F.aggregate(
-        F.col("rates"), F.lit(0).cast("long"),
-        lambda acc, r: acc + F.when(uniform(seed, "any", F.col("run"), r["supplier_id"]) < r["s"], 1).otherwise(0),
-    )
-    run_stats = runs.select(failures.alias("k")).agg(
-        F.avg((F.col("k") > 0).cast("double")).alias("p_any"), F.avg("k").alias("avg_k")
+    return rated.join(hits, "supplier_id")
+
+
+def failing_suppliers(rates: DataFrame, n: int, seed: int) -> DataFrame:
+    """``(run, failing)``: how many suppliers fail in each of ``n`` runs. Each task draws for its own suppliers and sends one count per run."""
+    draws = rates.select("supplier_id", "s", trials(n).alias("run")).withColumn("run", F.col("run").cast("long"))
+    fails = (uniform(seed, "any", F.col("run"), F.col("supplier_id")) < F.col("s")).cast("long")
+    return draws.groupBy("run").agg(F.sum(fails).alias("failing"))
+
+
+def supplier_failure_mc(fact: DataFrame, dim_supplier: DataFrame, n: int = 10000, seed: int = 42) -> DataFrame:
+    """Per supplier: simulated failure rate; over runs: chance that any supplier fails."""
+    sims = supplier_failure_rates(fact, dim_supplier, n, seed)
+    run_stats = failing_suppliers(sims, n, seed).agg(
+        F.avg((F.col("failing") > 0).cast("double")).alias("p_any"), F.avg("failing").alias("avg_k")
     )
     s_rounded = round_half_up(F.col("s"), 4)
     return sims.crossJoin(F.broadcast(run_stats)).select(

@@ -14,6 +14,7 @@ from cargolens.operators import analytics as A
 from cargolens.operators import inventory as I
 from cargolens.operators import listing as L
 from cargolens.operators import scoring as S
+from cargolens.plans.summaries import fact_summaries
 from cargolens.plans.warehouse import Star, open_star, read_run_log
 from cargolens.session import work_root
 from cargolens.sources.tables import read_table
@@ -116,7 +117,8 @@ def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def kpi_summary_approx(spark: SparkSession, source_dir: str) -> DataFrame:
-    return A.kpi_summary_approx(_star(spark, source_dir).fact())
+    """Headline figures from stored summaries of the fact's months; orders and customers are estimated."""
+    return A.kpi_summary_approx(fact_summaries(_star(spark, source_dir)))
 
 
 def risk_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -301,7 +303,7 @@ def role_column_projection(spark: SparkSession, source_dir: str, entity: str = "
         base = L.order_listing(s.orders, s.customers, s.products, None)
     else:
         base = I.inventory_status_report(s.inventory, s.products, s.warehouses)
-    return L.project_for_role(base, role)
+    return L.project_for_role(base, role, L.PROMISED_COLUMNS.get(entity, ()))
 
 
 def recent_activity_feed(spark: SparkSession, source_dir: str, n: int = 6) -> DataFrame:
