@@ -382,6 +382,11 @@ def supplier_change_rejects(registry: DataFrame, changes: DataFrame) -> DataFram
     return placed.where(~F.col("_applies")).select("change_id", "supplier_id", F.lit("unknown_supplier").alias("reason"))
 
 
+def applied_supplier_changes(registry: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes that take effect: those of a supplier that exists by then, or that create it."""
+    return _placed_supplier_changes(registry, changes).where("_applies").select(*changes.columns)
+
+
 def supplier_upsert(registry: DataFrame, changes: DataFrame) -> DataFrame:
     """Suppliers after applying changes in (changed_ts, change_id) order; ``is_new`` marks created ones."""
     c = _placed_supplier_changes(registry, changes).where("_applies")

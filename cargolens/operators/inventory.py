@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cargolens.functions.measures import count_when, half_up_ratio
+from cargolens.functions.sequence import with_total_before
 from cargolens.operators.star_sql import STAR_CTES
 
 
@@ -195,6 +196,36 @@ def stock_stress_test(inventory: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def open_order_allocation(items: DataFrame, inventory: DataFrame, statuses: tuple[str, ...] = ("PENDING", "PROCESSING")) -> DataFrame:
+    """What each open order line gets from today's stock, first come, first served, and what is backordered.
+
+    Lines of a product and warehouse are served by order time, then line id,
+    each from what earlier ones left, so a line can be served in part.
+    Products without stock rows, or with a negative sum, have none.
+    """
+    pair = ["product_id", "warehouse_id"]
+    waiting = items.where(F.col("order_status").isin(*statuses) & (F.col("quantity") > 0)).select("order_item_id", "order_id", *pair, "quantity", "order_ts")
+    claimed = with_total_before(waiting, pair, ["order_ts", "order_item_id"], "quantity", "claimed")
+    stock = inventory.groupBy(*pair).agg(F.sum("stock_level").alias("stock"))
+    left = F.greatest(F.coalesce("stock", F.lit(0)) - F.col("claimed"), F.lit(0))
+    served = claimed.join(stock, pair, "left").withColumn("allocated", F.least("quantity", left).cast("int"))
+    return served.select("order_item_id", "order_id", *pair, "quantity", "allocated", (F.col("quantity") - F.col("allocated")).alias("backordered"))
+
+
+OPEN_ORDER_ALLOCATION_SQL = STAR_CTES + """,
+waiting AS (
+  SELECT *, coalesce(sum(quantity) OVER (PARTITION BY product_id, warehouse_id ORDER BY order_ts, order_item_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS claimed
+  FROM items WHERE order_status IN ('PENDING', 'PROCESSING') AND quantity > 0
+),
+stock AS (SELECT product_id, warehouse_id, sum(stock_level) AS stock FROM inventory GROUP BY ALL),
+served AS (
+  SELECT w.*, CAST(least(quantity, greatest(coalesce(stock, 0) - claimed, 0)) AS INTEGER) AS allocated
+  FROM waiting w LEFT JOIN stock s ON s.product_id = w.product_id AND s.warehouse_id = w.warehouse_id
+)
+SELECT order_item_id, order_id, product_id, warehouse_id, quantity, allocated, quantity - allocated AS backordered FROM served
+"""
+
+
 def warehouse_utilization(warehouses: DataFrame, inventory: DataFrame) -> DataFrame:
     per_wh = inventory.groupBy("warehouse_id").agg(
         F.sum(F.col("stock_level").cast("long")).alias("total_stock"),

@@ -210,8 +210,8 @@ def supplier_failure_mc(fact: DataFrame, dim_supplier: DataFrame, n: int = 10000
 # ---------------------------------------------------------------- transport delay
 
 
-def transport_delay_mc(spark: SparkSession, fact: DataFrame, dim_shipping: DataFrame, n: int = 10000, reps: int = 200, seed: int = 42) -> DataFrame:
-    """Per mode: mean over ``reps`` batches of the late share in a Binomial(n, p) batch."""
+def mode_delay_rates(fact: DataFrame, dim_shipping: DataFrame) -> DataFrame:
+    """Per shipping mode: its late share ``p`` and average delay."""
     rows = fact.join(F.broadcast(dim_shipping.select("shipping_id", "shipping_mode")), "shipping_id")
     per = rows.groupBy("shipping_mode").agg(
         F.count(F.lit(1)).alias("_lines"),
@@ -219,13 +219,23 @@ def transport_delay_mc(spark: SparkSession, fact: DataFrame, dim_shipping: DataF
         half_up_ratio(F.sum("delivery_delay"), F.count("delivery_delay"), 2).alias("historical_avg_delay"),
     )
     p = F.col("_late") / F.greatest(F.col("_lines"), F.lit(1))
-    modes = per.select("shipping_mode", "historical_avg_delay", p.alias("p"))
+    return per.select("shipping_mode", "historical_avg_delay", p.alias("p"))
+
+
+def late_deliveries(modes: DataFrame, n: int, reps: int, seed: int) -> DataFrame:
+    """One row per mode, batch ``rep`` and trial, with ``late`` 1 or 0; to be summed where it is made."""
     # One row per (mode, batch), spread over all tasks; each streams its n trials.
     batches = modes.select("shipping_mode", "p", F.explode(F.sequence(F.lit(1), F.lit(reps))).alias("rep")).repartition("shipping_mode", "rep")
-    draws = batches.select("shipping_mode", "p", "rep", trials(n).alias("j")).select(
-        "shipping_mode",
+    return batches.select("shipping_mode", "p", "rep", trials(n).alias("j")).select(
+        "shipping_mode", "rep",
         (uniform(seed, "transport", F.col("shipping_mode"), F.col("rep"), F.col("j")) < F.col("p")).cast("long").alias("late"),
     )
+
+
+def transport_delay_mc(spark: SparkSession, fact: DataFrame, dim_shipping: DataFrame, n: int = 10000, reps: int = 200, seed: int = 42) -> DataFrame:
+    """Per mode: mean over ``reps`` batches of the late share in a Binomial(n, p) batch."""
+    modes = mode_delay_rates(fact, dim_shipping)
+    draws = late_deliveries(modes, n, reps, seed)
     # Mean over batches of late/n equals all late draws over reps * n.
     sim = draws.groupBy(F.col("shipping_mode").alias("_mode")).agg((F.sum("late") / F.lit(float(n) * reps)).alias("sim"))
     out = modes.join(sim, F.col("shipping_mode").eqNullSafe(F.col("_mode")))
@@ -239,6 +249,58 @@ def transport_delay_mc(spark: SparkSession, fact: DataFrame, dim_shipping: DataF
     ).orderBy("shipping_mode")
 
 
+# ---------------------------------------------------------------- histograms
+
+
+def poisson_draws(spark: SparkSession, mean: DataFrame, n: int, seed: int) -> DataFrame:
+    """``n`` draws of a Poisson distribution whose mean is in the one row of ``mean``; none where it is null.
+
+    A uniform number becomes the count of values whose cumulative probability
+    it reaches. That table ends twelve standard deviations above the mean.
+    """
+    lam = F.col("mean")
+    values = mean.where(lam.isNotNull()).select(lam, F.explode(F.sequence(F.lit(0), F.ceil(lam + 12 * F.sqrt(lam) + 30).cast("int"))).alias("k"))
+    table = values.agg(F.collect_list(poisson_cdf(lam, F.col("k"))).alias("cdf"))
+    draws = spark.range(1, n + 1).crossJoin(F.broadcast(table.where(F.size("cdf") > 0)))
+    u = uniform(seed, "demand", F.col("id"))
+    return draws.select(u.alias("u"), "cdf").select(F.size(F.filter("cdf", lambda c: c <= F.col("u"))).cast("double").alias("draw"))
+
+
+def scenario_draws(spark: SparkSession, fact: DataFrame, inventory: DataFrame, dim_supplier: DataFrame, dim_shipping: DataFrame,
+                   n: int = 10000, reps: int = 200, seed: int = 42) -> DataFrame:
+    """``(scenario, draw)``: demand in a mean lead time, failing suppliers per run, and the late share of each mode's batches."""
+    daily = F.avg(F.greatest(F.col("reorder_point") / 30.0, F.lit(1.0)))
+    demand = poisson_draws(spark, inventory.agg((daily * F.avg("lead_time_days")).alias("mean")), n, seed)
+    failing = failing_suppliers(supplier_failure_rates(fact, dim_supplier, n, seed), n, seed)
+    late = late_deliveries(mode_delay_rates(fact, dim_shipping), n, reps, seed).groupBy("shipping_mode", "rep").agg((F.sum("late") / F.lit(float(n))).alias("draw"))
+    return (
+        demand.select(F.lit("inventory_stockout").alias("scenario"), "draw")
+        .unionByName(failing.select(F.lit("supplier_failure").alias("scenario"), F.col("failing").cast("double").alias("draw")))
+        .unionByName(late.select(F.lit("transport_delay").alias("scenario"), "draw"))
+    )
+
+
+def histograms(draws: DataFrame, bins: int = 60) -> DataFrame:
+    """Equal-width histogram of each scenario's draws, from the smallest to the largest.
+
+    A draw on an inner edge counts in the upper bin, the largest in the last.
+    Where all draws are equal the bins span one unit around them.
+    """
+    same = F.when(F.col("least") == F.col("most"), 0.5).otherwise(0.0)
+    spans = draws.groupBy("scenario").agg(F.min("draw").alias("least"), F.max("draw").alias("most"))
+    spans = spans.select("scenario", (F.col("least") - same).alias("lo"), (F.col("most") + same).alias("hi"))
+    place = F.floor((F.col("draw") - F.col("lo")) * bins / (F.col("hi") - F.col("lo")))
+    counts = draws.join(F.broadcast(spans), "scenario").groupBy("scenario", F.least(place, F.lit(bins - 1)).cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("draw_count"))
+
+    def edge(i):
+        return F.when(i == bins, F.col("hi")).otherwise(F.col("lo") + (F.col("hi") - F.col("lo")) * i / bins)
+
+    every = spans.select("scenario", "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    return every.join(counts, ["scenario", "bin"], "left").select(
+        "scenario", "bin", edge(F.col("bin")).alias("bin_lo"), edge(F.col("bin") + 1).alias("bin_hi"), F.coalesce("draw_count", F.lit(0).cast("long")).alias("draw_count"),
+    ).orderBy("scenario", "bin")
+
+
 # ---------------------------------------------------------------- results table
 
 

@@ -11,6 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cargolens.operators import analytics as A
+from cargolens.operators import history as H
 from cargolens.operators import inventory as I
 from cargolens.operators import listing as L
 from cargolens.operators import scoring as S
@@ -173,6 +174,12 @@ def supplier_tiering(spark: SparkSession, source_dir: str) -> DataFrame:
     return S.supplier_tiering(s.fact(), s.suppliers)
 
 
+def supplier_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each supplier's record, with the deliveries of its order lines in that time."""
+    s = _star(spark, source_dir)
+    return H.supplier_history(s.suppliers, read_table(spark, source_dir, "supplier_changes"), s.items())
+
+
 def warehouse_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _star(spark, source_dir)
     return S.warehouse_performance(s.fact(), s.dim_warehouse)
@@ -236,6 +243,12 @@ def stock_stress_test(spark: SparkSession, source_dir: str) -> DataFrame:
     return I.stock_stress_test(s.inventory, s.fact())
 
 
+def open_order_allocation(spark: SparkSession, source_dir: str, statuses: tuple[str, ...] = ("PENDING", "PROCESSING")) -> DataFrame:
+    """Open order lines served from today's stock, first come, first served."""
+    s = _star(spark, source_dir)
+    return I.open_order_allocation(s.items(), s.inventory, statuses)
+
+
 def warehouse_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _star(spark, source_dir)
     return I.warehouse_utilization(s.warehouses, s.inventory)

@@ -73,6 +73,12 @@ def transport_delay_mc(spark: SparkSession, source_dir: str, n: int = 10000, see
     return _append(spark, star, "transport_delay", result, n, F.max("simulated_delay_probability"))
 
 
+def risk_scenario_histograms(spark: SparkSession, source_dir: str, n: int = 10000, seed: int = 42) -> DataFrame:
+    """Sixty-bin histograms of the draws behind the stock-out, supplier-failure and transport-delay estimates."""
+    star = open_star(spark, source_dir)
+    return M.histograms(M.scenario_draws(spark, star.fact(), star.inventory, star.dim_supplier, star.dim_shipping, n, seed=seed))
+
+
 def simulation_results_latest(spark: SparkSession, source_dir: str, n: int = 10000, seed: int = 42) -> DataFrame:
     """Latest stored result per scenario; runs the four simulations first when none is stored yet."""
     star = open_star(spark, source_dir)
