@@ -11,14 +11,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from cargolens.operators import analytics as A
+from cargolens.operators import departures as D
 from cargolens.operators import history as H
 from cargolens.operators import inventory as I
 from cargolens.operators import listing as L
 from cargolens.operators import scoring as S
+from cargolens.operators.cleaning import first_copies
 from cargolens.plans.summaries import fact_summaries
 from cargolens.plans.warehouse import Star, open_star, read_run_log
 from cargolens.session import work_root
-from cargolens.sources.tables import read_table
+from cargolens.sources.tables import read_raw_order_lines, read_table
 
 
 def _star(spark: SparkSession, source_dir: str) -> Star:
@@ -249,6 +251,13 @@ def open_order_allocation(spark: SparkSession, source_dir: str, statuses: tuple[
     return I.open_order_allocation(s.items(), s.inventory, statuses)
 
 
+def shipment_consolidation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fewest departures from each warehouse to each city that send every order line within its scheduled days."""
+    raw = read_raw_order_lines(spark, source_dir).where("order_id is not null and customer_id is not null and product_card_id is not null")
+    places = first_copies(raw).select("order_item_id", "order_city", "order_country")
+    return D.shipment_consolidation(_star(spark, source_dir).items(), places)
+
+
 def warehouse_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _star(spark, source_dir)
     return I.warehouse_utilization(s.warehouses, s.inventory)
