@@ -14,10 +14,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cargolens.llm.scratch import ROW, Scratch, keep_rows, most_frequent, with_row_keys
+from cargolens.llm.scratch import ROW, Scratch, keep_rows, with_row_keys
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
@@ -74,17 +74,24 @@ class Model:
         return out
 
 
-def fit(docs: DataFrame, max_documents: int = 1_500, max_terms: int = 200_000) -> Model:
+def fit(docs: DataFrame, per_language: int = 400, terms_per_language: int = 100_000) -> Model:
     """Learn from ``docs(id, text, lang)`` with a language.
 
-    At most about ``max_documents`` of them, picked by a hash of the id, are
-    read, and the ``max_terms`` most frequent terms are kept.
+    About ``per_language`` documents of each language, picked by a hash of the
+    id, are read, all of a rarer one, and each language keeps its
+    ``terms_per_language`` most frequent terms. So how much is known of a
+    language does not depend on how frequent others are.
     """
     docs = docs.where("lang is not null and text is not null")
-    share = max_documents / max(1, docs.count())
-    sample = docs.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(min(1.0, share) * (1 << 30)))
+    shares = docs.groupBy("lang").agg(F.least(F.lit(1.0), per_language / F.count("*")).alias("share"))
+    sample = docs.join(F.broadcast(shares), "lang").where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
     counts = sample.select("lang", "text").mapInArrow(_count, "lang string, term string, n long").groupBy("term", "lang").agg(F.sum("n").alias("n"))
-    counts = most_frequent(Scratch(docs.sparkSession, "languages").save(counts.where("n > 1"), "counts"), max_terms).toArrow().to_pandas()
+    counts = Scratch(docs.sparkSession, "languages").save(counts.where("n > 1"), "counts")
+    # The frequency from which on a language's terms fit, from the number of its terms of each frequency.
+    more_frequent = F.sum("terms").over(Window.partitionBy("lang").orderBy(F.desc("n")))
+    fitting = counts.groupBy("lang", "n").agg(F.count("*").alias("terms")).withColumn("upto", more_frequent).where(F.col("upto") <= terms_per_language)
+    least = fitting.groupBy("lang").agg(F.min("n").alias("least"))
+    counts = counts.join(F.broadcast(least), "lang").where("n >= least").select("term", "lang", "n").toArrow().to_pandas()
     languages = sorted(counts["lang"].unique())
     terms = {t: i for i, t in enumerate(counts["term"].unique())}
     seen = np.full((len(terms), len(languages)), 0.5)
