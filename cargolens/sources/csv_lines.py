@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from cargolens.operators.cleaning import FILE_ROWS
 from cargolens.session import HadoopFS
 from cargolens.sources.tables import ORDER_LINES_RAW, RAW_COLUMNS
 
@@ -64,5 +65,6 @@ def _read(spark: SparkSession, header: tuple[str, ...], files: list[str]) -> Dat
         header=True, multiLine=True, lineSep="\n", escape='"', nullValue=_NO_TEXT, emptyValue="", columnNameOfCorruptRecord=BAD_LINE,
     )
     columns = [F.col(c) if c in header else F.lit(None).cast(ORDER_LINES_RAW[c].dataType).alias(c) for c in RAW_COLUMNS]
-    # A file is read by one task from its start, so ids rise with the lines.
-    return reader.csv(files).select(*columns, F.col("_metadata.file_path").alias("src_file"), F.monotonically_increasing_id().alias("src_row"), BAD_LINE)
+    # A file is read by one task from its start, so ids rise with the lines; their upper bits only number the tasks.
+    row = F.monotonically_increasing_id() % F.lit(FILE_ROWS)
+    return reader.csv(files).select(*columns, F.col("_metadata.file_path").alias("src_file"), row.alias("src_row"), BAD_LINE)
