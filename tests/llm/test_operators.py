@@ -8,6 +8,7 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cargolens.llm import decontamination, fingerprints, html_extraction, jaccard_join, language_id, packing, quality, toxicity, training_order, warc
@@ -187,6 +188,30 @@ def test_rare_words_count_however_many_are_frequent(spark, monkeypatch):
     assert joined == pytest.approx({i: p for i, (p, _) in told.items()})
 
 
+def test_much_text_is_judged_part_by_part(spark, monkeypatch):
+    """Shares of the model and parts of the documents give what one go gives, and no part's table holds every document."""
+    texts = [" ".join(f"term{(i * k) % 97} of" for k in range(1, 30)) for i in range(1, 150)]
+    rows = spark.createDataFrame([*enumerate([*texts, None, " ", texts[0]]), (None, texts[1])], "doc_id long, text string").withColumn("lang", F.lit("en"))
+    trusted = rows.where("doc_id < 120").select("doc_id")
+
+    def judged():
+        return sorted((r["doc_id"] is None, r["doc_id"], r["n_words"], round(r["perplexity"], 6), round(r["threshold"], 6), r["keep"]) for r in quality.judge(rows, trusted).collect())
+
+    at_once, written, save = judged(), [], quality.Scratch.save
+
+    def counted(self, df, name):
+        table = save(self, df, name)
+        if "n_words" in table.columns:
+            written.append(table.count())
+        return table
+
+    monkeypatch.setattr(quality.Scratch, "save", counted)
+    for name, value in {"LARGE": 0, "PARTS": 3, "LISTED_WORDS": 3, "FREQUENT_WORDS": 2, "FREQUENT_PAIRS": 2}.items():
+        monkeypatch.setattr(quality, name, value, raising=False)
+    assert judged() == at_once
+    assert max(written) < len(at_once) / 2
+
+
 def test_without_labels_nothing_is_learned(spark, docs):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert {r["score"] for r in toxicity.score(docs, none).collect()} == {0.0}
