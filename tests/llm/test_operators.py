@@ -7,11 +7,12 @@ import re
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cargolens.llm import decontamination, fingerprints, html_extraction, jaccard_join, language_id, packing, quality, toxicity, training_order, warc
+from cargolens.llm import decontamination, fingerprints, html_extraction, jaccard_join, language_id, packing, quality, toxicity, training_order, warc, words
 from cargolens.llm.scratch import Scratch
 
 PROSE = " ".join(f"w{i * 7 % 101}x{i}" for i in range(60))
@@ -212,6 +213,14 @@ def test_much_text_is_judged_part_by_part(spark, monkeypatch):
     assert max(written) < len(at_once) / 2
 
 
+def test_texts_are_scanned_a_megabyte_at_a_time():
+    """A task's memory follows the slice, not the batch; no text is split or lost."""
+    texts = ["x" * 100_000] * 45 + ["y" * 3_000_000, None, ""]
+    parts = list(words.slices(pa.RecordBatch.from_arrays([pa.array(texts)], ["text"]), "text"))
+    assert [t for part in parts for t in part.column("text").to_pylist()] == texts
+    assert all(part.num_rows == 1 or sum(len(t or "") for t in part.column("text").to_pylist()) <= 1 << 20 for part in parts)
+
+
 def test_without_labels_nothing_is_learned(spark, docs):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert {r["score"] for r in toxicity.score(docs, none).collect()} == {0.0}
