@@ -33,7 +33,8 @@ WORD = W.byte_set((0x20, 0x20), (0x09, 0x0D))
 #: How many words and pairs every task is told; the others are joined.
 FREQUENT_WORDS, FREQUENT_PAIRS = 60_000, 500_000
 #: How many words are broadcast to work out the gains of pairs; the others are joined.
-LISTED_WORDS = 1_000_000
+#: The driver holds each broadcast several times over while it is made: 17 MB for so many words.
+LISTED_WORDS = 200_000
 #: Shares of the model and parts of the documents that are handled one after another where texts have more than LARGE bytes.
 SHARES, PARTS, LARGE = 2, 6, 64 << 20
 #: Bytes of text for each bucket of codes, which one task holds in memory. There are 64 buckets at least.

@@ -213,6 +213,23 @@ def test_much_text_is_judged_part_by_part(spark, monkeypatch):
     assert max(written) < len(at_once) / 2
 
 
+def test_few_words_are_broadcast_however_many_are_known(spark, monkeypatch):
+    """The driver's memory does not follow the vocabulary; words that are joined instead still count."""
+    texts = [" ".join(f"w{k}" for k in range(i, i + 2500)) for i in range(0, 250_000, 2500)] * 4
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").withColumn("lang", F.lit("en"))
+    sizes, broadcast = [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda df: sizes.append(df.count()) or broadcast(df))
+
+    def perplexities():
+        return {r["doc_id"]: r["perplexity"] for r in quality.judge(rows, rows.select("doc_id")).collect()}
+
+    joined = perplexities()
+    assert sizes and max(sizes) <= 200_000
+    monkeypatch.setattr(quality, "LISTED_WORDS", 1_000_000)
+    assert joined == pytest.approx(perplexities())
+    assert max(sizes) > 200_000
+
+
 def test_texts_are_scanned_a_megabyte_at_a_time():
     """A task's memory follows the slice, not the batch; no text is split or lost."""
     texts = ["x" * 100_000] * 45 + ["y" * 3_000_000, None, ""]
